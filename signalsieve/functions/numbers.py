@@ -51,10 +51,14 @@ def sigmoid(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
+def softplus(value: Column) -> Column:
+    """ln(1 + exp(value)), without overflow."""
+    return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
+
+
 def log_loss(margin: Column, label: Column) -> Column:
-    """The natural log loss of log odds ``margin``, without clipping or overflow."""
-    against = F.when(label == 1, -margin).otherwise(margin)
-    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    """The natural log loss of log odds ``margin``, without clipping."""
+    return softplus((1 - 2 * label) * margin)
 
 
 def constant(value: list | dict, data_type: str) -> Column:

@@ -22,27 +22,39 @@ MAX_INLINED_MODELS = 1_000
 
 
 def _with_each_model(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """One row per row and model.
+    """One row per row and model, with a ``center_`` and a ``slope_`` column for each feature.
 
     Up to MAX_INLINED_MODELS models become a literal of the plan, so that nothing is shuffled.
-    More than that stay on the executors and meet the rows shard by shard.
+    More than that stay on the executors and meet the rows shard by shard. Plain columns, unlike
+    array lookups, keep the generated scoring code small enough for the JVM to compile.
     """
-    known = models.limit(MAX_INLINED_MODELS + 1).collect()
+    flat = models.selectExpr(
+        "model",
+        "intercept",
+        *(f"centers[{index}] AS center_{name}" for index, name in enumerate(FEATURES)),
+        *(
+            f"coalesce(try_divide(weights[{index}], scales[{index}]), 0D) AS slope_{name}"
+            for index, name in enumerate(FEATURES)
+        ),
+    )
+    known = flat.limit(MAX_INLINED_MODELS + 1).collect()
     if len(known) <= MAX_INLINED_MODELS:
-        literal = constant([row.asDict() for row in known], f"array<{models.schema.simpleString()}>")
+        literal = constant([row.asDict() for row in known], f"array<{flat.schema.simpleString()}>")
         return rows.select("*", F.inline(literal))
     shards = shuffle_width(rows)
-    copies = in_every_shard(models, shards).hint("merge")
+    copies = in_every_shard(flat, shards).hint("merge")
     return in_one_shard(rows, ID, shards).join(copies, SHARD).drop(SHARD)
 
 
-def _term(index: int | str, difference: str) -> str:
-    return f"if(scales[{index}] = 0, 0D, weights[{index}] * ({difference}) / scales[{index}])"
+def _sum_of(terms: Sequence[str]) -> str:
+    """A balanced sum. The time that Catalyst takes over a chain of additions doubles per link."""
+    half = len(terms) // 2
+    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
 
 
 def _margin() -> Column:
-    terms = (_term(index, f"{name} - centers[{index}]") for index, name in enumerate(FEATURES))
-    return F.expr(f"intercept + ({' + '.join(terms)})")
+    terms = [f"slope_{name} * ({name} - center_{name})" for name in FEATURES]
+    return F.expr(f"intercept + {_sum_of(terms)}")
 
 
 def score(rows: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -71,21 +83,19 @@ def highest_margins(rows: DataFrame, models: DataFrame, group: str, count: int =
 
 def ablation(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Each model's mean log loss as it is, and with one feature at a time set to its mean."""
-    means = rows.agg(F.array(*(F.avg(name) for name in FEATURES))).first()[0]
-    label = F.col(LABEL)
-    scored = (
+    means = rows.selectExpr(*(f"coalesce(avg({name}), 0D)" for name in FEATURES)).first()
+    shifts = ", ".join(f"slope_{name} * ({mean!r}D - {name})" for name, mean in zip(FEATURES, means))
+    label, margin = F.col(LABEL), F.col("margin")
+    losses = (
         _with_each_model(rows, models)
         .withColumn("margin", _margin())
-        .withColumn("loss", log_loss(F.col("margin"), label))
-    )
-    ablated = (
-        scored.select("*", F.posexplode(F.array(*FEATURES)).alias("index", "value"))
-        .withColumn("mean", F.get(constant(means, "array<double>"), "index"))
-        .withColumn("ablated", F.col("margin") + F.expr(_term("index", "mean - value")))
-    )
-    losses = ablated.groupBy("model", "index").agg(
-        F.avg("loss").alias("base_log_loss"),
-        F.avg(log_loss(F.col("ablated"), label)).alias("ablated_log_loss"),
+        .withColumn("loss", log_loss(margin, label))
+        .select("*", F.posexplode(F.expr(f"array({shifts})")).alias("index", "shift"))
+        .groupBy("model", "index")
+        .agg(
+            F.avg("loss").alias("base_log_loss"),
+            F.avg(log_loss(margin + F.col("shift"), label)).alias("ablated_log_loss"),
+        )
     )
     feature = F.get(constant(list(FEATURES), "array<string>"), "index")
     return losses.select("model", feature.alias("feature"), "base_log_loss", "ablated_log_loss")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalsieve.functions.numbers import constant, fraction_order, is_finite, log_loss
+from signalsieve.functions.numbers import constant, fraction_order, is_finite, softplus
 from signalsieve.operators.cleaning import labelled
 from signalsieve.operators.joins import join_lookup
 from signalsieve.operators.ordering import running_counts, with_cuts_reached
@@ -83,7 +83,7 @@ def row_count() -> Column:
 
 def mean_log_loss() -> Column:
     """Aggregate over curve points whose scores are log odds: the mean log loss."""
-    of_signal, of_background = (log_loss(F.col("score"), F.lit(label)) for label in (1, 0))
+    of_signal, of_background = softplus(-F.col("score")), softplus(F.col("score"))
     return F.sum(F.col("positives") * of_signal + F.col("negatives") * of_background) / row_count()
 
 

@@ -14,9 +14,12 @@ def is_finite(value: Column | str) -> Column:
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    """Whether all the named columns are finite. Never null."""
-    checks = " AND ".join(f"abs(`{name}`) < double('inf')" for name in names)
-    return F.expr(f"coalesce({checks}, false)")
+    """True if all the named columns are finite, otherwise false or null.
+
+    Keep it a plain conjunction in filters. Catalyst restates a condition that it can't split up
+    for every subset of its renamed columns, which for 18 of them takes half a minute.
+    """
+    return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in names))
 
 
 def is_binary(value: Column | str) -> Column:

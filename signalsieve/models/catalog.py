@@ -46,7 +46,6 @@ LIGHT_FOREST = FOREST.variant(
     "RandomForest_FULL_light", numTrees=20, maxDepth=6, featureSubsetStrategy="sqrt"
 )
 LIGHT_BOOSTED = BOOSTED.variant("GBTClassifier_FULL_light", maxIter=10, maxDepth=4)
-CONVERGED_LOGISTIC = LOGISTIC.variant("LogisticRegression_converged", maxIter=200, tol=1e-10)
 
 SUITES = {
     "all": (LOGISTIC, TREE, FOREST, BOOSTED),

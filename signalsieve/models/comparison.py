@@ -1,28 +1,53 @@
 """Comparing stored models of every kind on the same labelled rows."""
 
+import functools
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalsieve.functions.arrays import matrix, ship_with_tasks
 from signalsieve.models import linear, trees
 from signalsieve.operators.curves import class_curve, roc_area, row_count
-from signalsieve.schema import LABEL
+from signalsieve.operators.wide_curves import wide_curves
+from signalsieve.schema import FEATURES, LABEL, MEASUREMENT
 from signalsieve.sources.scratch import materialize
 
+MAX_MODELS_PER_TASK = 32
+
+ship_with_tasks(__name__)
+
+
+def _margins(
+    models: Mapping[str, linear.LinearModel | trees.Ensemble], batch: pa.RecordBatch
+) -> dict[str, np.ndarray]:
+    values = matrix(batch, FEATURES)
+    return {name: model.margins(values) for name, model in models.items()}
+
+
+def _margin_curves(rows: DataFrame, linear_models: DataFrame, tree_nodes: DataFrame) -> DataFrame:
+    """A few models are scored and counted in the same tasks. More go through a table of scores."""
+    fetched = linear.fetch_if_small(linear_models), trees.fetch_if_small(tree_nodes)
+    if None not in fetched and sum(map(len, fetched)) <= MAX_MODELS_PER_TASK:
+        scorer = functools.partial(_margins, fetched[0] | fetched[1])
+        return wide_curves(rows.select(*MEASUREMENT), "model", scorer)
+
+    scores = linear.score(rows, linear_models, [LABEL]).union(trees.score(rows, tree_nodes, [LABEL]))
+    scores = materialize(scores.select("model", LABEL, F.col("margin").alias("score")), "scores")
+    return class_curve(scores, ["model"])
+
 
 def compare_stored(rows: DataFrame, linear_models: DataFrame, tree_nodes: DataFrame) -> DataFrame:
     """Each model's accuracy and exact ROC area on ``rows``, which must be usable."""
-    columns = ["model", LABEL, F.col("margin").alias("score")]
-    # The curve reads its input twice. Linear scores are cheaper to compute again than to store.
-    tree_scores = materialize(trees.score(rows, tree_nodes, [LABEL]).select(*columns), "scores")
-    scored = linear.score(rows, linear_models, [LABEL]).select(*columns).union(tree_scores)
-
-    correct = F.when(F.col("score") > 0, F.col("positives")).otherwise(F.col("negatives"))
+    correct = F.expr("sum(if(score > 0, positives, negatives))")
     figures = (
-        class_curve(scored, ["model"])
+        _margin_curves(rows, linear_models, tree_nodes)
         .groupBy("model")
         .agg(
             row_count().alias("row_count"),
-            (F.sum(correct) / row_count()).alias("accuracy"),
+            (correct / row_count()).alias("accuracy"),
             roc_area().alias("roc_auc"),
         )
     )

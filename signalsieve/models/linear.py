@@ -5,26 +5,70 @@ A model is a row of ``model``, ``intercept`` and the arrays ``centers``, ``scale
 where a term with scale 0 is 0. The rows to score must have finite features.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, fields
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from signalsieve.functions.arrays import ship_with_tasks
 from signalsieve.functions.numbers import constant, log_loss, sigmoid
 from signalsieve.operators.joins import SHARD, in_every_shard, in_one_shard, shuffle_width
+from signalsieve.operators.summaries import each_column, name_at
 from signalsieve.schema import FEATURES, ID, LABEL
+from signalsieve.sources.tables import on_all_cores, small_frame
 
 MODEL_SCHEMA = (
     "model string, intercept double, "
     "centers array<double>, scales array<double>, weights array<double>"
 )
-MAX_INLINED_MODELS = 1_000
+MAX_FETCHED_MODELS = 1_000
+
+ship_with_tasks(__name__)
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """One row of a model table."""
+
+    intercept: float
+    centers: Sequence[float]
+    scales: Sequence[float]
+    weights: Sequence[float]
+
+    @property
+    def slopes(self) -> list[float]:
+        """The weights for unscaled values."""
+        return [weight / scale if scale else 0.0 for weight, scale in zip(self.weights, self.scales)]
+
+    def margins(self, values: np.ndarray) -> np.ndarray:
+        """The margins inside a task. A matrix product might round equal rows differently."""
+        margins = np.full(len(values), self.intercept)
+        for column, center, slope in zip(values.T, self.centers, self.slopes):
+            margins += slope * (column - center)
+        return margins
+
+
+def model_table(spark: SparkSession, models: Mapping[str, LinearModel]) -> DataFrame:
+    """Named models as a table."""
+    rows = ((name, *astuple(model)) for name, model in models.items())
+    return small_frame(spark, rows, MODEL_SCHEMA)
+
+
+def fetch_if_small(models: DataFrame) -> dict[str, LinearModel] | None:
+    """The models of a table by name, or None if it has more than MAX_FETCHED_MODELS rows."""
+    columns = ["model", *(field.name for field in fields(LinearModel))]
+    known = models.select(columns).take(MAX_FETCHED_MODELS + 1)
+    if len(known) > MAX_FETCHED_MODELS:
+        return None
+    return {name: LinearModel(*parameters) for name, *parameters in known}
 
 
 def _with_each_model(rows: DataFrame, models: DataFrame) -> DataFrame:
     """One row per row and model, with a ``center_`` and a ``slope_`` column for each feature.
 
-    Up to MAX_INLINED_MODELS models become a literal of the plan, so that nothing is shuffled.
+    Up to MAX_FETCHED_MODELS models become a literal of the plan, so that nothing is shuffled.
     More than that stay on the executors and meet the rows shard by shard. Plain columns, unlike
     array lookups, keep the generated scoring code small enough for the JVM to compile.
     """
@@ -37,8 +81,8 @@ def _with_each_model(rows: DataFrame, models: DataFrame) -> DataFrame:
             for index, name in enumerate(FEATURES)
         ),
     )
-    known = flat.limit(MAX_INLINED_MODELS + 1).collect()
-    if len(known) <= MAX_INLINED_MODELS:
+    known = flat.take(MAX_FETCHED_MODELS + 1)
+    if len(known) <= MAX_FETCHED_MODELS:
         literal = constant([row.asDict() for row in known], f"array<{flat.schema.simpleString()}>")
         return rows.select("*", F.inline(literal))
     shards = shuffle_width(rows)
@@ -84,18 +128,18 @@ def highest_margins(rows: DataFrame, models: DataFrame, group: str, count: int =
 def ablation(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Each model's mean log loss as it is, and with one feature at a time set to its mean."""
     means = rows.selectExpr(*(f"coalesce(avg({name}), 0D)" for name in FEATURES)).first()
-    shifts = ", ".join(f"slope_{name} * ({mean!r}D - {name})" for name, mean in zip(FEATURES, means))
+    shifts = [f"slope_{name} * ({mean!r}D - {name})" for name, mean in zip(FEATURES, means)]
     label, margin = F.col(LABEL), F.col("margin")
     losses = (
-        _with_each_model(rows, models)
+        _with_each_model(on_all_cores(rows), models)
         .withColumn("margin", _margin())
         .withColumn("loss", log_loss(margin, label))
-        .select("*", F.posexplode(F.expr(f"array({shifts})")).alias("index", "shift"))
-        .groupBy("model", "index")
+        .select("*", each_column(shifts))
+        .groupBy("model", "position")
         .agg(
             F.avg("loss").alias("base_log_loss"),
-            F.avg(log_loss(margin + F.col("shift"), label)).alias("ablated_log_loss"),
+            F.avg(log_loss(margin + F.col("value"), label)).alias("ablated_log_loss"),
         )
     )
-    feature = F.get(constant(list(FEATURES), "array<string>"), "index")
-    return losses.select("model", feature.alias("feature"), "base_log_loss", "ablated_log_loss")
+    feature = name_at("position").alias("feature")
+    return losses.select("model", feature, "base_log_loss", "ablated_log_loss")

@@ -1,54 +1,82 @@
 """Fitting several logistic models in shared passes over one table.
 
-MLlib fits one model at a time and needs some twenty passes for each. Cross-validation and
-learning curves need many models on overlapping rows; here all of them advance in each pass.
-Rows carry a small integer ``cell``, such as their fold, and each model names the cells it uses.
+MLlib fits one model at a time and needs some twenty passes for each, or fifty to converge fully.
+Cross-validation and learning curves need many converged models on overlapping rows; here all of
+them advance in each of about three passes. Rows carry a small integer ``cell``, such as their
+fold, and each model names the cells that it learns from and those that it is tested on.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from signalsieve.functions import newton
 from signalsieve.functions.arrays import matrix, ship_with_tasks
-from signalsieve.models.linear import MODEL_SCHEMA
+from signalsieve.functions.numbers import constant
+from signalsieve.models.linear import LinearModel
+from signalsieve.operators.curves import mean_log_loss, roc_area
 from signalsieve.operators.scaling import Scaler
-from signalsieve.operators.summaries import merge_summaries, summarize
+from signalsieve.operators.summaries import merge_few_summaries, summarize
+from signalsieve.operators.wide_curves import wide_curves
 from signalsieve.schema import FEATURES, LABEL, MEASUREMENT
-from signalsieve.sources.tables import small_frame
+from signalsieve.sources.scratch import cached
+from signalsieve.sources.tables import on_all_cores
 
 CELL = "cell"
+ROWS_PER_GUESS = 10_000
 MIN_CLASS_ROWS_FOR_GUESS = 100
 GUESS_TOLERANCE = 1e-4
 
 ship_with_tasks(__name__)
 
 
+@dataclass(frozen=True)
+class Ridge:
+    """A model to fit: mean log loss plus ``penalty`` / 2 times the squared standardized weights."""
+
+    penalty: float
+    train_cells: Sequence[int]
+    test_cells: Sequence[int] = ()
+
+
 @dataclass(frozen=True)
 class Fit:
-    """One model to fit: the cells whose rows it learns from, and what it minimizes."""
+    """A fit under way: the cells whose rows it learns from, and what it minimizes."""
 
     cells: Sequence[int]
     problem: newton.Problem
 
 
+@dataclass(frozen=True)
+class Fitted:
+    """The row counts of a ``Ridge`` and its model, which is None if the train rows lack a class."""
+
+    train_rows: int
+    test_rows: int
+    test_cells: Sequence[int]
+    model: LinearModel | None
+
+
+def in_cells(rows: DataFrame, cell: Column) -> AbstractContextManager[DataFrame]:
+    """Hold usable rows, each with its cell, on the executors for the passes of a fit."""
+    return cached(on_all_cores(rows).select(cell.cast("int").alias(CELL), *MEASUREMENT))
+
+
 def _sum_over_rows(
     rows: DataFrame,
     fits: Mapping[str, Fit],
     terms: Callable[[str, np.ndarray, np.ndarray], np.ndarray],
-    first_batch_only: bool = False,
 ) -> dict[str, np.ndarray]:
     """Add up ``terms(name, design, labels)`` over each fit's rows. Only the totals leave Spark."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            if first_batch_only and sums:
-                continue
             values, labels = matrix(batch, FEATURES), np.asarray(batch[LABEL])
             for name, fit in fits.items():
                 used = np.isin(np.asarray(batch[CELL]), fit.cells)
@@ -59,7 +87,7 @@ def _sum_over_rows(
                 {"fit": pa.repeat(name, len(total)), "slot": np.arange(len(total)), "term": total}
             )
 
-    partial = rows.select(CELL, *MEASUREMENT).mapInArrow(add, "fit string, slot long, term double")
+    partial = rows.mapInArrow(add, "fit string, slot bigint, term double")
     totals = partial.groupBy("fit", "slot").agg(F.sum("term").alias("term")).toArrow()
     totals = totals.sort_by("slot")
     names, values = np.asarray(totals["fit"]), np.asarray(totals["term"])
@@ -67,7 +95,7 @@ def _sum_over_rows(
 
 
 def first_guesses(rows: DataFrame, fits: Mapping[str, Fit]) -> dict[str, np.ndarray]:
-    """Starting weights: the average of rough fits that each task makes to its first batch.
+    """Starting weights: the average of rough fits that each task makes to its first rows.
 
     They halve the number of passes and have no bearing on the optimum that is then found.
     """
@@ -79,7 +107,8 @@ def first_guesses(rows: DataFrame, fits: Mapping[str, Fit]) -> dict[str, np.ndar
         weights = newton.solve(part, design, labels, GUESS_TOLERANCE).weights
         return len(labels) * np.append(weights, 1)
 
-    sums = _sum_over_rows(rows, fits, weighted_guess, first_batch_only=True)
+    place_in_task = F.monotonically_increasing_id() % (1 << 33)
+    sums = _sum_over_rows(rows.where(place_in_task < ROWS_PER_GUESS), fits, weighted_guess)
     return {name: total[:-1] / max(total[-1], 1) for name, total in sums.items()}
 
 
@@ -99,7 +128,7 @@ def minimize(
     start: Mapping[str, np.ndarray],
     tolerance: float = newton.TOLERANCE,
 ) -> dict[str, newton.Search]:
-    """Run all fits to convergence. ``rows`` is read once per pass and should be cached."""
+    """Run all fits to convergence. ``rows`` is read once per pass."""
     searches = {name: newton.Search(start[name]) for name in fits}
     for _ in range(newton.MAX_PASSES):
         moving = {name: search.weights for name, search in searches.items() if not search.done}
@@ -110,37 +139,59 @@ def minimize(
     raise newton.NotConvergedError(f"No optimum found for {', '.join(moving)}")
 
 
-def fit_ridge_models(
-    rows: DataFrame, settings: Mapping[str, tuple[Sequence[int], float]]
-) -> tuple[DataFrame, dict[str, int]]:
-    """Fit one model per name in ``settings``, which gives its cells and its penalty.
-
-    Each is standardized by its own rows. Returns a table of linear models, without those whose
-    rows lack a class, and every name's row count.
-    """
-    spark = rows.sparkSession
-    membership = small_frame(
-        spark,
-        ((name, cell) for name, (cells, _) in settings.items() for cell in cells),
-        f"fit string, {CELL} int",
-    )
-    by_cell = summarize(rows, [CELL], MEASUREMENT)
-    summaries = merge_summaries(by_cell.join(membership, CELL), ["fit"]).collect()
-
-    row_counts, fits = dict.fromkeys(settings, 0), {}
-    for labels in (row for row in summaries if row.feature == LABEL):
-        row_counts[labels.fit] = labels.value_count
-        if labels.min < labels.max:
-            cells, penalty = settings[labels.fit]
-            scaler = Scaler.from_summaries(row for row in summaries if row.fit == labels.fit)
-            fits[labels.fit] = Fit(
-                cells,
-                newton.Problem.ridge(scaler.centers, scaler.scales, labels.value_count, penalty),
-            )
-
-    models = []
+def _summaries_by_side(rows: DataFrame, ridges: Mapping[str, Ridge]) -> dict[tuple, Row]:
+    """Summaries by model name, side and column, merged from one pass over the cells."""
+    uses = [
+        {"name": name, "side": side, "cells": list(cells)}
+        for name, ridge in ridges.items()
+        for side, cells in (("train", ridge.train_cells), ("test", ridge.test_cells))
+    ]
+    each_use = F.inline(constant(uses, "array<struct<name string, side string, cells array<int>>>"))
+    parts = summarize(rows, [CELL], MEASUREMENT).select("*", each_use)
+    merged = merge_few_summaries(parts.where(f"array_contains(cells, {CELL})"), ["name", "side"])
+    return {(row.name, row.side, row.feature): row for row in merged.collect()}
+
+
+def fit_ridges(rows: DataFrame, ridges: Mapping[str, Ridge]) -> dict[str, Fitted]:
+    """Fit the named models to rows held by ``in_cells``, each standardized by its train rows."""
+    summaries = _summaries_by_side(rows, ridges)
+
+    def row_count(name: str, side: str) -> int:
+        labels = summaries.get((name, side, LABEL))
+        return labels.value_count if labels else 0
+
+    fits = {}
+    for name, ridge in ridges.items():
+        labels = summaries.get((name, "train", LABEL))
+        if labels and labels.min < labels.max:
+            scaler = Scaler.from_summaries(summaries[name, "train", column] for column in FEATURES)
+            settings = scaler.centers, scaler.scales, labels.value_count, ridge.penalty
+            fits[name] = Fit(ridge.train_cells, newton.Problem.ridge(*settings))
+
+    models = {}
     for name, search in minimize(rows, fits, first_guesses(rows, fits)).items():
-        intercept, *weights = search.weights.tolist()
-        problem = fits[name].problem
-        models.append((name, intercept, problem.centers, problem.scales, weights))
-    return small_frame(spark, models, MODEL_SCHEMA), row_counts
+        (intercept, *weights), problem = search.weights.tolist(), fits[name].problem
+        models[name] = LinearModel(intercept, problem.centers, problem.scales, weights)
+    return {
+        name: Fitted(
+            row_count(name, "train"), row_count(name, "test"), ridge.test_cells, models.get(name)
+        )
+        for name, ridge in ridges.items()
+    }
+
+
+def held_out_quality(rows: DataFrame, fitted: Mapping[str, Fitted]) -> dict[str, tuple]:
+    """Each model's mean log loss and ROC area on its test cells; None where there is none."""
+
+    def margins(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        values, cells = matrix(batch, FEATURES), np.asarray(batch[CELL])
+        return {
+            name: np.where(np.isin(cells, fit.test_cells), fit.model.margins(values), np.nan)
+            for name, fit in fitted.items()
+            if fit.model
+        }
+
+    tested = rows.where(F.col(CELL).isin({c for fit in fitted.values() for c in fit.test_cells}))
+    figures = wide_curves(tested, "name", margins).groupBy("name").agg(mean_log_loss(), roc_area())
+    found = {name: (loss, area) for name, loss, area in figures.collect()}
+    return {name: found.get(name, (None, None)) for name in fitted}

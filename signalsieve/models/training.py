@@ -1,4 +1,7 @@
-"""Fitting MLlib classifiers repeatably, and measuring them."""
+"""Fitting MLlib classifiers repeatably, and measuring them.
+
+Rows have an id, a label of 0 or 1, and either finite feature columns or one feature vector.
+"""
 
 import math
 from collections.abc import Iterator
@@ -12,11 +15,13 @@ from pyspark.sql import functions as F
 
 from signalsieve.models.catalog import ModelSpec
 from signalsieve.operators import confusion, curves
-from signalsieve.operators.scaling import VECTOR
-from signalsieve.schema import ID, LABEL, SEED
+from signalsieve.operators.scaling import VECTOR, with_vector
+from signalsieve.operators.wide_curves import wide_curves
+from signalsieve.schema import FEATURES, ID, LABEL, SEED
 from signalsieve.sources.scratch import cached
 
 MAX_ROWS_PER_PARTITION = 1_000_000
+SIGNAL_THRESHOLD = 0.5
 
 # Declaring the two classes spares every fit a pass to count them.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -25,20 +30,31 @@ BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class MissingClassError(ValueError):
     """The train rows don't hold both classes."""
 
+    def __init__(self, model: str, rows: int) -> None:
+        super().__init__(f"{model} needs both classes, but its {rows} train rows lack one")
+
+
+def _essentials(rows: DataFrame) -> DataFrame:
+    return rows.select(ID, LABEL, *([VECTOR] if VECTOR in rows.columns else FEATURES))
+
+
+def _vectors(rows: DataFrame) -> DataFrame:
+    return rows if VECTOR in rows.columns else with_vector(rows)
+
 
 @dataclass(frozen=True)
 class Census:
-    """The size of a set of labelled vectors, and a checksum that ignores their order."""
+    """The size of a set of rows, and a checksum that ignores their order."""
 
     rows: int
     positives: int
     checksum: int
 
     @classmethod
-    def take(cls, vectors: DataFrame) -> "Census":
-        """Count the vectors in one pass."""
-        checksum = F.coalesce(F.bit_xor(F.xxhash64(ID, LABEL, VECTOR)), F.lit(0))
-        return cls(*vectors.agg(F.count("*"), F.count_if(F.col(LABEL) == 1), checksum).first())
+    def take(cls, rows: DataFrame) -> "Census":
+        """Count the rows in one pass."""
+        figures = ("count(*)", f"count_if({LABEL} = 1)", "coalesce(bit_xor(xxhash64(*)), 0)")
+        return cls(*_essentials(rows).selectExpr(*figures).first())
 
     @property
     def has_both_classes(self) -> bool:
@@ -56,10 +72,7 @@ class TrainingSet:
     def fit(self, spec: ModelSpec, seed: int = SEED) -> Model:
         """Fit one classifier."""
         if not self.census.has_both_classes:
-            raise MissingClassError(
-                f"{spec.name} needs train rows of both classes, but "
-                f"{self.census.positives} of {self.census.rows} have label 1"
-            )
+            raise MissingClassError(spec.name, self.census.rows)
         return spec.estimator(seed).fit(self.vectors)
 
 
@@ -74,44 +87,48 @@ def partition_count(rows: int) -> int:
 
 
 @contextmanager
-def training_set(vectors: DataFrame) -> Iterator[TrainingSet]:
-    """Hold rows of id, label and vector ready for any number of fits.
+def training_set(rows: DataFrame) -> Iterator[TrainingSet]:
+    """Hold train rows ready for any number of fits.
 
     MLlib draws its bags and bin edges partition by partition. Placing and ordering the rows by
     id makes models depend on the rows and the seed alone, not on files, cores or lost executors.
     """
-    census = Census.take(vectors)
-    placed = (
-        vectors.repartition(partition_count(census.rows), ID)
-        .sortWithinPartitions(ID)
-        .select(F.col(LABEL).alias(LABEL, metadata=BINARY_LABEL), VECTOR)
-    )
-    with cached(placed):
-        yield TrainingSet(placed, census)
-
+    census = Census.take(rows)
+    placed = _essentials(rows).repartition(partition_count(census.rows), ID)
+    label = F.col(LABEL).alias(LABEL, metadata=BINARY_LABEL)
+    with cached(_vectors(placed.sortWithinPartitions(ID)).select(label, VECTOR)) as vectors:
+        yield TrainingSet(vectors, census)
 
-def predict(model: Model, vectors: DataFrame, rank_by: str = "probability") -> DataFrame:
-    """Id, label, ``prediction`` and the class-1 ``score`` for each row.
 
-    ``rank_by`` may also be 'rawPrediction', which MLlib's evaluator uses by default. For a single
-    tree that is a leaf's row count, which ranks big leaves above pure ones and understates areas.
-    """
-    probability = curves.signal_output(vector_to_array("probability"))
-    return model.transform(vectors).select(
+def predict(model: Model, rows: DataFrame) -> DataFrame:
+    """Id, label, the class-1 ``probability`` and ``raw`` output, and the ``prediction``."""
+    scored = model.transform(_vectors(_essentials(rows))).select(
         ID,
         LABEL,
-        (probability > 0.5).cast("double").alias("prediction"),
-        curves.signal_output(vector_to_array(rank_by)).alias("score"),
+        curves.signal_output(vector_to_array("probability")).alias("probability"),
+        curves.signal_output(vector_to_array("rawPrediction")).alias("raw"),
     )
+    return scored.withColumn("prediction", F.expr(f"double(probability > {SIGNAL_THRESHOLD})"))
 
 
-def measure(predictions: DataFrame) -> dict[str, float | None]:
-    """All metrics of one model's predictions, from one outcome count and one exact curve."""
-    with cached(predictions.drop(ID)) as scored:
-        areas = curves.class_curve(scored, []).agg(
-            curves.roc_area().alias("roc_auc"),
-            curves.pr_area().alias("pr_auc"),
-            curves.average_precision().alias("average_precision"),
-        )
-        classes = confusion.class_metrics(confusion.outcome_counts(scored, []), [])
-        return {**classes.first().asDict(), **areas.first().asDict()}
+def measure(predictions: DataFrame, rank_by: str = "probability") -> dict[str, float | None]:
+    """All metrics of one model's predictions, read from one exact curve.
+
+    With ``rank_by='raw'`` the areas are those of MLlib's evaluator by default. A single tree's
+    raw output is a leaf's row count, which ranks big leaves above pure ones and understates them.
+    """
+    areas = {
+        "roc_auc": curves.roc_area(),
+        "pr_auc": curves.pr_area(),
+        "average_precision": curves.average_precision(),
+    }
+    figures = (
+        wide_curves(predictions.select(LABEL, *dict.fromkeys(["probability", rank_by])), "output")
+        .groupBy("output")
+        .agg(*curves.outcomes_at(SIGNAL_THRESHOLD), *(areas[name].alias(name) for name in areas))
+    )
+    metrics = confusion.class_metrics(figures, ["output", *areas])
+    by_output = {row.output: row.asDict() for row in metrics.collect()}
+    if not by_output:
+        return {**dict.fromkeys(metrics.columns), "row_count": 0}
+    return {**by_output["probability"], **{name: by_output[rank_by][name] for name in areas}}

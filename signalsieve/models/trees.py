@@ -4,8 +4,8 @@ Models come as a table with one row per node. A tree starts at node 1; node n se
 if its feature ``feature_no`` is at most ``threshold``, and to 2n+1 otherwise. ``feature_no`` 0
 marks a leaf. The rows to score must have finite features.
 
-Up to MAX_BROADCAST_NODES nodes are broadcast as flat arrays and walked batch by batch, without a
-shuffle. Larger tables stay distributed and are walked with one join per level.
+Up to MAX_FETCHED_NODES nodes go to the tasks as flat arrays and are walked batch by batch, without
+a shuffle. Larger tables stay distributed and are walked with one join per level.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,34 +26,35 @@ NODE_SCHEMA = (
     "node_no bigint, feature_no int, threshold double, leaf_value double"
 )
 NODE_KEY = ("model", "tree_no", "node_no")
-MAX_BROADCAST_NODES = 500_000
+MAX_FETCHED_NODES = 500_000
 
 ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True)
-class _Tree:
+class Tree:
     """One tree as arrays in node order. A leaf is its own left child and never sends right."""
 
-    nodes: pa.Table
+    tree_no: int
+    node_no: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
     term: np.ndarray
-    depth: int
 
     @classmethod
-    def from_nodes(cls, nodes: pa.Table) -> "_Tree":
+    def from_nodes(cls, nodes: pa.Table) -> "Tree":
+        """Build a tree from its rows of a node table, sorted by ``node_no``."""
         numbers, features = np.asarray(nodes["node_no"]), np.asarray(nodes["feature_no"])
         is_leaf = features == 0
         weight = nodes["tree_weight"][0].as_py() if nodes["kind"][0].as_py() == "boosted" else 1.0
         return cls(
-            nodes,
+            tree_no=nodes["tree_no"][0].as_py(),
+            node_no=numbers,
             feature=np.maximum(features - 1, 0).astype(np.intp),
             threshold=np.where(is_leaf, np.inf, np.asarray(nodes["threshold"])),
             left=np.searchsorted(numbers, np.where(is_leaf, numbers, 2 * numbers)),
             term=weight * np.asarray(nodes["leaf_value"]),
-            depth=int(numbers[-1]).bit_length() - 1,
         )
 
     def leaves(self, values: np.ndarray) -> np.ndarray:
@@ -62,28 +62,45 @@ class _Tree:
         flat, rows = values.ravel(order="F"), np.arange(len(values))
         column_start = self.feature * len(values)
         node = np.zeros(len(values), dtype=np.intp)
-        for _ in range(self.depth):
+        for _ in range(int(self.node_no[-1]).bit_length() - 1):
             goes_right = flat.take(column_start.take(node) + rows) > self.threshold.take(node)
             node = self.left.take(node) + goes_right
         return node
 
+    def terms(self, values: np.ndarray) -> np.ndarray:
+        """Each row's leaf value, times the tree's weight if it is a boosted one."""
+        return self.term.take(self.leaves(values))
 
-def _unpack(nodes: pa.Table) -> dict[tuple[str, str], list[_Tree]]:
-    """The trees of each model and kind, from nodes that are sorted by NODE_KEY."""
-    roots = np.flatnonzero(np.asarray(nodes["node_no"]) == 1)
-    models: dict[tuple[str, str], list[_Tree]] = {}
-    for start, end in zip(roots, [*roots[1:], len(nodes)]):
-        model = nodes["model"][start].as_py(), nodes["kind"][start].as_py()
-        models.setdefault(model, []).append(_Tree.from_nodes(nodes[start:end]))
-    return models
+
+@dataclass(frozen=True)
+class Ensemble:
+    """The trees of one model."""
+
+    kind: str
+    trees: list[Tree]
+
+    def outputs(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the trees' terms for a boosted model, their mean for any other."""
+        total = sum(tree.terms(values) for tree in self.trees)
+        return total if self.kind == "boosted" else total / len(self.trees)
+
+    def margins(self, values: np.ndarray) -> np.ndarray:
+        """The outputs, shifted so that a margin above 0 predicts signal."""
+        return self.outputs(values) - (0.0 if self.kind == "boosted" else 0.5)
 
 
-def _broadcast_if_small(nodes: DataFrame) -> Broadcast | None:
-    known = nodes.limit(MAX_BROADCAST_NODES + 1).toArrow()
-    if len(known) > MAX_BROADCAST_NODES:
+def fetch_if_small(nodes: DataFrame) -> dict[str, Ensemble] | None:
+    """The models of a node table by name, or None if it has more than MAX_FETCHED_NODES rows."""
+    known = nodes.limit(MAX_FETCHED_NODES + 1).toArrow()
+    if len(known) > MAX_FETCHED_NODES:
         return None
-    ordered = known.sort_by([(name, "ascending") for name in NODE_KEY])
-    return nodes.sparkSession.sparkContext.broadcast(ordered)
+    known = known.sort_by([(name, "ascending") for name in NODE_KEY])
+    roots = np.flatnonzero(np.asarray(known["node_no"]) == 1)
+    models: dict[str, Ensemble] = {}
+    for start, end in zip(roots, [*roots[1:], len(known)]):
+        name, kind = known["model"][start].as_py(), known["kind"][start].as_py()
+        models.setdefault(name, Ensemble(kind, [])).trees.append(Tree.from_nodes(known[start:end]))
+    return models
 
 
 def _leaves_by_join(rows: DataFrame, nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -108,26 +125,24 @@ def _leaves_by_join(rows: DataFrame, nodes: DataFrame, keep: Sequence[str]) -> D
 
 
 def _outputs(rows: DataFrame, nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Per row and model, the weighted sum of boosted leaves or the mean of any others."""
-    shared = _broadcast_if_small(nodes)
-    if shared is None:
+    """Per row and model, the model's ``kind`` and ``output``."""
+    models = fetch_if_small(nodes)
+    if models is None:
         boosted = F.sum(F.col("tree_weight") * F.col("leaf_value"))
         output = F.when(F.col("kind") == "boosted", boosted).otherwise(F.avg("leaf_value"))
         keys = [*dict.fromkeys([ID, *keep]), "model", "kind"]
         return _leaves_by_join(rows, nodes, keep).groupBy(*keys).agg(output.alias("output"))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = _unpack(shared.value)
         for batch in batches:
             values = matrix(batch, FEATURES)
-            for (model, kind), trees in models.items():
-                total = sum(tree.term.take(tree.leaves(values)) for tree in trees)
+            for name, model in models.items():
                 yield pa.record_batch(
                     {
-                        **{name: batch[name] for name in keep},
-                        "model": pa.repeat(model, len(batch)),
-                        "kind": pa.repeat(kind, len(batch)),
-                        "output": total if kind == "boosted" else total / len(trees),
+                        **{column: batch[column] for column in keep},
+                        "model": pa.repeat(name, len(batch)),
+                        "kind": pa.repeat(model.kind, len(batch)),
+                        "output": model.outputs(values),
                     }
                 )
 
@@ -138,7 +153,7 @@ def _outputs(rows: DataFrame, nodes: DataFrame, keep: Sequence[str]) -> DataFram
 
 
 def score(rows: DataFrame, nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``probability`` and ``prediction`` per row and model, and a ``margin`` centred on 0."""
+    """``margin``, ``probability`` and ``prediction`` per row and model."""
     is_boosted, output = F.col("kind") == "boosted", F.col("output")
     scores = _outputs(rows, nodes, keep).select(
         *keep,
@@ -151,37 +166,36 @@ def score(rows: DataFrame, nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def leaf_counts(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """``row_count`` and ``positive_rows`` for every leaf that labelled rows reach."""
-    shared = _broadcast_if_small(nodes)
-    if shared is None:
-        return (
-            _leaves_by_join(rows, nodes, [LABEL])
-            .groupBy(*NODE_KEY)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(F.col(LABEL) == 1).alias("positive_rows"),
-            )
-        )
+    models = fetch_if_small(nodes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = [tree for model in _unpack(shared.value).values() for tree in model]
-        tallies = [np.zeros(2 * len(tree.nodes), dtype=np.int64) for tree in trees]
+        trees = [(name, tree) for name, model in models.items() for tree in model.trees]
+        tallies = [np.zeros(2 * len(tree.node_no), dtype=np.int64) for _, tree in trees]
         for batch in batches:
             values, is_signal = matrix(batch, FEATURES), np.asarray(batch[LABEL]) == 1
-            for tree, tally in zip(trees, tallies):
+            for (_, tree), tally in zip(trees, tallies):
                 tally += np.bincount(2 * tree.leaves(values) + is_signal, minlength=len(tally))
-        if trees:
-            by_class = np.concatenate(tallies).reshape(-1, 2)
-            counted = (
-                shared.value.select(NODE_KEY)
-                .append_column("row_count", pa.array(by_class.sum(axis=1)))
-                .append_column("positive_rows", pa.array(by_class[:, 1]))
-            )
-            yield from counted.filter(by_class.any(axis=1)).to_batches()
-
-    partial = rows.select(LABEL, *FEATURES).mapInArrow(
-        count,
-        "model string, tree_no bigint, node_no bigint, row_count bigint, positive_rows bigint",
-    )
+        for (name, tree), tally in zip(trees, tallies):
+            negatives, positives = tally.reshape(-1, 2).T
+            yield pa.record_batch(
+                {
+                    "model": pa.repeat(name, len(tree.node_no)),
+                    "tree_no": np.full_like(tree.node_no, tree.tree_no),
+                    "node_no": tree.node_no,
+                    "row_count": negatives + positives,
+                    "positive_rows": positives,
+                }
+            ).filter(negatives + positives > 0)
+
+    if models is None:
+        partial = _leaves_by_join(rows, nodes, [LABEL]).withColumns(
+            {"row_count": F.lit(1), "positive_rows": F.col(LABEL).cast("int")}
+        )
+    else:
+        partial = rows.select(LABEL, *FEATURES).mapInArrow(
+            count,
+            "model string, tree_no bigint, node_no bigint, row_count bigint, positive_rows bigint",
+        )
     return partial.groupBy(*NODE_KEY).agg(
         F.sum("row_count").alias("row_count"), F.sum("positive_rows").alias("positive_rows")
     )
@@ -195,28 +209,3 @@ def leaf_profile(rows: DataFrame, nodes: DataFrame) -> DataFrame:
         .fillna(0, ["row_count", "positive_rows"])
         .withColumn("positive_share", F.try_divide("positive_rows", "row_count"))
     )
-
-
-def staged_log_odds(rows: DataFrame, nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Per row and ``round_no``, the ``log_odds`` of a boosted model cut off after that many trees.
-
-    The nodes are those of one model that was just trained, and so are known to fit in memory.
-    """
-    ordered = nodes.toArrow().sort_by([(name, "ascending") for name in NODE_KEY])
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (trees,) = _unpack(ordered).values()
-        for batch in batches:
-            values, margin = matrix(batch, FEATURES), np.zeros(len(batch))
-            for round_no, tree in enumerate(trees, start=1):
-                margin += tree.term.take(tree.leaves(values))
-                yield pa.record_batch(
-                    {
-                        **{name: batch[name] for name in keep},
-                        "round_no": np.full(len(batch), round_no, dtype=np.int32),
-                        "log_odds": 2 * margin,
-                    }
-                )
-
-    kept = rows.select(*keep).schema.toNullable().toDDL()
-    return rows.select(*keep, *FEATURES).mapInArrow(walk, f"{kept}, round_no int, log_odds double")

@@ -22,6 +22,11 @@ def scorable(rows: DataFrame) -> DataFrame:
     return rows.where(all_finite(FEATURES))
 
 
+def unscorable(rows: DataFrame) -> DataFrame:
+    """The rows with a feature that is null, NaN or infinite."""
+    return rows.where(~all_finite(FEATURES).eqNullSafe(True))
+
+
 def usable(rows: DataFrame) -> DataFrame:
     """The rows that a model can be trained or tested on."""
     return rows.where(is_usable())

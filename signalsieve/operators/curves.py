@@ -21,6 +21,11 @@ from signalsieve.sources.scratch import materialize
 THINNING_STEPS = {1: 500, 0: 100}
 THINNING_ACCURACY = 10_000
 
+# Figures of the rows that score at least as much as a curve point.
+TP = "(positives_before + positives)"
+FP = "(negatives_before + negatives)"
+PRECISION = f"({TP} / ({TP} + {FP}))"
+
 
 def signal_output(outputs: Column | str) -> Column:
     """The class-1 element of an array of model outputs; null if the array is null or short."""
@@ -37,15 +42,15 @@ def class_curve(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """One point per group and distinct score.
 
     ``positives`` and ``negatives`` count the rows with that score, ``*_before`` those with a
-    higher one and ``*_total`` all. ``tp`` and ``fp`` count the rows that score at least as much.
+    higher one and ``*_total`` all.
     """
-    classes = {"positives": F.col(LABEL) == 1, "negatives": F.col(LABEL) == 0}
-    return (
-        running_counts(scored, groups, "score", classes, descending=True)
-        .withColumn("tp", F.col("positives_before") + F.col("positives"))
-        .withColumn("fp", F.col("negatives_before") + F.col("negatives"))
-        .withColumn("precision", F.col("tp") / (F.col("tp") + F.col("fp")))
-    )
+    classes = {"positives": f"{LABEL} = 1", "negatives": f"{LABEL} = 0"}
+    return running_counts(scored, groups, "score", classes, descending=True)
+
+
+def _thresholds(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Curve points, with the rows of each class that score at least as much: ``tp`` and ``fp``."""
+    return class_curve(scored, groups).selectExpr("*", f"{TP} AS tp", f"{FP} AS fp")
 
 
 def class_totals() -> list[Column]:
@@ -58,27 +63,39 @@ def roc_area() -> Column:
 
     Pairs are counted in doubles, because their number outgrows a bigint at six billion rows.
     """
-    ordered_pairs = F.col("negatives") * (F.col("positives_before") + F.col("positives") / 2)
-    all_pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return F.try_divide(F.sum(ordered_pairs), all_pairs)
+    ordered_pairs = "sum(negatives * (positives_before + positives / 2))"
+    return F.expr(f"try_divide({ordered_pairs}, double(sum(positives)) * sum(negatives))")
 
 
 def pr_area() -> Column:
     """Aggregate over curve points: the trapezoid area under precision, level before the first."""
-    passed_before = F.col("positives_before") + F.col("negatives_before")
-    previous = F.coalesce(F.try_divide("positives_before", passed_before), F.col("precision"))
-    height = (previous + F.col("precision")) / 2
-    return F.try_divide(F.sum(F.col("positives") * height), F.sum("positives"))
+    previous = "try_divide(positives_before, positives_before + negatives_before)"
+    height = f"(coalesce({previous}, {PRECISION}) + {PRECISION}) / 2"
+    return F.expr(f"try_divide(sum(positives * {height}), sum(positives))")
 
 
 def average_precision() -> Column:
     """Aggregate over curve points: the sum of precision times the gain in recall."""
-    return F.try_divide(F.sum(F.col("positives") * F.col("precision")), F.sum("positives"))
+    return F.expr(f"try_divide(sum(positives * {PRECISION}), sum(positives))")
 
 
 def row_count() -> Column:
     """Aggregate over curve points: the rows of both classes."""
-    return F.sum(F.col("positives") + F.col("negatives"))
+    return F.expr("sum(positives + negatives)")
+
+
+def outcomes_at(threshold: float) -> list[Column]:
+    """Aggregates over curve points: the four outcomes, if scores above ``threshold`` predict 1."""
+    cells = {
+        "tn": ("negatives", "<="),
+        "fn": ("positives", "<="),
+        "fp": ("negatives", ">"),
+        "tp": ("positives", ">"),
+    }
+    return [
+        F.expr(f"sum(if(score {side} {threshold}D, {count}, 0)) AS {name}")
+        for name, (count, side) in cells.items()
+    ]
 
 
 def mean_log_loss() -> Column:
@@ -89,14 +106,14 @@ def mean_log_loss() -> Column:
 
 def points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Every point of both curves."""
-    return class_curve(scored, groups).select(
+    return _thresholds(scored, groups).select(
         *groups,
         "score",
         "tp",
         "fp",
         F.try_divide("tp", "positives_total").alias("tpr"),
         F.try_divide("fp", "negatives_total").alias("fpr"),
-        "precision",
+        F.expr(PRECISION).alias("precision"),
     )
 
 
@@ -105,21 +122,21 @@ def roc_areas(scored: DataFrame, groups: Sequence[str], scores: dict[str, Column
 
     The class counts are those of the first score.
     """
-    named = scored.select(*groups, LABEL, *(score.alias(name) for name, score in scores.items()))
-    long = named.unpivot([*groups, LABEL], list(scores), "kind", "score").where(is_finite("score"))
+    # After ``unpivot``, Spark would not see that the curve can use its first shuffle twice.
+    each_kind = F.posexplode(F.array(*scores.values())).alias("kind", "score")
+    long = scored.select(*groups, LABEL, each_kind).where(is_finite("score"))
     areas = (
         class_curve(long, [*groups, "kind"])
         .groupBy(*groups, "kind")
         .agg(*class_totals(), roc_area().alias("area"))
     )
 
-    def of_kind(kind: str, figure: str) -> Column:
-        return F.max(F.when(F.col("kind") == kind, F.col(figure)))
+    def of_kind(kind: int, figure: str) -> Column:
+        return F.expr(f"max({figure}) FILTER (WHERE kind = {kind})")
 
-    first = next(iter(scores))
     return areas.groupBy(*groups).agg(
-        *(of_kind(first, count).alias(count) for count in ("positive_rows", "negative_rows")),
-        *(of_kind(name, "area").alias(name) for name in scores),
+        *(of_kind(0, count).alias(count) for count in ("positive_rows", "negative_rows")),
+        *(of_kind(kind, "area").alias(name) for kind, name in enumerate(scores)),
     )
 
 
@@ -150,7 +167,7 @@ def best_f1_thresholds(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
         (2 * tp / denominator).alias("f1_binary"),
     )
     # A threshold that lets in only background is worse than the one before it.
-    gains = class_curve(scored, groups).where(F.col("positives") > 0)
+    gains = _thresholds(scored, groups).where(F.col("positives") > 0)
     best = gains.groupBy(*groups).agg(F.max(candidate).alias("best"))
     return best.select(*groups, "best.*").drop("exact")
 
@@ -165,7 +182,7 @@ def rejection_points(
 
     tp = F.coalesce(F.max(where_allowed("tp")), F.lit(0))
     return (
-        class_curve(scored, groups)
+        _thresholds(scored, groups)
         .where((F.col("positives_total") > 0) & (F.col("negatives_total") > 0))
         .withColumn("rejection", F.explode(F.lit(list(rejections))))
         .groupBy(*groups, "rejection")
@@ -217,7 +234,7 @@ def thinned_areas(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     rows = join_lookup(scored, sketched, groups, spread_by=ID)
     longest = sum(steps + 1 for steps in THINNING_STEPS.values())
-    rows = with_cuts_reached(rows, "reached", F.col("score"), "edges", longest)
+    rows = with_cuts_reached(rows, "reached", "score", "edges", longest)
     on_edge = F.get("edges", F.col("reached") - 1).eqNullSafe(F.col("score"))
     bins = rows.groupBy(*groups, (2 * F.col("reached") - on_edge.cast("int")).alias("bin")).agg(
         F.count_if(F.col(LABEL) == 1).alias("positives"),
@@ -225,12 +242,10 @@ def thinned_areas(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
     so_far = Window.partitionBy(*groups).orderBy(F.desc("bin"))
-    tp, fp = F.sum("positives").over(so_far), F.sum("negatives").over(so_far)
     curve = bins.withColumns(
         {
-            "positives_before": tp - F.col("positives"),
-            "negatives_before": fp - F.col("negatives"),
-            "precision": tp / (tp + fp),
+            f"{name}_before": F.sum(name).over(so_far) - F.col(name)
+            for name in ("positives", "negatives")
         }
     )
     return curve.groupBy(*groups).agg(

@@ -7,9 +7,9 @@ result, and as they are fixed before the job starts, a retried task sees the sam
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalsieve.operators.joins import shuffle_width
@@ -18,26 +18,25 @@ from signalsieve.sources.tables import small_frame
 SLICES_PER_TASK = 4
 MAX_SLICES = 1 << 16
 SAMPLES_PER_SLICE = 16
-HISTOGRAM_BITS = 12
 
+ALL_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-def with_cuts_reached(
-    rows: DataFrame, name: str, value: Column, cuts: str, longest: int
-) -> DataFrame:
+
+def with_cuts_reached(rows: DataFrame, name: str, value: str, cuts: str, longest: int) -> DataFrame:
     """Add the number of elements of the sorted array column ``cuts`` that are at most ``value``.
 
     This is a binary search, one projection per step, for arrays of up to ``longest`` elements.
     A null array counts as empty.
     """
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(longest.bit_length())):
-        probe = F.col(name) + (1 << bit)
-        reached = F.get(cuts, probe - 1) <= value
-        rows = rows.withColumn(name, F.when(reached, probe).otherwise(F.col(name)))
+    reached = "0"
+    for bit in reversed(range(max(longest, 1).bit_length())):
+        probe = f"{reached} + {1 << bit}"
+        step = f"if(get({cuts}, {probe} - 1) <= {value}, {probe}, {reached})"
+        rows, reached = rows.withColumn(name, F.expr(step)), name
     return rows
 
 
-def _choose_cuts(rows: DataFrame, group: Column, value: Column) -> dict[int, list[float]]:
+def _choose_cuts(rows: DataFrame, group: Column, value: str) -> dict[int, list[float]]:
     """Cuts by group hash, fewer than MAX_SLICES in all, with equally many values between them.
 
     Keeping the smallest hash in each of a fixed number of buckets gives a uniform sample of the
@@ -45,15 +44,14 @@ def _choose_cuts(rows: DataFrame, group: Column, value: Column) -> dict[int, lis
     """
     slices = min(SLICES_PER_TASK * shuffle_width(rows), MAX_SLICES)
     sample = (
-        rows.select(group.alias("group"), value.alias("value"))
-        .withColumn("draw", F.xxhash64("group", "value"))
-        .groupBy(F.pmod("draw", F.lit(slices * SAMPLES_PER_SLICE)))
-        .agg(F.min_by("group", "draw").alias("group"), F.min_by("value", "draw").alias("value"))
+        rows.select(group.alias("owner"), value, F.xxhash64(group, value).alias("draw"))
+        .groupBy(F.expr(f"pmod(draw, {slices * SAMPLES_PER_SLICE})"))
+        .agg(F.min_by("owner", "draw"), F.min_by(value, "draw"))
     )
-    points = sorted((row.group, row.value) for row in sample.collect())
+    points = sorted((owner, float(point)) for _, owner, point in sample.collect())
     cuts = defaultdict(list)
-    for group_hash, cut in points[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]:
-        cuts[group_hash].append(cut)
+    for owner, cut in points[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]:
+        cuts[owner].append(cut)
     return cuts
 
 
@@ -61,56 +59,48 @@ def _accumulate(
     rows: DataFrame,
     groups: Sequence[str],
     value: str,
-    measures: Mapping[str, Column],
-    combine: Callable[[Column | str], Column],
+    measures: Mapping[str, str],
+    combine: str,
     descending: bool,
 ) -> DataFrame:
-    group_hash, position = F.xxhash64(F.lit(0), *groups), F.col(value).cast("double")
-    cuts = _choose_cuts(rows, group_hash, position)
-    cut_table = small_frame(rows.sparkSession, cuts.items(), "_group bigint, _cuts array<double>")
-
-    points = rows.groupBy(*groups, value).agg(
-        *(combine(measure).alias(name) for name, measure in measures.items())
-    )
-    if groups:
-        points = points.join(F.broadcast(cut_table), group_hash == F.col("_group"), "left")
-    else:
-        points = points.withColumn("_cuts", cut_table.select("_cuts").scalar())
-    longest = max(map(len, cuts.values()), default=1)
-    sliced = with_cuts_reached(points, "_slice", position, "_cuts", longest).drop("_group", "_cuts")
-
-    direction = F.desc_nulls_first if descending else F.asc_nulls_first
-    all_slices = Window.partitionBy(*groups)
-    earlier_slices = all_slices.orderBy(direction("_slice")).rowsBetween(
-        Window.unboundedPreceding, -1
+    group_hash = F.xxhash64(*groups)
+    cuts = _choose_cuts(rows, group_hash, value)
+    cut_table = small_frame(rows.sparkSession, cuts.items(), "_owner bigint, _cuts array<double>")
+
+    points = (
+        rows.groupBy(*groups, value)
+        .agg(*(F.expr(f"{combine}({measure}) AS {name}") for name, measure in measures.items()))
+        .join(F.broadcast(cut_table), group_hash == F.col("_owner"), "left")
     )
+    longest = max(map(len, cuts.values()), default=0)
+    sliced = with_cuts_reached(points, "_slice", value, "_cuts", longest).drop("_owner", "_cuts")
+
+    keys, direction = ", ".join(groups), "DESC NULLS FIRST" if descending else "ASC NULLS FIRST"
+    all_slices = f"PARTITION BY {keys}"
+    earlier_slices = f"{all_slices} ORDER BY _slice {direction} {ALL_EARLIER}"
     carried = (
         sliced.groupBy(*groups, "_slice")
-        .agg(*(combine(name).alias(name) for name in measures))
-        .select(
+        .agg(*(F.expr(f"{combine}({name}) AS {name}") for name in measures))
+        .selectExpr(
             *groups,
             "_slice",
-            *(combine(name).over(earlier_slices).alias(name) for name in measures),
-            *(combine(name).over(all_slices).alias(f"{name}_total") for name in measures),
+            *(f"{combine}({name}) OVER ({all_slices}) AS {name}_total" for name in measures),
+            *(f"{combine}({name}) OVER ({earlier_slices}) AS {name}" for name in measures),
         )
     )
 
     # The carried row has no value, so it sorts to the head of its slice as an opening balance.
-    earlier = (
-        Window.partitionBy("_slice", *groups)
-        .orderBy(direction(value))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = f"PARTITION BY _slice, {keys} ORDER BY {value} {direction} {ALL_EARLIER}"
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
-        .select(
+        .selectExpr(
             *groups,
             value,
             *measures,
-            *(combine(name).over(earlier).alias(f"{name}_before") for name in measures),
-            *(F.max(f"{name}_total").over(earlier).alias(f"{name}_total") for name in measures),
+            *(f"{combine}({name}) OVER ({earlier}) AS {name}_before" for name in measures),
+            *(f"first({name}_total) OVER ({earlier}) AS {name}_total" for name in measures),
         )
-        .where(F.col(value).isNotNull())
+        .where(f"{value} IS NOT NULL")
     )
 
 
@@ -118,70 +108,32 @@ def running_counts(
     rows: DataFrame,
     groups: Sequence[str],
     value: str,
-    conditions: Mapping[str, Column],
+    conditions: Mapping[str, str],
     descending: bool = False,
 ) -> DataFrame:
     """One row per group and distinct ``value``, which must be a number other than null or NaN.
 
-    For each named condition, ``name`` counts the rows with that value which meet it,
+    For each named SQL condition, ``name`` counts the rows with that value which meet it,
     ``name_before`` those with earlier values, and ``name_total`` those of the whole group.
     Equal values are counted before the first shuffle, so a common value is no hot key.
     ``rows`` is read twice; store it first if it is costly to compute.
     """
-    ones = {name: condition.cast("bigint") for name, condition in conditions.items()}
-    counts = _accumulate(rows, groups, value, ones, F.sum, descending)
+    ones = {name: f"if({condition}, 1L, 0L)" for name, condition in conditions.items()}
+    counts = _accumulate(rows, groups, value, ones, "sum", descending)
     return counts.fillna(0, [f"{name}_before" for name in conditions])
 
 
 def running_maximum(rows: DataFrame, groups: Sequence[str], value: str, measure: str) -> DataFrame:
     """Like ``running_counts`` for the maximum of a column. It has no ``_before`` at the start."""
-    return _accumulate(rows, groups, value, {measure: F.col(measure)}, F.max, descending=False)
+    return _accumulate(rows, groups, value, {measure: measure}, "max", descending=False)
 
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """The ``median`` of each group. Spark's own aggregate gathers a group's values in one task."""
-    counts = running_counts(rows, groups, value, {"rows": F.lit(True)})
-    through, total = F.col("rows_before") + F.col("rows"), F.col("rows_total")
-    lower = F.min(F.when(2 * through >= total, F.col(value)))
-    upper = F.min(F.when(2 * through > total, F.col(value)))
-    return counts.groupBy(*groups).agg(((lower + upper) / 2).alias("median"))
-
-
-def among_lowest(
-    rows: DataFrame, how_many: Callable[[int], int], key: Column, ties: Sequence[Column] = ()
-) -> Column:
-    """A condition that holds for exactly the lowest ``how_many(row count)`` of ``rows``.
-
-    Rows are ordered by the bigint ``key``, then by ``ties``; together these must be unique.
-    Histograms of the key close in on the last wanted row, 4,096-fold per pass, reading only
-    the key's columns. ``orderBy().limit(n)`` would send n rows of every partition to one task.
-    """
-    low, high, wanted = -(1 << 63), (1 << 63) - 1, None
-    while True:
-        shift = max(0, (high - low).bit_length() - HISTOGRAM_BITS)
-        inside = rows if wanted is None else rows.where(key.between(low, high))
-        bins = sorted(
-            inside.select(key.alias("key"))
-            .groupBy(F.shiftright("key", shift))
-            .agg(F.min("key"), F.max("key"), F.count("*").alias("size"))
-            .collect()
-        )
-        if wanted is None:
-            total = sum(entry.size for entry in bins)
-            wanted = min(how_many(total), total)
-            if wanted in (0, total):
-                return F.lit(wanted > 0)
-        for _, low, high, size in bins:
-            if wanted <= size:
-                break
-            wanted -= size
-        if wanted == size:
-            return key <= high
-        if size <= 1 << HISTOGRAM_BITS or low == high:
-            break
-
-    order = [column.alias(f"part_{index}") for index, column in enumerate([key, *ties])]
-    boundary = rows.where(key.between(low, high)).select(*order)
-    last = boundary.orderBy(*boundary.columns).offset(wanted - 1).first()
-    bound = [F.lit(last[name]).cast(data_type).alias(name) for name, data_type in boundary.dtypes]
-    return F.struct(*order) <= F.struct(*bound)
+    lower = f"min({value}) FILTER (WHERE 2 * (equals_before + equals) >= equals_total)"
+    upper = f"min({value}) FILTER (WHERE 2 * (equals_before + equals) > equals_total)"
+    return (
+        running_counts(rows, groups, value, {"equals": "true"})
+        .groupBy(*groups)
+        .agg(F.expr(f"({lower} + {upper}) / 2 AS median"))
+    )

@@ -85,7 +85,7 @@ def leaderboard(runs: DataFrame) -> DataFrame:
         F.max_by("roc_auc", "entry_id").alias("latest_roc_auc"),
     )
     models = materialize(models, "model-records")
-    ahead = running_counts(models, ["mode"], "best_roc_auc", {"models": F.lit(True)}, True)
+    ahead = running_counts(models, ["mode"], "best_roc_auc", {"models": "true"}, descending=True)
     return models.join(ahead, ["mode", "best_roc_auc"]).select(
         *models.columns, (F.col("models_before") + 1).cast("int").alias("place")
     )

@@ -1,39 +1,118 @@
-"""Samples that are the same for every layout of the table."""
+"""Samples that are the same for every layout of the table.
+
+``orderBy().limit(n)`` would send n rows of every partition to one task. To find the first n rows
+of an order, histograms of its key close in on the last of them instead, 4,096-fold per pass and
+reading only the id. The rows are then picked by a filter.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalsieve.functions.hashing import digest, digest_number, seeded_uniform
-from signalsieve.operators.ordering import among_lowest, running_counts
+from signalsieve.functions.numbers import constant
+from signalsieve.operators.ordering import with_cuts_reached
 from signalsieve.schema import ID
 
 SAMPLE_ROWS = 200_000
+HISTOGRAM_BITS = 12
+NUMBERING_SLICES = 63
+
+
+class Order(NamedTuple):
+    """An order of rows by a bigint ``key``, then by ``ties``. Together these must be unique."""
 
+    key: Column
+    ties: tuple[Column, ...] = ()
 
-def source_order() -> list[Column]:
+
+class _KeyRange(NamedTuple):
+    low: int
+    high: int
+    rows_before: int
+    rows: int
+
+
+def source_order() -> Order:
     """The order in which the rows came."""
-    return [F.col(ID)]
+    return Order(F.col(ID))
+
+
+def shuffled_order() -> Order:
+    """The order of the ids' digests, whose first 60 bits are spread over the positive bigints."""
+    return Order(F.shiftleft(digest_number(1, 15), 3), (digest(), F.col(ID)))
+
+
+def _leading_ranges(
+    rows: DataFrame, key: Column, how_many: Callable[[int], int]
+) -> tuple[list[_KeyRange], int]:
+    """The number of rows wanted, and ascending ranges that hold them and few rows more."""
+    keys = rows.select(key.alias("key"))
+    ranges, wanted = [], None
+    inside, outer = keys, _KeyRange(-(1 << 63), (1 << 63) - 1, 0, 0)
+    while True:
+        shift = max(0, (outer.high - outer.low).bit_length() - HISTOGRAM_BITS)
+        bins = inside.groupBy(F.shiftright("key", shift))
+        bins = sorted(bins.agg(F.min("key"), F.max("key"), F.count("*")).collect())
+        if wanted is None:
+            total = sum(count for *_, count in bins)
+            wanted = min(how_many(total), total)
+
+        before = outer.rows_before
+        for _, low, high, count in bins:
+            if before < wanted:
+                ranges.append(_KeyRange(low, high, before, count))
+            before += count
+        if not ranges or ranges[-1].rows <= 1 << HISTOGRAM_BITS or shift == 0:
+            return ranges, wanted
+        outer = ranges.pop()
+        inside = keys.where(F.col("key").between(outer.low, outer.high))
+
+
+def among_first(rows: DataFrame, order: Order, how_many: Callable[[int], int]) -> Column:
+    """A condition that holds for exactly the first ``how_many(row count)`` of ``rows``."""
+    ranges, wanted = _leading_ranges(rows, order.key, how_many)
+    if not ranges:
+        return F.lit(False)
+    last = ranges[-1]
+    if wanted == last.rows_before + last.rows:
+        return order.key <= last.high
+
+    parts = [part.alias(f"part_{index}") for index, part in enumerate([order.key, *order.ties])]
+    boundary = rows.where(order.key.between(last.low, last.high)).select(*parts)
+    skipped = wanted - last.rows_before - 1
+    final, following = boundary.orderBy(*boundary.columns).offset(skipped).take(2)
+    if final.part_0 < following.part_0:
+        return order.key <= final.part_0
+    bound = [F.lit(final[name]).cast(data_type).alias(name) for name, data_type in boundary.dtypes]
+    return F.struct(*parts) <= F.struct(*bound)
 
 
-def shuffled_order() -> list[Column]:
-    """The order of the ids' digests, led by a numeric prefix that histograms can count."""
-    return [digest_number(1, 15), digest(), F.col(ID)]
+def first_rows(rows: DataFrame, order: Order, size: int = SAMPLE_ROWS) -> DataFrame:
+    """The first ``size`` rows in ``order``, without a sort or a shuffle of the rows."""
+    return rows.where(among_first(rows, order, lambda total: size))
 
 
-def first_rows(rows: DataFrame, order: list[Column], size: int = SAMPLE_ROWS) -> DataFrame:
-    """The first ``size`` rows in ``order``, picked by a filter rather than a sort."""
-    key, *ties = order
-    return rows.where(among_lowest(rows, lambda total: size, key, ties))
+def numbered_first_rows(rows: DataFrame, order: Order, size: int = SAMPLE_ROWS) -> DataFrame:
+    """The first ``size`` rows with their ``sample_position`` from 1.
 
+    The histograms tell how many rows precede each range, so ranges are numbered in parallel.
+    """
+    ranges, _ = _leading_ranges(rows, order.key, lambda total: size)
+    starts = ranges[:: len(ranges) // NUMBERING_SLICES + 1]
+    lows = constant([start.low for start in starts], "array<bigint>")
+    offsets = constant([start.rows_before for start in starts], "array<bigint>")
 
-def with_position(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """Number the rows from 1 in ``order``, as ``sample_position``."""
-    key, *ties = order
-    keyed = rows.withColumn("_key", key)
-    earlier = running_counts(keyed, [], "_key", {"rows": F.lit(True)}).select("_key", "rows_before")
-    among_equals = F.row_number().over(Window.partitionBy("_key").orderBy(*ties)) if ties else 1
-    return keyed.join(earlier, "_key").select(
-        *rows.columns, (F.col("rows_before") + among_equals).alias("sample_position")
+    candidates = rows.where(order.key <= ranges[-1].high if ranges else F.lit(False))
+    keyed = candidates.withColumns({"_key": order.key, "_lows": lows})
+    within = F.row_number().over(Window.partitionBy("_slice").orderBy("_key", *order.ties))
+    position = F.get(offsets, F.col("_slice") - 1) + within
+    return (
+        with_cuts_reached(keyed, "_slice", "_key", "_lows", len(starts))
+        .select(*rows.columns, position.alias("sample_position"))
+        .where(F.col("sample_position") <= size)
     )
 
 

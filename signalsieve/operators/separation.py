@@ -4,22 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalsieve.operators.cleaning import labelled
-from signalsieve.operators.curves import class_curve, class_totals, roc_area
-from signalsieve.operators.ordering import running_counts
-from signalsieve.operators.profiling import for_every_feature, labelled_values
-from signalsieve.operators.summaries import long_form, summarize
-from signalsieve.schema import LABEL, MEASUREMENT
+from signalsieve.operators.curves import class_totals, roc_area
+from signalsieve.operators.profiling import for_every_feature
+from signalsieve.operators.summaries import summarize
+from signalsieve.operators.wide_curves import wide_curves
+from signalsieve.schema import FEATURES, LABEL, MEASUREMENT
 
 
 def _feature_curves(rows: DataFrame) -> DataFrame:
-    return class_curve(labelled_values(rows).withColumnRenamed("value", "score"), ["feature"])
+    return wide_curves(labelled(rows).select(*MEASUREMENT), "feature")
 
 
 def class_separation(rows: DataFrame) -> DataFrame:
     """Each feature's standardized difference of class means, and its ROC area as a score."""
 
     def of_class(label: int, statistic: str) -> Column:
-        return F.max(F.when(F.col(LABEL) == label, F.col(statistic)))
+        return F.expr(f"max({statistic}) FILTER (WHERE {LABEL} = {label})")
 
     spread = F.sqrt((of_class(1, "std") ** 2 + of_class(0, "std") ** 2) / 2)
     effects = (
@@ -39,42 +39,48 @@ def best_cuts(rows: DataFrame) -> DataFrame:
 
     Every distinct value is tried. Ties go to the smallest cut, then to the direction ``above``.
     """
-    row_count = F.col("positives_total") + F.col("negatives_total")
-    above = F.col("positives_before") + F.col("negatives_total") - F.col("negatives_before")
-    rule = F.struct(
-        F.least(above, row_count - above).alias("errors"),
-        F.col("score").alias("cut"),
-        F.when(2 * above >= row_count, "above").otherwise("at_most").alias("direction"),
-        row_count.alias("row_count"),
+    candidates = _feature_curves(rows).selectExpr(
+        "feature",
+        "score AS cut",
+        "positives_total + negatives_total AS row_count",
+        "positives_before + negatives_total - negatives_before AS correct_above",
     )
-    best = _feature_curves(rows).groupBy("feature").agg(F.min(rule).alias("rule"))
-    return (
-        best.select("feature", "rule.*")
-        .withColumn("correct_rows", F.col("row_count") - F.col("errors"))
-        .withColumn("accuracy", F.col("correct_rows") / F.col("row_count"))
-        .drop("errors")
+    errors = F.expr("least(correct_above, row_count - correct_above) AS errors")
+    best = candidates.groupBy("feature", "row_count").agg(
+        F.min(F.struct(errors, "cut", "correct_above")).alias("rule")
+    )
+    return best.selectExpr(
+        "feature",
+        "rule.cut",
+        "if(2 * rule.correct_above >= row_count, 'above', 'at_most') AS direction",
+        "row_count",
+        "row_count - rule.errors AS correct_rows",
+        "(row_count - rule.errors) / row_count AS accuracy",
     )
 
 
 def side_balance(rows: DataFrame, held_out: Column) -> DataFrame:
-    """Compare train and test in every column: means and the Kolmogorov-Smirnov distance."""
-    values = long_form(rows.withColumn("held_out", held_out), ["held_out"], MEASUREMENT)
-    sides = {"train": ~F.col("held_out"), "test": F.col("held_out")}
-
-    def share_so_far(side: str) -> Column:
-        return F.try_divide(F.col(f"{side}_before") + F.col(side), F.col(f"{side}_total"))
-
-    def mean(side: str) -> Column:
-        return F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(side))
+    """Compare train and test in every column: means and the Kolmogorov-Smirnov distance.
 
+    The two sides take the part of the classes, and the label becomes one more score.
+    """
+    as_classes = rows.select(
+        held_out.cast("double").alias(LABEL), F.col(LABEL).alias("own_label"), *FEATURES
+    )
+    sides = {"train": "negatives", "test": "positives"}
+    train_share, test_share = (f"try_divide({n}_before, {n}_total)" for n in sides.values())
     figures = (
-        running_counts(values, ["feature"], "value", sides)
+        wide_curves(as_classes, "feature")
         .groupBy("feature")
         .agg(
-            *(F.sum(side).alias(f"{side}_rows") for side in sides),
-            *(mean(side).alias(f"{side}_mean") for side in sides),
-            F.max(F.abs(share_so_far("train") - share_so_far("test"))).alias("max_gap"),
+            *(F.sum(count).alias(f"{side}_rows") for side, count in sides.items()),
+            *(
+                F.expr(f"try_divide(sum(score * {count}), sum({count})) AS {side}_mean")
+                for side, count in sides.items()
+            ),
+            F.expr(f"max(abs({train_share} - {test_share})) AS max_gap"),
         )
+        .replace("own_label", LABEL, "feature")
     )
     figures = for_every_feature(figures, ["train_rows", "test_rows"], MEASUREMENT)
     return figures.withColumnRenamed("feature", "column_name")

@@ -1,12 +1,12 @@
-"""Train and test splits. Each adds a ``split`` column, and none shuffles the rows."""
+"""Train and test splits. They name a row's side in the column ``split``, and shuffle no rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalsieve.concurrency import map_concurrently
 from signalsieve.functions.hashing import TEST_PERCENT, is_test, seeded_uniform, side, split_draw
 from signalsieve.operators.cleaning import labelled
-from signalsieve.operators.ordering import among_lowest
-from signalsieve.operators.sampling import shuffled_order
+from signalsieve.operators.sampling import among_first, shuffled_order
 from signalsieve.schema import LABEL
 
 SKETCH_ACCURACY = 10_000
@@ -17,6 +17,11 @@ def by_hash(rows: DataFrame) -> DataFrame:
     return rows.withColumn("split", side(is_test()))
 
 
+def train_and_test(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the standard split."""
+    return rows.where(~is_test()), rows.where(is_test())
+
+
 def at_random(rows: DataFrame, seed: int, test_percent: int = TEST_PERCENT) -> DataFrame:
     """A split that each seed draws anew."""
     return rows.withColumn("split", side(seeded_uniform("split", seed) < test_percent / 100))
@@ -24,15 +29,15 @@ def at_random(rows: DataFrame, seed: int, test_percent: int = TEST_PERCENT) -> D
 
 def stratified(rows: DataFrame, test_percent: int = TEST_PERCENT) -> DataFrame:
     """Split the labelled rows so that each class holds out its share, to the nearest row."""
-    key, *ties = shuffled_order()
+    order = shuffled_order()
 
-    def share(total: int) -> int:
-        return (total * test_percent + 50) // 100
+    def held_out(label: int) -> Column:
+        of_class = rows.where(F.col(LABEL) == label)
+        return among_first(of_class, order, lambda total: (total * test_percent + 50) // 100)
 
-    is_signal = F.col(LABEL) == 1
-    signal = among_lowest(rows.where(is_signal), share, key, ties)
-    background = among_lowest(rows.where(F.col(LABEL) == 0), share, key, ties)
-    return labelled(rows).withColumn("split", side(F.when(is_signal, signal).otherwise(background)))
+    background, signal = map_concurrently(rows.sparkSession, held_out, (0, 1))
+    by_class = F.when(F.col(LABEL) == 1, signal).otherwise(background)
+    return labelled(rows).withColumn("split", side(by_class))
 
 
 def nearly_stratified(rows: DataFrame, test_percent: int = TEST_PERCENT) -> DataFrame:

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalsieve.functions.numbers import is_finite
+from signalsieve.functions.numbers import constant, is_finite
 from signalsieve.schema import FEATURES, LABEL
 
-STATISTICS = ("value_count", "mean", "std", "min", "max")
+STATISTICS = {"value_count": "count", "mean": "avg", "std": "stddev", "min": "min", "max": "max"}
 
 
 def long_form(rows: DataFrame, keep: Sequence[str], columns: Sequence[str] = FEATURES) -> DataFrame:
@@ -21,13 +21,22 @@ def long_form(rows: DataFrame, keep: Sequence[str], columns: Sequence[str] = FEA
     return rows.unpivot(list(keep), list(columns), "feature", "value")
 
 
+def each_column(columns: Sequence[str] = FEATURES) -> Column:
+    """A generator of one row per column or SQL expression: ``position`` from 0, and ``value``."""
+    return F.expr(f"posexplode(array({', '.join(columns)})) AS (position, value)")
+
+
+def name_at(position: str, columns: Sequence[str] = FEATURES) -> Column:
+    """The name of the column at a position that ``each_column`` gave."""
+    return F.get(constant(list(columns), "array<string>"), position)
+
+
 def _exact_for_constants(summaries: DataFrame) -> DataFrame:
     """Rounding leaves a constant feature a deviation near 1e-17, which callers would divide by."""
-    is_constant = F.col("min") == F.col("max")
     return summaries.withColumns(
         {
-            "mean": F.when(is_constant, F.col("min")).otherwise(F.col("mean")),
-            "std": F.when(is_constant & (F.col("value_count") > 1), 0.0).otherwise(F.col("std")),
+            "mean": F.expr("if(min = max, min, mean)"),
+            "std": F.expr("if(min = max AND value_count > 1, 0D, std)"),
         }
     )
 
@@ -37,7 +46,7 @@ def _deviation(squares: Column, count: Column) -> Column:
 
 
 def _own_squares() -> Column:
-    return F.coalesce(F.col("std") * F.col("std") * (F.col("value_count") - 1), F.lit(0.0))
+    return F.expr("coalesce(std * std * (value_count - 1), 0D)")
 
 
 def summarize(
@@ -50,39 +59,45 @@ def summarize(
 
     ``std`` is the sample deviation. ``also`` holds further aggregates over the raw ``value``.
     """
-    values = long_form(rows, groups, columns).withColumn(
+    # Grouping by a column's position is a quarter cheaper than by its name.
+    values = rows.select(*groups, each_column(columns)).withColumn(
         "finite", F.when(is_finite("value"), F.col("value"))
     )
-    summaries = values.groupBy(*groups, "feature").agg(
-        *also,
-        F.count("finite").alias("value_count"),
-        F.avg("finite").alias("mean"),
-        F.stddev_samp("finite").alias("std"),
-        F.min("finite").alias("min"),
-        F.max("finite").alias("max"),
+    summaries = values.groupBy(*groups, "position").agg(
+        *also, *(F.expr(f"{function}(finite) AS {name}") for name, function in STATISTICS.items())
     )
-    return _exact_for_constants(summaries)
+    named = summaries.withColumn("position", name_at("position", columns))
+    return _exact_for_constants(named.withColumnRenamed("position", "feature"))
+
+
+def _merge_round_means(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    count, offset = F.col("value_count"), F.expr("mean - merged_mean")
+    merged = summaries.groupBy(*keys).agg(
+        F.sum(count).alias("value_count"),
+        F.max("merged_mean").alias("mean"),
+        _deviation(F.sum(_own_squares() + count * offset * offset), F.sum(count)).alias("std"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+    )
+    return _exact_for_constants(merged)
 
 
 def merge_summaries(summaries: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Merge summaries of disjoint rows into one per group and feature. Groups can't be null."""
-    keys, count = [*groups, "feature"], F.col("value_count")
-    means = summaries.groupBy(*keys).agg(
-        F.try_divide(F.sum(count * F.col("mean")), F.sum(count)).alias("merged_mean")
-    )
-    offset = F.col("mean") - F.col("merged_mean")
-    merged = (
-        summaries.join(means, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum(count).alias("value_count"),
-            F.max("merged_mean").alias("mean"),
-            _deviation(F.sum(_own_squares() + count * offset * offset), F.sum(count)).alias("std"),
-            F.min("min").alias("min"),
-            F.max("max").alias("max"),
-        )
-    )
-    return _exact_for_constants(merged)
+    """Merge summaries of disjoint rows into one per group and feature. Groups can't be null.
+
+    There may be any number of summaries. They are read twice, so they should be stored.
+    """
+    keys = [*groups, "feature"]
+    mean = F.expr("try_divide(sum(value_count * mean), sum(value_count)) AS merged_mean")
+    return _merge_round_means(summaries.join(summaries.groupBy(*keys).agg(mean), keys), keys)
+
+
+def merge_few_summaries(summaries: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Like ``merge_summaries`` in one step, for groups that are known to have few parts."""
+    keys = [*groups, "feature"]
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    mean = F.expr(f"try_divide(sum(value_count * mean) {group}, sum(value_count) {group})")
+    return _merge_round_means(summaries.withColumn("merged_mean", mean), keys)
 
 
 def daily_summaries(rows: DataFrame) -> DataFrame:

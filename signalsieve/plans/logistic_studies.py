@@ -3,36 +3,35 @@
 import statistics
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalsieve.functions.hashing import is_test, sample_bucket, split_draw
 from signalsieve.functions.numbers import constant
-from signalsieve.models import linear, training
-from signalsieve.models.catalog import CONVERGED_LOGISTIC, FULL_LOGISTIC, PENALTY
-from signalsieve.models.logistic import CELL, fit_ridge_models
-from signalsieve.operators.curves import class_curve, mean_log_loss, roc_area
-from signalsieve.operators.scaling import fit_z_scores, with_vector
-from signalsieve.schema import FEATURES, ID, LABEL, MEASUREMENT
-from signalsieve.sources.scratch import cached
+from signalsieve.models import training
+from signalsieve.models.catalog import FULL_LOGISTIC, PENALTY
+from signalsieve.models.logistic import Ridge, fit_ridges, held_out_quality, in_cells
+from signalsieve.schema import FEATURES
 from signalsieve.sources.tables import small_frame
 
 
-def coefficients(train: DataFrame) -> DataFrame:
+def coefficients(train: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """The converged model's intercept and weights for unscaled values."""
-    with training.training_set(with_vector(train)) as held:
-        model = held.fit(CONVERGED_LOGISTIC)
-    weights = zip(FEATURES, model.coefficients.toArray(), fit_z_scores(train).scales)
+    with in_cells(train, F.lit(0)) as held:
+        (fit,) = fit_ridges(held, {"all": Ridge(penalty, [0])}).values()
+    if fit.model is None:
+        raise training.MissingClassError("The logistic regression", fit.train_rows)
+    weights = zip(FEATURES, fit.model.slopes, fit.model.scales)
     return small_frame(
         train.sparkSession,
-        ((*term, held.census.rows) for term in [("intercept", model.intercept, None), *weights]),
+        ((*term, fit.train_rows) for term in [("intercept", fit.model.intercept, None), *weights]),
         "term string, coefficient double, feature_std double, train_rows bigint",
     )
 
 
 def loss_history(train: DataFrame) -> DataFrame:
     """The objective after each iteration of the fit that the full training run makes."""
-    with training.training_set(with_vector(train)) as held:
+    with training.training_set(train) as held:
         history = held.fit(FULL_LOGISTIC).summary.objectiveHistory
     return small_frame(
         train.sparkSession,
@@ -41,16 +40,6 @@ def loss_history(train: DataFrame) -> DataFrame:
     )
 
 
-def _quality(margins: DataFrame) -> dict[str, Row]:
-    """Each model's mean ``log_loss`` and ``roc_auc``, both read from its curve."""
-    figures = (
-        class_curve(margins.withColumnRenamed("margin", "score"), ["model"])
-        .groupBy("model")
-        .agg(mean_log_loss().alias("log_loss"), roc_area().alias("roc_auc"))
-    )
-    return {row.model: row for row in figures.collect()}
-
-
 def cross_validate(
     rows: DataFrame, penalties: Sequence[float] = (0.001, 0.01, 0.1), folds: int = 3
 ) -> DataFrame:
@@ -59,33 +48,26 @@ def cross_validate(
     ``is_best`` marks the penalty with the lowest mean loss; on ties, the largest. A fold whose
     fitted rows lack a class has no figures.
     """
-    names = {(penalty, fold): f"{penalty}/{fold}" for penalty in penalties for fold in range(folds)}
-    settings = {
-        name: ([other for other in range(folds) if other != fold], penalty)
-        for (penalty, fold), name in names.items()
+    trials = {f"{penalty}/{fold}": (penalty, fold) for penalty in penalties for fold in range(folds)}
+    ridges = {
+        name: Ridge(penalty, [other for other in range(folds) if other != fold], [fold])
+        for name, (penalty, fold) in trials.items()
     }
-    own_fold = constant({name: fold for (_, fold), name in names.items()}, "map<string, int>")
-
-    fold_no = (split_draw() % folds).cast("int")
-    with cached(rows.select(ID, fold_no.alias(CELL), *MEASUREMENT)) as held:
-        models, train_rows = fit_ridge_models(held, settings)
-        margins = linear.score(held, models, [CELL, LABEL])
-        quality = _quality(margins.where(F.col(CELL) == own_fold[F.col("model")]))
-        total = held.count()
-
-    def mean_loss(penalty: float) -> float:
-        measured = (quality.get(names[penalty, fold]) for fold in range(folds))
-        return statistics.fmean(row.log_loss for row in measured if row)
-
-    best = min(sorted(penalties, reverse=True), key=mean_loss) if quality else None
-    results = []
-    for (penalty, fold), name in names.items():
-        _, loss, area = quality.get(name, (name, None, None))
-        fitted = train_rows[name]
-        results.append((penalty, fold, fitted, total - fitted, loss, area, penalty == best))
+    with in_cells(rows, split_draw() % folds) as held:
+        fitted = fit_ridges(held, ridges)
+        quality = held_out_quality(held, fitted)
+
+    losses: dict[float, list[float]] = {}
+    for name, (loss, _) in quality.items():
+        if loss is not None:
+            losses.setdefault(ridges[name].penalty, []).append(loss)
+    best = min(losses, key=lambda tried: (statistics.fmean(losses[tried]), -tried), default=None)
     return small_frame(
         rows.sparkSession,
-        results,
+        (
+            (*trials[name], fit.train_rows, fit.test_rows, *quality[name], trials[name][0] == best)
+            for name, fit in fitted.items()
+        ),
         "penalty double, fold int, train_rows bigint, test_rows bigint, "
         "log_loss double, roc_auc double, is_best boolean",
     )
@@ -96,28 +78,23 @@ def gain_from_more_data(rows: DataFrame, percents: Sequence[int] = (4, 20, 100))
 
     Both are null where the fitted or the test rows lack a class.
     """
-    percents = sorted(percents)
-    settings = {
-        str(percent): (percents[: index + 1], PENALTY) for index, percent in enumerate(percents)
+    percents, test_cell = sorted(percents), -1
+    # A train row's cell is the number of shares that are too small to include it.
+    cells = [sum(percent <= bucket for percent in percents) for bucket in range(100)]
+    train_cell = F.get(constant(cells, "array<int>"), sample_bucket())
+    ridges = {
+        str(percent): Ridge(PENALTY, range(index + 1), [test_cell])
+        for index, percent in enumerate(percents)
     }
-    shares = [F.when(F.col("bucket") < percent, percent) for percent in percents]
-    train = (
-        rows.where(~is_test())
-        .withColumn("bucket", sample_bucket())
-        .select(F.coalesce(*shares, F.lit(-1)).alias(CELL), *MEASUREMENT)
-    )
-    with cached(train):
-        models, train_rows = fit_ridge_models(train, settings)
-    with cached(rows.where(is_test()).select(ID, *MEASUREMENT)) as test:
-        quality, test_rows = _quality(linear.score(test, models, [LABEL])), test.count()
+    with in_cells(rows, F.when(is_test(), test_cell).otherwise(train_cell)) as held:
+        fitted = fit_ridges(held, ridges)
+        quality = held_out_quality(held, fitted)
 
-    results = []
-    for name in settings:
-        _, loss, area = quality.get(name, (name, None, None))
-        loss = None if area is None else loss
-        results.append((int(name), train_rows[name], test_rows, loss, area))
     return small_frame(
         rows.sparkSession,
-        results,
+        (
+            (percent, fit.train_rows, fit.test_rows, None if area is None else loss, area)
+            for percent, fit, (loss, area) in zip(percents, fitted.values(), quality.values())
+        ),
         "train_percent int, train_rows bigint, test_rows bigint, log_loss double, roc_auc double",
     )

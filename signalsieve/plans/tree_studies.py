@@ -1,23 +1,26 @@
 """Studies of the tree models. Each takes usable train rows, and test rows where it measures."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalsieve.functions.numbers import log_loss
+from signalsieve.functions.arrays import matrix
 from signalsieve.models import training, trees
 from signalsieve.models.catalog import BOOSTED, FOREST, LIGHT_FOREST, TREE, ModelSpec
 from signalsieve.models.export import Node, node_table, nodes_of
-from signalsieve.operators.curves import class_curve, mean_log_loss, roc_area, row_count
-from signalsieve.operators.scaling import with_vector
-from signalsieve.schema import FEATURES, ID, LABEL
+from signalsieve.operators.curves import mean_log_loss, roc_area, row_count
+from signalsieve.operators.wide_curves import wide_curves
+from signalsieve.schema import FEATURES, LABEL, MEASUREMENT
 from signalsieve.sources.tables import overwrite, small_frame
 
 
 def _grow(spec: ModelSpec, train: DataFrame) -> list[Node]:
-    with training.training_set(with_vector(train)) as held:
+    with training.training_set(train) as held:
         return nodes_of(train.sparkSession, held.fit(spec))
 
 
@@ -83,7 +86,7 @@ def compare_depths(
 
 def forest_importances(train: DataFrame) -> DataFrame:
     """Each feature's share of the light forest's impurity decrease, and its place by that."""
-    with training.training_set(with_vector(train)) as held:
+    with training.training_set(train) as held:
         importances = held.fit(LIGHT_FOREST).featureImportances.toArray()
     ranked = sorted(zip(FEATURES, importances), key=lambda pair: -pair[1])
     return small_frame(
@@ -95,34 +98,43 @@ def forest_importances(train: DataFrame) -> DataFrame:
 
 def store_forest(train: DataFrame, model_path: str) -> None:
     """Train the random forest and save it in a new folder."""
-    with training.training_set(with_vector(train)) as held:
+    with training.training_set(train) as held:
         held.fit(FOREST).save(model_path)
 
 
 def score_with_stored_forest(rows: DataFrame, model_path: str, table_path: str) -> DataFrame:
     """Load a saved forest, write its predictions for ``rows``, and return them as read back."""
     model = RandomForestClassificationModel.load(model_path)
-    scored = training.predict(model, with_vector(rows))
-    return overwrite(
-        scored.select(ID, LABEL, F.col("score").alias("probability"), "prediction"), table_path
-    )
+    return overwrite(training.predict(model, rows).drop("raw"), table_path)
 
 
 def boosting_progress(train: DataFrame, test: DataFrame) -> DataFrame:
     """Train loss, test loss and test ROC area after each boosting round of one fitted model."""
     nodes = node_table(train.sparkSession, BOOSTED.name, _grow(BOOSTED, train))
+    model = trees.fetch_if_small(nodes)[BOOSTED.name]
+
+    def log_odds_by_round(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        values = matrix(batch, FEATURES)
+        margins = itertools.accumulate(tree.terms(values) for tree in model.trees)
+        return {str(tree.tree_no): 2 * margin for tree, margin in zip(model.trees, margins)}
+
+    def summed_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sign = 1 - 2 * np.asarray(batch[LABEL])
+            losses = [
+                {"round_no": name, "size": len(batch), "loss": np.logaddexp(0, sign * odds).sum()}
+                for name, odds in log_odds_by_round(batch).items()
+            ]
+            yield pa.RecordBatch.from_pylist(losses)
 
-    def staged(rows: DataFrame) -> DataFrame:
-        return trees.staged_log_odds(rows, nodes, [LABEL]).withColumnRenamed("log_odds", "score")
-
-    loss = log_loss(F.col("score"), F.col(LABEL))
     on_train = (
-        staged(train)
+        train.select(*MEASUREMENT)
+        .mapInArrow(summed_losses, "round_no string, size bigint, loss double")
         .groupBy("round_no")
-        .agg(F.count("*").alias("train_rows"), F.avg(loss).alias("train_log_loss"))
+        .agg(F.sum("size").alias("train_rows"), F.expr("sum(loss) / sum(size) AS train_log_loss"))
     )
     on_test = (
-        class_curve(staged(test), ["round_no"])
+        wide_curves(test.select(*MEASUREMENT), "round_no", log_odds_by_round)
         .groupBy("round_no")
         .agg(
             row_count().alias("test_rows"),
@@ -130,8 +142,11 @@ def boosting_progress(train: DataFrame, test: DataFrame) -> DataFrame:
             roc_area().alias("roc_auc"),
         )
     )
-    return (
-        on_train.join(on_test, "round_no", "left")
-        .fillna(0, ["test_rows"])
-        .select("round_no", "train_rows", "test_rows", "train_log_loss", "test_log_loss", "roc_auc")
+    return on_train.join(on_test, "round_no", "left").selectExpr(
+        "int(round_no) AS round_no",
+        "train_rows",
+        "coalesce(test_rows, 0) AS test_rows",
+        "train_log_loss",
+        "test_log_loss",
+        "roc_auc",
     )

@@ -1,7 +1,7 @@
 """Sampling, splitting and scaling the collisions for training."""
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalsieve.functions.hashing import is_test, split_bucket
@@ -13,9 +13,9 @@ from signalsieve.sources.scratch import scratch_folder
 from signalsieve.sources.tables import overwrite, read_table
 
 
-def _numbered_sample(collisions: DataFrame, order: list[Column]) -> DataFrame:
-    first = sampling.first_rows(collisions.select(ID, *MEASUREMENT), order)
-    return sampling.with_position(first, order).select(ID, "sample_position", *MEASUREMENT)
+def _numbered_sample(collisions: DataFrame, order: sampling.Order) -> DataFrame:
+    sample = sampling.numbered_first_rows(collisions.select(ID, *MEASUREMENT), order)
+    return sample.select(ID, "sample_position", *MEASUREMENT)
 
 
 def head_sample(spark: SparkSession, data_dir: str) -> DataFrame:

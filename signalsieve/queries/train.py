@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalsieve.functions.hashing import is_test
 from signalsieve.models.catalog import PENALTY, SUITES
 from signalsieve.models.per_batch import fit_per_batch
-from signalsieve.operators import sampling
+from signalsieve.operators import sampling, splitting
 from signalsieve.operators.cleaning import usable
 from signalsieve.plans import logistic_studies, preparation, suites, tree_studies, workflow
 from signalsieve.sources.run_log import RunLog
@@ -18,8 +17,7 @@ def _usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = _usable_rows(spark, data_dir)
-    return rows.where(~is_test()), rows.where(is_test())
+    return splitting.train_and_test(_usable_rows(spark, data_dir))
 
 
 def _stored_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +39,7 @@ def _prepare_and_train(spark: SparkSession, data_dir: str, suite: str) -> suites
 
 def train_suite_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try all four classifiers on the head sample, before spending time on the whole table."""
-    train, test = suites.unscaled_sides(_stored_sample(spark, data_dir))
+    train, test = splitting.train_and_test(_stored_sample(spark, data_dir))
     outcome = suites.run_suite(SUITES["all"], train, test, "sample", _new_log(spark))
     return outcome.complete().metrics(spark)
 

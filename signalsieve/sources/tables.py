@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalsieve.schema import ID
 from signalsieve.sources import storage
 
 MAX_ROWS_PER_FILE = 10_000_000
@@ -53,10 +54,16 @@ def overwrite(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def into_files(frame: DataFrame, files: int, row_count: int) -> DataFrame:
-    """Deal the rows evenly into ``files`` partitions, unless that would make huge files.
+def into_files(rows: DataFrame, files: int, row_count: int) -> DataFrame:
+    """Hash the rows by id into ``files`` partitions, unless that would make huge files.
 
     A table that large already comes in more partitions than that, and is written as it comes,
     without a shuffle.
     """
-    return frame.repartition(files) if row_count <= files * MAX_ROWS_PER_FILE else frame
+    return rows.repartition(files, ID) if row_count <= files * MAX_ROWS_PER_FILE else rows
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Before costly work on each row, spread a scan that would leave half the cluster idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, ID) if 2 * rows.rdd.getNumPartitions() <= cores else rows

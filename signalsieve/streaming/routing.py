@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalsieve.functions.numbers import all_finite, is_binary
+from signalsieve.functions.numbers import is_binary
 from signalsieve.models import linear
 from signalsieve.operators import lines
-from signalsieve.operators.cleaning import labelled, scorable
-from signalsieve.schema import FEATURES, ID, LABEL, MEASUREMENT_SCHEMA, RUN, TABLE_SCHEMAS
+from signalsieve.operators.cleaning import labelled, scorable, unscorable
+from signalsieve.schema import ID, LABEL, MEASUREMENT_SCHEMA, RUN, TABLE_SCHEMAS
 from signalsieve.streaming.jobs import StreamingJob
 
 
@@ -40,7 +40,7 @@ class SignalSelection(StreamingJob):
         selected = scored.where(F.col("margin") > 0).select(ID, "model", "batch_id", "probability")
         return [
             self._append(selected, "selected"),
-            self._append(collisions.where(~all_finite(FEATURES)), "unscorable"),
+            self._append(unscorable(collisions), "unscorable"),
         ]
 
     def result(self) -> DataFrame:

@@ -23,6 +23,7 @@ MODEL_SCHEMA = (
     "model string, intercept double, "
     "centers array<double>, scales array<double>, weights array<double>"
 )
+TERMS = ("intercept", *FEATURES)
 MAX_FETCHED_MODELS = 1_000
 
 ship_with_tasks(__name__)
@@ -40,7 +41,13 @@ class LinearModel:
     @property
     def slopes(self) -> list[float]:
         """The weights for unscaled values."""
-        return [weight / scale if scale else 0.0 for weight, scale in zip(self.weights, self.scales)]
+        pairs = zip(self.weights, self.scales)
+        return [weight / scale if scale else 0.0 for weight, scale in pairs]
+
+    @property
+    def coefficients(self) -> list[float]:
+        """The intercept and the weights for values that are neither centred nor scaled."""
+        return [self.intercept - np.dot(self.slopes, self.centers), *self.slopes]
 
     def margins(self, values: np.ndarray) -> np.ndarray:
         """The margins inside a task. A matrix product might round equal rows differently."""

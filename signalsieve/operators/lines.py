@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 from signalsieve.functions import text
 from signalsieve.functions.numbers import constant, is_binary, is_finite
-from signalsieve.schema import LABEL, MEASUREMENT
+from signalsieve.schema import LABEL, MEASUREMENT, MEASUREMENT_SCHEMA
 
 WIDTH = len(MEASUREMENT)
 FIELD_STATES = ("absent", "empty", "unreadable", "nan", "infinite", "finite")
 
+DIAGNOSIS = ("line_text", "field_count", "reason", "column_name")
+JUDGED_SCHEMA = (
+    f"{MEASUREMENT_SCHEMA}, "
+    "line_text string, field_count int, reason string, column_name string, verdict string"
+)
+
 
 def _line() -> Column:
     return F.col("line_text")
@@ -116,10 +122,14 @@ def judged(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def rejected(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The lines that aren't usable, as ``judged`` describes them."""
-    unusable = lines.where(~F.exists(F.array(_values()), _are_usable))
-    return judged(unusable, keep).drop("verdict", *MEASUREMENT)
+def accepted(judged_lines: DataFrame) -> DataFrame:
+    """The typed rows among what ``judged`` gave."""
+    return judged_lines.where("verdict = 'accepted'").drop("verdict", *DIAGNOSIS)
+
+
+def rejected(judged_lines: DataFrame) -> DataFrame:
+    """The lines that aren't usable among what ``judged`` gave."""
+    return judged_lines.where("verdict = 'rejected'").drop("verdict", *MEASUREMENT)
 
 
 def field_profile(lines: DataFrame, group: str) -> DataFrame:

@@ -2,31 +2,33 @@
 
 import itertools
 import math
+import statistics
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalsieve.functions.numbers import is_finite
 from signalsieve.operators.cleaning import labelled
-from signalsieve.operators.scaling import fit_z_scores
-from signalsieve.operators.summaries import long_form, merge_summaries, summarize
+from signalsieve.operators.summaries import each_column, merge_summaries, name_at, summarize
 from signalsieve.schema import FEATURES, LABEL, MEASUREMENT
 from signalsieve.sources.scratch import materialize
-from signalsieve.sources.tables import small_frame
+from signalsieve.sources.tables import on_all_cores, small_frame
+
+ROWS_FOR_ORIGIN = 101
 
 
 def for_every_feature(
     figures: DataFrame, counts: Sequence[str], features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Give features without data their row too, with 0 in ``counts`` and null elsewhere."""
+    """Complete a table of at most one row per feature, with 0 in ``counts`` and null elsewhere."""
     names = small_frame(figures.sparkSession, zip(features), "feature string")
-    return names.join(figures, "feature", "left").fillna(0, list(counts))
+    return names.join(F.broadcast(figures), "feature", "left").fillna(0, list(counts))
 
 
-def labelled_values(rows: DataFrame) -> DataFrame:
-    """``label``, ``feature`` and ``value`` for every finite value of a row labelled 0 or 1."""
-    return long_form(labelled(rows), [LABEL]).where(is_finite("value"))
+def _labelled_values(rows: DataFrame) -> DataFrame:
+    return labelled(rows).select(LABEL, each_column()).where(is_finite("value"))
 
 
 def with_shares(counts: DataFrame) -> DataFrame:
@@ -74,58 +76,63 @@ def drift(rows: DataFrame, group: str) -> DataFrame:
 
 def histograms(rows: DataFrame, bins: int = 32) -> DataFrame:
     """Count each feature's values per class in equal bins over the range of both classes."""
-    values = labelled_values(rows)
-    ranges = values.groupBy("feature").agg(
+    values = _labelled_values(rows)
+    ranges = values.groupBy("position").agg(
         F.min("value").alias("range_min"), F.max("value").alias("range_max")
     )
     low, high = F.col("range_min"), F.col("range_max")
-    position = F.least(F.floor(bins * (F.col("value") - low) / (high - low)), F.lit(bins - 1))
+    step = F.least(F.floor(bins * (F.col("value") - low) / (high - low)), F.lit(bins - 1))
     # The ranges have one row per feature, and the window one per bin.
-    class_total = F.sum("row_count").over(Window.partitionBy("feature", LABEL))
-    return (
-        values.join(F.broadcast(ranges), "feature")
-        .withColumn("bin", F.when(high == low, 0).otherwise(position).cast("int"))
-        .groupBy("feature", LABEL, "bin")
+    counts = (
+        values.join(F.broadcast(ranges), "position")
+        .withColumn("bin", F.when(high == low, 0).otherwise(step).cast("int"))
+        .groupBy("position", LABEL, "bin")
         .agg(
             F.min(low).alias("range_min"),
             F.max(high).alias("range_max"),
             F.count("*").alias("row_count"),
         )
-        .withColumn("share", F.col("row_count") / class_total)
     )
+    share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("position", LABEL))
+    feature = name_at("position").alias("feature")
+    return counts.select(feature, *counts.columns[1:], share.alias("share"))
 
 
-def correlations(rows: DataFrame, columns: Sequence[str] = MEASUREMENT) -> DataFrame:
-    """The Pearson correlation of every two of the columns, whose values must all be finite.
+def _scatter(rows: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray]:
+    """The row count, and for every two columns the summed product of distances from their means.
 
-    One pass standardizes the columns. A second sums their products, one row of the matrix per
-    group, which keeps the aggregate narrow enough for generated code. Constant columns give null.
+    Values are measured from a typical one of their column. That keeps a single pass over all rows
+    accurate far from zero, and exact for constants. Each group sums one row of the matrix, which
+    keeps the aggregate narrow enough for generated code.
     """
-    scaler = fit_z_scores(rows, columns)
-    products = (
-        scaler.transform(rows)
-        .select(F.posexplode(F.array(*columns)).alias("a", "score"), *columns)
-        .groupBy("a")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.array(*(F.expr(f"sum(score * `{name}`)") for name in columns)).alias("sums"),
-        )
+    origin = map(statistics.median_low, zip(*rows.select(*columns).take(ROWS_FOR_ORIGIN)))
+    distances = [f"{name} - {value!r}D AS {name}" for name, value in zip(columns, origin)]
+    if not distances:
+        return 0, np.zeros((len(columns), len(columns)))
+    sums = (
+        rows.selectExpr(*distances)
+        .select(each_column(columns), *columns)
+        .groupBy("position")
+        .agg(F.count("*"), F.sum("value"), *(F.expr(f"sum(value * {name})") for name in columns))
     )
-    pairs = small_frame(
+    _, counts, totals, *products = zip(*sorted(sums.collect()))
+    return counts[0], np.array(products) - np.outer(totals, totals) / counts[0]
+
+
+def correlations(rows: DataFrame, columns: Sequence[str] = MEASUREMENT) -> DataFrame:
+    """The Pearson correlation of every two finite columns; null where one is constant."""
+    count, scatter = _scatter(rows, columns)
+    spreads = np.sqrt(scatter.diagonal())
+
+    def correlation(a: int, b: int) -> float | None:
+        spread = spreads[a] * spreads[b]
+        return float(np.clip(scatter[a, b] / spread, -1, 1)) if spread else None
+
+    pairs = itertools.combinations(range(len(columns)), 2)
+    return small_frame(
         rows.sparkSession,
-        (
-            (a, b, columns[a], columns[b], bool(scaler.scales[a] and scaler.scales[b]))
-            for a, b in itertools.combinations(range(len(columns)), 2)
-        ),
-        "a int, b int, column_a string, column_b string, both_vary boolean",
-    )
-    mean_product = F.get("sums", "b") / (F.col("row_count") - 1)
-    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), mean_product))
-    return pairs.join(products, "a", "left").select(
-        "column_a",
-        "column_b",
-        F.coalesce("row_count", F.lit(0)).alias("row_count"),
-        F.when(F.col("both_vary"), correlation).alias("correlation"),
+        ((columns[a], columns[b], count, correlation(a, b)) for a, b in pairs),
+        "column_a string, column_b string, row_count bigint, correlation double",
     )
 
 
@@ -135,8 +142,8 @@ def class_quantiles(
     """Percentiles of each feature per class, from sketches whose rank error is 1/accuracy."""
     shares = [percentile / 100 for percentile in percentiles]
     sketches = (
-        labelled_values(rows)
-        .groupBy(LABEL, "feature")
+        _labelled_values(on_all_cores(rows))
+        .groupBy(LABEL, "position")
         .agg(
             F.count("*").alias("value_count"),
             F.percentile_approx("value", shares, accuracy).alias("values"),
@@ -144,7 +151,7 @@ def class_quantiles(
     )
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "values")
     return sketches.select("*", F.explode(by_percentile).alias("percentile", "value")).select(
-        LABEL, "feature", "percentile", "value_count", "value"
+        LABEL, name_at("position").alias("feature"), "percentile", "value_count", "value"
     )
 
 

@@ -83,8 +83,7 @@ def screen_lines(raw_lines: DataFrame, path: str, keep: Sequence[str]) -> Screen
     The two tables are the folders ``verdict=accepted`` and ``verdict=rejected`` below ``path``.
     """
     written = overwrite(lines.judged(raw_lines, keep), path, partition_by=["verdict"])
-    accepted = written.where(F.col("verdict") == "accepted").select(*keep, *MEASUREMENT)
-    rejected = written.where(F.col("verdict") == "rejected").drop("verdict", *MEASUREMENT)
+    accepted, rejected = lines.accepted(written), lines.rejected(written)
     reasons = dict(sorted(rejected.groupBy("reason").count().collect()))
     log.info("Quarantined %d lines: %s", sum(reasons.values()), reasons)
     return Screened(accepted, rejected, reasons)

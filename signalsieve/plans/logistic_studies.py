@@ -10,8 +10,8 @@ from signalsieve.functions.hashing import is_test, sample_bucket, split_draw
 from signalsieve.functions.numbers import constant
 from signalsieve.models import training
 from signalsieve.models.catalog import FULL_LOGISTIC, PENALTY
+from signalsieve.models.linear import TERMS
 from signalsieve.models.logistic import Ridge, fit_ridges, held_out_quality, in_cells
-from signalsieve.schema import FEATURES
 from signalsieve.sources.tables import small_frame
 
 
@@ -21,10 +21,10 @@ def coefficients(train: DataFrame, penalty: float = PENALTY) -> DataFrame:
         (fit,) = fit_ridges(held, {"all": Ridge(penalty, [0])}).values()
     if fit.model is None:
         raise training.MissingClassError("The logistic regression", fit.train_rows)
-    weights = zip(FEATURES, fit.model.slopes, fit.model.scales)
+    terms = zip(TERMS, fit.model.coefficients, [None, *fit.model.scales])
     return small_frame(
         train.sparkSession,
-        ((*term, fit.train_rows) for term in [("intercept", fit.model.intercept, None), *weights]),
+        ((*term, fit.train_rows) for term in terms),
         "term string, coefficient double, feature_std double, train_rows bigint",
     )
 

@@ -16,6 +16,8 @@ from signalsieve.sources.tables import into_files, overwrite, read_parquet
 
 SIDE_FILES = 32
 SCALER_SAMPLE_PERCENT = 20
+MAX_LOGGED_LABELS = 100
+SIDES = ("train", "test")
 SCALER_FILE = "_scaler.json"
 
 log = logging.getLogger(__name__)
@@ -23,21 +25,23 @@ log = logging.getLogger(__name__)
 
 @dataclasses.dataclass(frozen=True)
 class Prepared:
-    """Both sides as read back, told apart by ``split``, and the number of rows left out."""
+    """Both sides as read back, told apart by ``split``, and where the input's rows went."""
 
     vectors: DataFrame
+    side_rows: dict[str, int]
     left_out_rows: int
 
 
-def _report_labels(rows: DataFrame) -> tuple[int, int]:
-    """Log each label's rows, in order, and return the numbers of usable and of other rows."""
-    counts = rows.groupBy(LABEL).agg(F.count("*"), F.count_if(is_usable())).orderBy(LABEL)
-    kept = left_out = 0
-    for label, count, usable_count in counts.toLocalIterator():
-        log.info("Label %s: %d rows, %d of them usable", label, count, usable_count)
-        kept, left_out = kept + usable_count, left_out + count - usable_count
-    log.info("Keeping %d rows and leaving out %d", kept, left_out)
-    return kept, left_out
+def _report_labels(rows: DataFrame) -> int:
+    """Log each label's rows, in order, and return the number of all rows."""
+    counts = rows.rollup(LABEL).agg(F.count("*").alias("size"), F.grouping(LABEL).alias("is_total"))
+    leading = counts.orderBy(F.desc("is_total"), LABEL).take(1 + MAX_LOGGED_LABELS)
+    total = leading[0].size if leading else 0
+    for label, size, _ in leading[1:]:
+        log.info("Label %s: %d rows", label, size)
+    if unlisted := total - sum(row.size for row in leading[1:]):
+        log.warning("Further labels: %d rows. Is the label column the right one?", unlisted)
+    return total
 
 
 def prepare(
@@ -49,18 +53,22 @@ def prepare(
     train rows. One job writes both sides. The scaler is stored last, which marks them complete.
     """
     require_measurement(rows)
-    kept, left_out = _report_labels(rows)
+    total = _report_labels(rows)
 
     rows = usable(rows)
     fitted_on = ~is_test() if fit_on_train else sample_bucket() < SCALER_SAMPLE_PERCENT
     scaler = fit_unit_deviation(rows.where(fitted_on))
-    placed = into_files(rows.select(ID, LABEL, *scaler.columns), files, kept)
+    placed = into_files(rows.select(ID, LABEL, *scaler.columns), files, total)
     vectors = splitting.by_hash(with_vector(scaler.transform(placed)))
 
     written = overwrite(vectors, folder, partition_by=["split"])
     scaler_path = storage.child(folder, SCALER_FILE)
     storage.write_json(rows.sparkSession, scaler_path, dataclasses.asdict(scaler))
-    return Prepared(written, left_out)
+
+    side_rows = dict.fromkeys(SIDES, 0) | dict(written.groupBy("split").count().collect())
+    left_out = total - sum(side_rows.values())
+    log.info("Wrote %d train and %d test rows; %d rows are left out", *side_rows.values(), left_out)
+    return Prepared(written, side_rows, left_out)
 
 
 def read_scaler(spark: SparkSession, folder: str) -> Scaler:
@@ -75,7 +83,7 @@ def read_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The stored train and test tables. Fails if either is missing or half written."""
     train, test = (
         read_parquet(spark, storage.child(folder, f"split={side}"), f"{side} table")
-        for side in ("train", "test")
+        for side in SIDES
     )
     read_scaler(spark, folder)
     for side in (train, test):

@@ -13,7 +13,7 @@ from signalsieve.functions.arrays import matrix
 from signalsieve.models import training, trees
 from signalsieve.models.catalog import BOOSTED, FOREST, LIGHT_FOREST, TREE, ModelSpec
 from signalsieve.models.export import Node, node_table, nodes_of
-from signalsieve.operators.curves import mean_log_loss, roc_area, row_count
+from signalsieve.operators.curves import mean_log_loss, pr_area, roc_area, row_count
 from signalsieve.operators.wide_curves import wide_curves
 from signalsieve.schema import FEATURES, LABEL, MEASUREMENT
 from signalsieve.sources.tables import overwrite, small_frame
@@ -84,6 +84,17 @@ def compare_depths(
     )
 
 
+def areas_by_output(train: DataFrame, test: DataFrame) -> DataFrame:
+    """The decision tree's test areas when rows are ranked by probability, and by raw output."""
+    with training.training_set(train) as held:
+        outputs = training.predict(held.fit(TREE), test).select(LABEL, "probability", "raw")
+    return (
+        wide_curves(outputs, "ranked_by")
+        .groupBy("ranked_by")
+        .agg(row_count().alias("test_rows"), roc_area().alias("roc_auc"), pr_area().alias("pr_auc"))
+    )
+
+
 def forest_importances(train: DataFrame) -> DataFrame:
     """Each feature's share of the light forest's impurity decrease, and its place by that."""
     with training.training_set(train) as held:

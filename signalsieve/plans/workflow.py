@@ -22,6 +22,10 @@ MODELS = (*SUITES["logistic-and-tree"], *SUITES["light-ensembles"])
 log = logging.getLogger(__name__)
 
 
+class UnfinishedStageError(RuntimeError):
+    """A stage whose output is needed has not finished."""
+
+
 @dataclass(frozen=True)
 class Workflow:
     """Stages that hand over through stored tables below ``folder``.
@@ -45,7 +49,7 @@ class Workflow:
         finished = len(chain) - 1
         first = finished if only is None else STAGES.index(only)
         if first > finished:
-            raise RuntimeError(f"The stage {only} needs {STAGES[finished]} to finish first")
+            raise UnfinishedStageError(f"The stage {only} needs {STAGES[finished]} to finish first")
 
         pending = list(STAGES[first:]) if only is None else [only]
         previous = chain[first]
@@ -61,7 +65,7 @@ class Workflow:
         """Each model's latest exported accuracy and ROC area, with the counts of this run."""
         receipts = self._receipts(self._source_state())
         if len(receipts) < len(STAGES):
-            raise RuntimeError(f"The stage {STAGES[len(receipts)]} has not finished")
+            raise UnfinishedStageError(f"The stage {STAGES[len(receipts)]} has not finished")
         return (
             dashboard.MODEL_METRICS.read(self.spark, self._path("dashboard"))
             .groupBy("model")
@@ -136,8 +140,7 @@ class Workflow:
         return {"quarantined": outcome.reasons}
 
     def _prepare(self) -> dict:
-        vectors = preparation.prepare(self._measurements(), self._path("prepared")).vectors
-        return dict(vectors.groupBy("split").count().collect())
+        return preparation.prepare(self._measurements(), self._path("prepared")).side_rows
 
     def _train(self) -> dict:
         train, test = preparation.read_sides(self.spark, self._path("prepared"))

@@ -4,56 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalsieve.schema import TABLE_SCHEMAS
 from signalsieve.sources.scratch import scratch_folder
-from signalsieve.sources.tables import read_table, table_path
+from signalsieve.sources.tables import table_path
 from signalsieve.streaming import monitors, online, outcomes, routing
-from signalsieve.streaming.jobs import arriving_rows, in_portions
-
-
-def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return arriving_rows(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+from signalsieve.streaming.jobs import in_portions
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type or quarantine each raw line exactly once as it lands."""
     job = routing.LineIngest(spark, scratch_folder(spark, "line-ingest"))
-    return job.run(_arriving(spark, data_dir, "raw_lines"))
+    return job.run_on(data_dir)
 
 
 def stream_daily_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each day's class counts, which late rows still correct."""
     job = monitors.DailyClassCounts(spark, scratch_folder(spark, "daily-counts"))
-    return job.run(_arriving(spark, data_dir, "collisions"))
+    return job.run_on(data_dir)
 
 
 def stream_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the summary by class fresh from running aggregates, never reading a row twice."""
     job = monitors.LiveFeatureSummary(spark, scratch_folder(spark, "live-summary"))
-    return job.run(_arriving(spark, data_dir, "collisions"))
+    return job.run_on(data_dir)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the arriving collisions that a stored linear model takes for signal."""
     job = routing.SignalSelection(spark, scratch_folder(spark, "selection"))
-    models = read_table(spark, data_dir, "linear_models")
-    return job.run(_arriving(spark, data_dir, "collisions"), models)
+    return job.run_on(data_dir)
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep confusion counts in which each collision counts once, by its latest prediction."""
     job = outcomes.LiveOutcomeCounts(spark, scratch_folder(spark, "outcome-counts"))
-    return job.run(_arriving(spark, data_dir, "predictions"))
+    return job.run_on(data_dir)
 
 
 def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark unlabelled predictions right or wrong once their collision's label comes in."""
     job = routing.LabelCompletion(spark, scratch_folder(spark, "label-completion"))
-    return job.run(*(_arriving(spark, data_dir, name) for name in ("predictions", "collisions")))
+    return job.run_on(data_dir)
 
 
 def stream_best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the record holder of each mode and model while the run log grows."""
     job = monitors.BestRuns(spark, scratch_folder(spark, "best-runs"))
-    return job.run(_arriving(spark, data_dir, "run_log"))
+    return job.run_on(data_dir)
 
 
 def stream_online_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalsieve.models.catalog import PENALTY, SUITES
+from signalsieve.models.comparison import compare_stored
 from signalsieve.models.per_batch import fit_per_batch
+from signalsieve.models.training import training_set
 from signalsieve.operators import sampling, splitting
 from signalsieve.operators.cleaning import usable
 from signalsieve.plans import logistic_studies, preparation, suites, tree_studies, workflow
+from signalsieve.plans.publishing import publish
 from signalsieve.sources.run_log import RunLog
 from signalsieve.sources.scratch import scratch_folder
 from signalsieve.sources.tables import overwrite, read_table, table_path
@@ -115,6 +118,19 @@ def tree_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_studies.compare_depths(*_train_and_test(spark, data_dir))
 
 
+def tree_areas_by_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the tree's areas fall when rows are ranked by raw output, MLlib's default."""
+    return tree_studies.areas_by_output(*_train_and_test(spark, data_dir))
+
+
+def published_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the two cheap models, publish them as model tables, and test them from those tables."""
+    train, test = _train_and_test(spark, data_dir)
+    with training_set(train) as held:
+        models = {spec.name: held.fit(spec) for spec in SUITES["logistic-and-tree"]}
+    return compare_stored(test, *publish(spark, models, scratch_folder(spark, "published")))
+
+
 def forest_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the random forest, then load it and store its scores for the test rows."""
     train, test = _train_and_test(spark, data_dir)

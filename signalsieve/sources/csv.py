@@ -11,7 +11,7 @@ from signalsieve.operators.joins import join_lookup
 from signalsieve.schema import MEASUREMENT, MEASUREMENT_SCHEMA
 from signalsieve.sources import storage
 from signalsieve.sources.scratch import cached, scratch_folder
-from signalsieve.sources.tables import small_frame
+from signalsieve.sources.tables import on_all_cores, small_frame
 
 ORIGIN = ("file_name", "split_start")
 
@@ -63,7 +63,7 @@ def restore_files(raw_lines: DataFrame, path: str) -> None:
 
 def write_measurements(rows: DataFrame, path: str) -> None:
     """Replace a folder by gzipped headerless files of label and features, at full precision."""
-    rows.select(*MEASUREMENT).write.csv(path, mode="overwrite", compression="gzip")
+    on_all_cores(rows).select(*MEASUREMENT).write.csv(path, mode="overwrite", compression="gzip")
 
 
 def read_measurements(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,10 @@ class MissingInputError(FileNotFoundError):
     """A location that a job must read doesn't exist."""
 
 
+class OverlapError(ValueError):
+    """Two locations of a job are the same, or one lies inside the other."""
+
+
 def child(path: str, *names: str) -> str:
     """A path below ``path``. Unlike ``pathlib``, this leaves ``scheme://`` intact."""
     return "/".join([str(path).rstrip("/"), *names])
@@ -46,7 +50,7 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
         full = child(system.makeQualified(location).toString(), "")
         for other in seen:
             if full.startswith(other) or other.startswith(full):
-                raise ValueError(f"{full} and {other} overlap; give each its own location")
+                raise OverlapError(f"{full} and {other} overlap; give each its own location")
         seen.append(full)
 
 

@@ -5,12 +5,13 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from signalsieve.schema import TABLE_SCHEMAS
 from signalsieve.sources import storage
 from signalsieve.sources.merged import MergedTable
 from signalsieve.sources.scratch import scratch_folder
-from signalsieve.sources.tables import read_parquet
+from signalsieve.sources.tables import read_parquet, table_path
 
 FILES_PER_PORTION = 1_000
 PORTION = "portion_no"
@@ -21,18 +22,29 @@ DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 _starting = threading.Lock()
 
 
+def _file_source(spark: SparkSession, path: str, files_per_portion: int) -> DataStreamReader:
+    storage.require(spark, path, "streaming input")
+    # By default, a file that is moved in with a time more than a week old would be passed over.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_portion, maxFileAge="36500d")
+
+
+def arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``line_text`` of the finished CSV files in a folder, as a stream."""
+    source = _file_source(spark, folder, FILES_PER_PORTION)
+    lines = source.text(folder, pathGlobFilter="*.{csv,csv.gz}")
+    return lines.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+
+
 def arriving_rows(
     spark: SparkSession, path: str, schema: str, files_per_portion: int = FILES_PER_PORTION
 ) -> DataFrame:
     """The rows of the Parquet files at ``path`` as a stream, those already there included."""
-    storage.require(spark, path, "streaming input")
+    source = _file_source(spark, path, files_per_portion)
     if storage.is_file(spark, path):
         # The file source takes a folder or a pattern, but no plain file name.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    # By default, a file that is moved in with a time more than a week old would be passed over.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_portion, maxFileAge="36500d")
-    return reader.schema(schema).parquet(path)
+    return source.schema(schema).parquet(path)
 
 
 def in_portions(spark: SparkSession, path: str, schema: str, at_least: int) -> DataFrame:
@@ -52,6 +64,9 @@ class StreamingJob(ABC):
     everything that has arrived and ends, to be started again by a scheduler.
     """
 
+    # The tables of a data folder that the job follows, in the order in which ``start`` takes them.
+    STREAMS: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         self.spark = spark
         self.folder = folder
@@ -65,6 +80,17 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The stored output as it stands."""
 
+    def inputs(self, data_dir: str) -> list[DataFrame]:
+        """What the job reads from a data folder."""
+        return [
+            arriving_rows(self.spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+            for name in self.STREAMS
+        ]
+
+    def run_on(self, data_dir: str) -> DataFrame:
+        """Run the job on its inputs in a data folder."""
+        return self.run(*self.inputs(data_dir))
+
     def run(self, *inputs: DataFrame) -> DataFrame:
         """Start the job, wait for its end and return its output. One failed query stops all."""
         running = self.start(*inputs)
@@ -95,10 +121,12 @@ class StreamingJob(ABC):
             finally:
                 self.spark.conf.unset(STATE_STORE_SETTING)
 
-    def _append(self, rows: DataFrame, name: str, growing_state: bool = False) -> StreamingQuery:
+    def _append(
+        self, rows: DataFrame, name: str, *partition_by: str, growing_state: bool = False
+    ) -> StreamingQuery:
         """Append to a Parquet table, whose own file log makes each row count exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self._path(name))
-        return self._launch(writer, name, growing_state)
+        return self._launch(writer.partitionBy(*partition_by), name, growing_state)
 
     def _appended(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))

@@ -20,6 +20,8 @@ from signalsieve.streaming.jobs import PORTION, StreamingJob
 class DailyClassCounts(StreamingJob):
     """Counts arriving collisions by the date of their recording and by class."""
 
+    STREAMS = ("collisions",)
+
     def _table(self) -> MergedTable:
         schema = (
             "recorded_on date, negative_rows bigint, positive_rows bigint, other_rows bigint, "
@@ -44,6 +46,7 @@ class DailyClassCounts(StreamingJob):
 class LiveFeatureSummary(StreamingJob):
     """Rewrites the dashboard's summary by class whenever labelled collisions arrive."""
 
+    STREAMS = ("collisions",)
     SHEET = Sheet(
         SUMMARY_BY_CLASS.name,
         "label double, feature string, value_count bigint, "
@@ -64,6 +67,8 @@ class LiveFeatureSummary(StreamingJob):
 class BestRuns(StreamingJob):
     """Follows the run log and keeps the entry with the best ROC area per mode and model."""
 
+    STREAMS = ("run_log",)
+
     def _table(self) -> MergedTable:
         schema = (
             "mode string, model string, entry_count bigint, roc_auc double, entry_id bigint, "

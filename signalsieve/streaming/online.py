@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signalsieve.functions.hashing import is_test
 from signalsieve.functions.newton import Problem
 from signalsieve.models import logistic
+from signalsieve.models.linear import TERMS, LinearModel
 from signalsieve.operators.cleaning import usable
 from signalsieve.operators.scaling import fit_population_standard
 from signalsieve.schema import FEATURES, MEASUREMENT
@@ -18,7 +19,6 @@ from signalsieve.sources.scratch import cached
 from signalsieve.sources.tables import small_frame
 from signalsieve.streaming.jobs import StreamingJob
 
-TERMS = ("intercept", *FEATURES)
 PORTION_TOLERANCE = 1e-3
 
 
@@ -53,6 +53,8 @@ class OnlineLogistic(StreamingJob):
     approximation), so the model stays close to a fit to all rows.
     """
 
+    STREAMS = ("collisions",)
+
     def start(self, collisions: DataFrame) -> list[StreamingQuery]:
         train = usable(collisions).where(~is_test())
         train = train.select(F.lit(0).alias(logistic.CELL), *MEASUREMENT)
@@ -78,10 +80,9 @@ class OnlineLogistic(StreamingJob):
 
     def result(self) -> DataFrame:
         _, model = self._latest()
-        weights = model.anchor[1:] / model.scales
-        intercept = model.anchor[0] - weights @ model.centers
+        learned = LinearModel(model.anchor[0], model.centers, model.scales, model.anchor[1:])
         return small_frame(
             self.spark,
-            ((*term, model.rows) for term in zip(TERMS, [intercept, *weights])),
+            ((*term, model.rows) for term in zip(TERMS, learned.coefficients)),
             "term string, coefficient double, train_rows bigint",
         )

@@ -59,6 +59,8 @@ def _add_changes(counts: DataFrame) -> DataFrame:
 class LiveOutcomeCounts(StreamingJob):
     """Keeps each run and model's outcome counts over the valid verdict of every collision."""
 
+    STREAMS = ("predictions",)
+
     def _table(self) -> MergedTable:
         schema = f"{COUNTS_SCHEMA}, {PORTION} bigint"
         return MergedTable(self.spark, self._path("counts"), schema, _add_changes)

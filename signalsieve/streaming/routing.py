@@ -3,38 +3,59 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from signalsieve.functions.numbers import is_binary
 from signalsieve.models import linear
 from signalsieve.operators import lines
 from signalsieve.operators.cleaning import labelled, scorable, unscorable
-from signalsieve.schema import ID, LABEL, MEASUREMENT_SCHEMA, RUN, TABLE_SCHEMAS
-from signalsieve.streaming.jobs import StreamingJob
+from signalsieve.schema import ID, LABEL, RUN, TABLE_SCHEMAS
+from signalsieve.sources.tables import read_table
+from signalsieve.streaming.jobs import StreamingJob, arriving_lines
 
 
 class LineIngest(StreamingJob):
-    """Types arriving CSV lines, and quarantines those that aren't usable."""
+    """Types arriving CSV lines, and quarantines those that aren't usable.
+
+    The typed table and the quarantine are the two partitions of one output, so that each line is
+    parsed once and one commit covers both.
+    """
+
+    STREAMS = ("raw_lines",)
+    ORIGIN_SCHEMA = "line_id bigint, delivery_id bigint"
 
     def start(self, raw_lines: DataFrame) -> list[StreamingQuery]:
-        keep = ["line_id", "delivery_id"]
-        return [
-            self._append(lines.typed_if_usable(raw_lines, keep), "measurements"),
-            self._append(lines.rejected(raw_lines, keep), "quarantine"),
-        ]
+        origin = StructType.fromDDL(self.ORIGIN_SCHEMA).names
+        return [self._append(lines.judged(raw_lines, origin), "lines", "verdict")]
+
+    def _judged(self) -> DataFrame:
+        return self._appended("lines", f"{self.ORIGIN_SCHEMA}, {lines.JUDGED_SCHEMA}")
 
     def result(self) -> DataFrame:
-        schema = f"line_id bigint, delivery_id bigint, {MEASUREMENT_SCHEMA}"
-        return self._appended("measurements", schema)
+        return lines.accepted(self._judged())
 
     def quarantine(self) -> DataFrame:
         """The other lines, unchanged, each with its reason."""
-        diagnosis = "field_count int, reason string, column_name string"
-        return self._appended("quarantine", f"{TABLE_SCHEMAS['raw_lines']}, {diagnosis}")
+        return lines.rejected(self._judged())
+
+
+class FileIngest(LineIngest):
+    """Like ``LineIngest`` for the CSV files themselves, as they land in the data folder."""
+
+    ORIGIN_SCHEMA = "file_name string"
+
+    def inputs(self, data_dir: str) -> list[DataFrame]:
+        return [arriving_lines(self.spark, data_dir)]
 
 
 class SignalSelection(StreamingJob):
     """Scores arriving collisions with stored linear models and keeps those taken for signal."""
 
+    STREAMS = ("collisions",)
+
+    def inputs(self, data_dir: str) -> list[DataFrame]:
+        return [*super().inputs(data_dir), read_table(self.spark, data_dir, "linear_models")]
+
     def start(self, collisions: DataFrame, models: DataFrame) -> list[StreamingQuery]:
         scored = linear.score(scorable(collisions), models, [ID, "batch_id"])
         selected = scored.where(F.col("margin") > 0).select(ID, "model", "batch_id", "probability")
@@ -59,6 +80,8 @@ class LabelCompletion(StreamingJob):
     is kept narrow instead, three numbers per collision, and on disk.
     """
 
+    STREAMS = ("predictions", "collisions")
+
     def start(self, predictions: DataFrame, collisions: DataFrame) -> list[StreamingQuery]:
         waiting = (
             predictions.where(F.col(LABEL).isNull() & is_binary("prediction"))

@@ -53,6 +53,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward.write(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Ordinary data, and then data full of edge cases."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Stored models, but not one row of data."""

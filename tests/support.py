@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from signalsieve.queries.catalog import sql_definitions
 from signalsieve.schema import FEATURES, ID, LABEL
@@ -61,6 +62,10 @@ def read(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
+def frame(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
 def draws(ids, start: int = 0) -> np.ndarray:
     """Eight hex digits of each id's MD5, as a number."""
     digests = (hashlib.md5(str(number).encode()).hexdigest() for number in ids)
@@ -95,6 +100,30 @@ def roc_area(labels, scores) -> float:
     return (mean_rank - (is_signal.sum() + 1) / 2) / (~is_signal).sum()
 
 
+def metrics(labels, predictions, scores) -> dict[str, float]:
+    """The metrics of the run log, straight from their definitions."""
+    labels, predictions, scores = (np.asarray(x, dtype=float) for x in (labels, predictions, scores))
+    hits, support, predicted = (
+        np.bincount(classes.astype(int), minlength=2)
+        for classes in (labels[labels == predictions], labels, predictions)
+    )
+    f1 = 2 * hits / np.maximum(support + predicted, 1)
+
+    passed = pd.Series(labels).groupby(-scores).agg(["size", "sum"]).cumsum()
+    precision = (passed["sum"] / passed["size"]).to_numpy()
+    recall_gain = np.diff(passed["sum"], prepend=0) / support[1]
+    return {
+        "accuracy": hits.sum() / len(labels),
+        "f1": np.average(f1, weights=support),
+        "f1_binary": f1[1],
+        "weighted_precision": np.average(hits / np.maximum(predicted, 1), weights=support),
+        "weighted_recall": np.average(hits / np.maximum(support, 1), weights=support),
+        "roc_auc": roc_area(labels, scores),
+        "pr_auc": recall_gain @ (precision + np.r_[precision[0], precision[:-1]]) / 2,
+        "average_precision": recall_gain @ precision,
+    }
+
+
 def mean_log_loss(labels, margins) -> float:
     return float(np.mean(np.logaddexp(0, np.where(np.asarray(labels) == 1, -margins, margins))))
 

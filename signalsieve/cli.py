@@ -14,10 +14,11 @@ from signalsieve.plans import dashboard, loading, preparation, publishing, suite
 from signalsieve.queries import ingest
 from signalsieve.queries.catalog import all_queries
 from signalsieve.schema import SEED, SchemaError
+from signalsieve.session import start_session
 from signalsieve.sources import storage
 from signalsieve.sources.run_log import RunLog
 from signalsieve.sources.tables import read_parquet
-from signalsieve.streaming import monitors, online, outcomes, routing
+from signalsieve.streaming import labels, monitors, online, outcomes, routing
 
 STREAMING_JOBS = {
     "csv-files": routing.FileIngest,
@@ -26,7 +27,7 @@ STREAMING_JOBS = {
     "feature-summary": monitors.LiveFeatureSummary,
     "scoring": routing.SignalSelection,
     "outcome-counts": outcomes.LiveOutcomeCounts,
-    "label-completion": routing.LabelCompletion,
+    "label-completion": labels.LabelCompletion,
     "best-runs": monitors.BestRuns,
     "online-model": online.OnlineLogistic,
 }
@@ -41,7 +42,6 @@ EXPECTED_ERRORS = (
 )
 
 Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 log = logging.getLogger(__name__)
 
@@ -118,6 +118,12 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return result.write.parquet(args.output) if args.output else result
 
 
+def queries() -> None:
+    """List the ready-made queries and what each is for."""
+    for name, function in all_queries().items():
+        print(f"{name:30}{function.__doc__}")
+
+
 LOCATIONS = {
     "source": "CSV file, folder or pattern",
     "table": "Parquet folder of the typed table",
@@ -145,7 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--show", type=int, default=50, help="rows of a result to print (default: 50)")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Command, *locations: str, **choices: Sequence[str]) -> Callable:
+    def add(command: Callable, *locations: str, **choices: Sequence[str]) -> Callable:
         sub = commands.add_parser(command.__name__, help=command.__doc__)
         sub.description = command.__doc__
         sub.set_defaults(command=command)
@@ -191,18 +197,22 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = add(query, "data_dir", name=list(all_queries()))
     option("--output", help="write the whole result to this new Parquet folder")
+
+    add(queries)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status. The master and resources are Spark's to set."""
+    """Run one command and return the exit status."""
     args = build_parser().parse_args(arguments)
+    if args.command is queries:
+        queries()
+        return 0
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    settings = {"spark.ui.enabled": "false", **dict(args.conf)}
-    builder = SparkSession.builder.appName(f"signalsieve {args.command.__name__}")
-    spark = SparkSession.getActiveSession() or builder.config(map=settings).getOrCreate()
+    spark = start_session(f"signalsieve {args.command.__name__}", dict(args.conf))
     try:
         result = args.command(spark, args)
     except EXPECTED_ERRORS as error:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,3 +22,8 @@ def map_concurrently(
         # Wrapped once per item, because each thread needs its own copy of the job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run steps that don't depend on each other, and return their results in order."""
+    return map_concurrently(spark, lambda step: step(), steps)

@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalsieve.concurrency import map_concurrently
 from signalsieve.models.catalog import ModelSpec
 from signalsieve.operators import confusion, curves
 from signalsieve.operators.scaling import VECTOR, with_vector
@@ -76,30 +77,48 @@ class TrainingSet:
         return spec.estimator(seed).fit(self.vectors)
 
 
+@dataclass(frozen=True)
+class Sides:
+    """A training set and the cached test rows that go with it."""
+
+    train: TrainingSet
+    test: DataFrame
+    test_census: Census
+
+
 def partition_count(rows: int) -> int:
     """Partitions for a training set.
 
     Each pass costs time per row and per task, so the count first grows with the square root of
     the rows, in powers of two. Once partitions are full it grows with the rows.
     """
-    balanced = 1 << (math.isqrt(rows) // 80).bit_length()
+    balanced = 1 << (math.isqrt(rows) // 160).bit_length()
     return max(balanced, math.ceil(rows / MAX_ROWS_PER_PARTITION))
 
 
 @contextmanager
-def training_set(rows: DataFrame) -> Iterator[TrainingSet]:
+def training_set(rows: DataFrame, census: Census | None = None) -> Iterator[TrainingSet]:
     """Hold train rows ready for any number of fits.
 
     MLlib draws its bags and bin edges partition by partition. Placing and ordering the rows by
     id makes models depend on the rows and the seed alone, not on files, cores or lost executors.
     """
-    census = Census.take(rows)
+    census = census or Census.take(rows)
     placed = _essentials(rows).repartition(partition_count(census.rows), ID)
     label = F.col(LABEL).alias(LABEL, metadata=BINARY_LABEL)
     with cached(_vectors(placed.sortWithinPartitions(ID)).select(label, VECTOR)) as vectors:
         yield TrainingSet(vectors, census)
 
 
+@contextmanager
+def held_sides(train: DataFrame, test: DataFrame) -> Iterator[Sides]:
+    """Hold both sides of a split ready for trying several models on them."""
+    with cached(_essentials(test)) as held_out:
+        censuses = map_concurrently(train.sparkSession, Census.take, [train, held_out])
+        with training_set(train, censuses[0]) as held:
+            yield Sides(held, held_out, censuses[1])
+
+
 def predict(model: Model, rows: DataFrame) -> DataFrame:
     """Id, label, the class-1 ``probability`` and ``raw`` output, and the ``prediction``."""
     scored = model.transform(_vectors(_essentials(rows))).select(

@@ -172,11 +172,13 @@ def file_status() -> Column:
     )
 
 
+def with_status(files: DataFrame, outlines: DataFrame, key: str) -> DataFrame:
+    """Give each listed file its outline and status, also if it has no lines."""
+    outlined = files.join(outlines, key, "left").fillna(0, ["line_count", "size_bytes"])
+    return outlined.withColumn("status", file_status())
+
+
 def check_deliveries(deliveries: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Give each listed delivery the outline of its lines and a status."""
-    return (
-        deliveries.select("delivery_id", "file_name")
-        .join(file_outlines(raw_lines, "delivery_id", "line_id"), "delivery_id", "left")
-        .fillna(0, ["line_count", "size_bytes"])
-        .withColumn("status", file_status())
-    )
+    outlines = file_outlines(raw_lines, "delivery_id", "line_id")
+    return with_status(deliveries.select("delivery_id", "file_name"), outlines, "delivery_id")

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -42,6 +42,17 @@ class Scaler:
         }
         return rows.withColumns(scaled)
 
+    def unscaled_cut(self, index: int, cut: float) -> float:
+        """The largest value of a column that is scaled to ``cut`` or less.
+
+        Simply undoing the scaling may round past a value that lies on the cut, so this bisects.
+        """
+        center, scale = self.centers[index], self.scales[index]
+        low, high = center + scale * (cut - 1), center + scale * (cut + 1)
+        while low < (middle := (low + high) / 2) < high:
+            low, high = (middle, high) if (middle - center) / scale <= cut else (low, middle)
+        return low
+
 
 def fit_z_scores(rows: DataFrame, columns: Sequence[str] = FEATURES) -> Scaler:
     """Fit the scaler to mean 0 and sample deviation 1."""
@@ -68,8 +79,10 @@ def fit_population_standard(rows: DataFrame) -> Scaler | None:
 
 def with_vector(rows: DataFrame) -> DataFrame:
     """Replace the feature columns, which must have no missing values, by one MLlib vector."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR)
-    return assembler.transform(rows).drop(*FEATURES)
+    # VectorAssembler gives the same values, but takes a third longer over a large table.
+    size = {"ml_attr": {"num_attrs": len(FEATURES)}}
+    vector = array_to_vector(F.array(*FEATURES)).alias(VECTOR, metadata=size)
+    return rows.select(*(name for name in rows.columns if name not in FEATURES), vector)
 
 
 def feature_arrays(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalsieve.concurrency import run_concurrently
 from signalsieve.operators import lines
 from signalsieve.operators.sampling import SAMPLE_ROWS
 from signalsieve.schema import ID, LABEL, MEASUREMENT
@@ -39,10 +40,13 @@ class Screened:
 
 
 def check_csv(spark: SparkSession, source: str) -> DataFrame:
-    """Outline every file with content at ``source``, and say whether it looks loadable."""
+    """Outline every file at ``source``, and say whether it looks loadable."""
     found = csv.read_lines(spark, source).withColumn("serial", F.monotonically_increasing_id())
     outlines = lines.file_outlines(found, "file_name", F.struct("split_start", "serial"))
-    return outlines.withColumn("status", lines.file_status())
+    # A scan passes over empty files, but Spark's listing has them.
+    listed = small_frame(spark, zip(found.inputFiles()), "file_name string")
+    plain = {"file_name": csv.plain_path("file_name")}
+    return lines.with_status(listed.withColumns(plain), outlines.withColumns(plain), "file_name")
 
 
 def finished_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -50,6 +54,13 @@ def finished_lines(spark: SparkSession, source: str) -> DataFrame:
     return csv.read_lines(spark, source).where(~lines.is_unfinished())
 
 
+def _write_and_preview(head: DataFrame, path: str) -> DataFrame:
+    written = overwrite(head, path)
+    preview = written.where(F.col(ID) <= PREVIEW_ROWS).toArrow().sort_by(ID).to_pandas()
+    log.info("Schema and first rows:\n%s%s", written.schema.treeString(), preview.to_string())
+    return written
+
+
 def load_csv(
     spark: SparkSession,
     source: str,
@@ -68,11 +79,11 @@ def load_csv(
     with csv.numbered(typed, ID) as numbered:
         count, malformed = numbered.agg(F.count("*"), F.count_if("is_malformed")).first()
         rows = numbered.select(ID, *MEASUREMENT)
-        sample = overwrite(rows.where(F.col(ID) <= sample_rows), sample_path)
-        table = overwrite(into_files(rows, files, count), table_path)
-
-    preview = sample.where(F.col(ID) <= PREVIEW_ROWS).toArrow().sort_by(ID).to_pandas()
-    log.info("Schema and first rows:\n%s%s", table.schema.treeString(), preview.to_string())
+        sample, table = run_concurrently(
+            spark,
+            lambda: _write_and_preview(rows.where(F.col(ID) <= sample_rows), sample_path),
+            lambda: overwrite(into_files(rows, files, count), table_path),
+        )
     log.info("Loaded %d rows, of which %d came from malformed lines", count, malformed)
     return Loaded(table, sample, count, malformed)
 
@@ -94,6 +105,7 @@ def relayout(rows: DataFrame, path: str, files: int = TABLE_FILES) -> DataFrame:
 
     Rows are dealt out in turn, so the skew of no column shows in the files.
     """
+    storage.require_unread(rows, path)
     written = overwrite(rows.repartition(files), path)
     contents = sorted(
         written.groupBy("_metadata.file_name")

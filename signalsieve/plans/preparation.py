@@ -6,6 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalsieve.concurrency import run_concurrently
 from signalsieve.functions.hashing import is_test, sample_bucket
 from signalsieve.operators import splitting
 from signalsieve.operators.cleaning import is_usable, usable
@@ -53,12 +54,12 @@ def prepare(
     train rows. One job writes both sides. The scaler is stored last, which marks them complete.
     """
     require_measurement(rows)
-    total = _report_labels(rows)
-
-    rows = usable(rows)
-    fitted_on = ~is_test() if fit_on_train else sample_bucket() < SCALER_SAMPLE_PERCENT
-    scaler = fit_unit_deviation(rows.where(fitted_on))
-    placed = into_files(rows.select(ID, LABEL, *scaler.columns), files, total)
+    kept = usable(rows)
+    fitted_on = kept.where(~is_test() if fit_on_train else sample_bucket() < SCALER_SAMPLE_PERCENT)
+    total, scaler = run_concurrently(
+        rows.sparkSession, lambda: _report_labels(rows), lambda: fit_unit_deviation(fitted_on)
+    )
+    placed = into_files(kept.select(ID, LABEL, *scaler.columns), files, total)
     vectors = splitting.by_hash(with_vector(scaler.transform(placed)))
 
     written = overwrite(vectors, folder, partition_by=["split"])

@@ -35,8 +35,8 @@ def load_saved(spark: SparkSession, folder: str) -> dict[str, Model]:
 def _unscaled(node: Node, scaler: Scaler) -> Node:
     if node.is_leaf:
         return node
-    center, scale = scaler.centers[node.feature_no - 1], scaler.scales[node.feature_no - 1]
-    return dataclasses.replace(node, threshold=center + scale * node.threshold)
+    threshold = scaler.unscaled_cut(node.feature_no - 1, node.threshold)
+    return dataclasses.replace(node, threshold=threshold)
 
 
 def publish(

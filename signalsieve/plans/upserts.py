@@ -6,6 +6,7 @@ Any load may be stopped and run again, or come out of order, without losing or d
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalsieve.concurrency import run_concurrently
 from signalsieve.operators import lines, runs
 from signalsieve.operators.curves import signal_output
 from signalsieve.operators.joins import join_lookup
@@ -86,8 +87,11 @@ class _ScreenedTable:
     def _upsert(self, name: str, accepted: DataFrame, rejected: DataFrame) -> None:
         if not name.replace("-", "_").isidentifier():
             raise ValueError(f"A load's name must be a plain word, not {name!r}")
-        overwrite(rejected.hint("rebalance"), child(self._rejected, f"load={name}"))
-        self.table.merge(accepted)
+        run_concurrently(
+            self.table.spark,
+            lambda: overwrite(rejected.hint("rebalance"), child(self._rejected, f"load={name}")),
+            lambda: self.table.merge(accepted),
+        )
 
 
 class LatestRuns(_ScreenedTable):

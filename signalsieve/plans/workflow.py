@@ -131,7 +131,7 @@ class Workflow:
         ).first()
         if not line_count:
             raise storage.MissingInputError(f"The raw input at {self.source} has no lines")
-        log.info("Found %d lines; %d files start at a wrong width", line_count, suspect_files)
+        log.info("Found %d lines; %d files are empty or misshapen", line_count, suspect_files)
         return {"line_count": line_count, "suspect_files": suspect_files}
 
     def _load(self) -> dict:

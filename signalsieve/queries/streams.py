@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalsieve.schema import TABLE_SCHEMAS
 from signalsieve.sources.scratch import scratch_folder
 from signalsieve.sources.tables import table_path
-from signalsieve.streaming import monitors, online, outcomes, routing
+from signalsieve.streaming import labels, monitors, online, outcomes, routing
 from signalsieve.streaming.jobs import in_portions
 
 
@@ -41,7 +41,7 @@ def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark unlabelled predictions right or wrong once their collision's label comes in."""
-    job = routing.LabelCompletion(spark, scratch_folder(spark, "label-completion"))
+    job = labels.LabelCompletion(spark, scratch_folder(spark, "label-completion"))
     return job.run_on(data_dir)
 
 

@@ -36,6 +36,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def plain_path(uri: str) -> Column:
+    """A file's URI, in either of the forms in which Spark gives it, as a path without escapes."""
+    return F.expr(f"url_decode(replace(replace(`{uri}`, ':///', ':/'), '+', '%2B'))")
+
+
 @contextmanager
 def numbered(lines: DataFrame, name: str) -> Iterator[DataFrame]:
     """Number rows from 1 by file name and position in the file, without a sort or a shuffle.
@@ -63,6 +68,7 @@ def restore_files(raw_lines: DataFrame, path: str) -> None:
 
 def write_measurements(rows: DataFrame, path: str) -> None:
     """Replace a folder by gzipped headerless files of label and features, at full precision."""
+    storage.require_unread(rows, path)
     on_all_cores(rows).select(*MEASUREMENT).write.csv(path, mode="overwrite", compression="gzip")
 
 

@@ -12,6 +12,7 @@ from signalsieve.sources import storage
 from signalsieve.sources.tables import small_frame
 
 SMALL_TABLE_BYTES = 32 << 20
+MAX_DELTAS = 256
 COMMIT_MARKER = "_COMMITTED"
 VERSION_NAME = re.compile(r"version=([0-9]{10})-(snapshot|delta)")
 
@@ -25,7 +26,8 @@ class MergedTable:
     Each merge writes one new numbered folder, which counts once its commit marker is there.
     Nothing is changed in place. A snapshot folder holds the whole merged table. A load for a
     large table is first kept as a delta folder, which readers merge on the fly, until the deltas
-    weigh as much as the snapshot. The cost of writing thus follows the loads, not the table.
+    weigh as much as the snapshot or number MAX_DELTAS. The cost of writing thus follows the loads
+    rather than the table.
     """
 
     def __init__(
@@ -86,7 +88,8 @@ class MergedTable:
 
     def _snapshot_is_due(self, live: list[str]) -> bool:
         sizes = [storage.size_bytes(self.spark, storage.child(self.path, name)) for name in live]
-        return not sizes or sizes[0] <= max(sum(sizes[1:]), SMALL_TABLE_BYTES)
+        snapshot, *deltas = sizes or [0]
+        return snapshot <= max(sum(deltas), SMALL_TABLE_BYTES) or len(deltas) >= MAX_DELTAS
 
     def _scan(self, live: list[str]) -> DataFrame:
         if not live:

@@ -2,8 +2,9 @@
 
 import json
 from typing import Any
+from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class MissingInputError(FileNotFoundError):
@@ -42,18 +43,30 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"The {what} is missing: nothing at {path}")
 
 
+def _as_folder(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return child(system.makeQualified(location).toString(), "")
+
+
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Fail if one path is or lies inside another, where overwriting one would destroy the other."""
     seen: list[str] = []
     for path in paths:
-        system, location = _locate(spark, path)
-        full = child(system.makeQualified(location).toString(), "")
+        full = _as_folder(spark, path)
         for other in seen:
             if full.startswith(other) or other.startswith(full):
                 raise OverlapError(f"{full} and {other} overlap; give each its own location")
         seen.append(full)
 
 
+def require_unread(frame: DataFrame, path: str) -> None:
+    """Fail if ``frame`` reads files below ``path``. Spark would clear them before reading them."""
+    folder = urlsplit(quote(_as_folder(frame.sparkSession, path), safe=":/@"))
+    for file in map(urlsplit, frame.inputFiles()):
+        if file[:2] == folder[:2] and unquote(f"{file.path}/").startswith(unquote(folder.path)):
+            raise OverlapError(f"{path} holds the input, so it can't be replaced by the output")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     system, location = _locate(spark, path)

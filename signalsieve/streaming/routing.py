@@ -1,15 +1,14 @@
-"""Jobs that pass each arriving row on to a table: typed, scored, completed or set aside."""
+"""Jobs that pass each arriving row on to a table: typed, scored or set aside."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from signalsieve.functions.numbers import is_binary
 from signalsieve.models import linear
 from signalsieve.operators import lines
-from signalsieve.operators.cleaning import labelled, scorable, unscorable
-from signalsieve.schema import ID, LABEL, RUN, TABLE_SCHEMAS
+from signalsieve.operators.cleaning import scorable, unscorable
+from signalsieve.schema import ID, TABLE_SCHEMAS
 from signalsieve.sources.tables import read_table
 from signalsieve.streaming.jobs import StreamingJob, arriving_lines
 
@@ -71,31 +70,3 @@ class SignalSelection(StreamingJob):
     def unscorable(self) -> DataFrame:
         """The collisions with a feature that isn't finite."""
         return self._appended("unscorable", TABLE_SCHEMAS["collisions"])
-
-
-class LabelCompletion(StreamingJob):
-    """Matches predictions that were made without a label to their labelled collisions.
-
-    Either side may come first by any length of time, so no watermark may drop state. The state
-    is kept narrow instead, three numbers per collision, and on disk.
-    """
-
-    STREAMS = ("predictions", "collisions")
-
-    def start(self, predictions: DataFrame, collisions: DataFrame) -> list[StreamingQuery]:
-        waiting = (
-            predictions.where(F.col(LABEL).isNull() & is_binary("prediction"))
-            .select(*RUN, ID, F.abs("prediction").alias("prediction"))
-            .dropDuplicates()
-        )
-        known = labelled(collisions).select(ID, LABEL, "batch_id")
-        is_correct = F.col("prediction") == F.col(LABEL)
-        completed = waiting.join(known, ID).withColumn("is_correct", is_correct)
-        return [self._append(completed, "completed", growing_state=True)]
-
-    def result(self) -> DataFrame:
-        return self._appended(
-            "completed",
-            f"run_id bigint, model string, {ID} bigint, prediction double, {LABEL} double, "
-            "batch_id bigint, is_correct boolean",
-        )

@@ -1,33 +1,53 @@
 """The Spark session and the data folders that the tests share."""
 
+import logging
 import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from signalsieve.session import start_session
 from tests import awkward
 
 pytest.register_assert_rewrite("tests.support")
+logging.getLogger("signalsieve").setLevel(logging.INFO)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # The tables are too small for the JVM's optimizing compiler to pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone far from UTC, with daylight saving, shows up any result that depends on it.
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    session = start_session("signalsieve tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes a setting of the session until the test ends."""
+    before = {}
+
+    def change(key: str, value) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,6 +1,8 @@
 """Comparing results, and plain single-machine versions of what the library distributes."""
 
+import contextlib
 import hashlib
+import io
 import math
 from pathlib import Path
 
@@ -16,6 +18,20 @@ from signalsieve.schema import FEATURES, ID, LABEL
 DEFINITIONS = sql_definitions()
 
 
+class Stopped(BaseException):
+    """Stands for the end of the process, which no handler of the library gets to see."""
+
+
+def stop(*args, **kwargs):
+    raise Stopped
+
+
+def plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def defined_result(name: str, data_dir: str) -> pa.Table:
     """What a query's SQL definition gives on a data folder."""
     with duckdb.connect() as connection:
@@ -62,6 +78,13 @@ def read(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_lines(data_dir: str, folder: Path) -> Path:
+    """Put a data folder's raw lines into a new folder, as one CSV file."""
+    folder.mkdir()
+    (folder / "lines.csv").write_text("\n".join(read(data_dir, "raw_lines").line_text), "utf-8")
+    return folder
+
+
 def frame(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
 

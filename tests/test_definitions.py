@@ -1,9 +1,11 @@
 """Every query that has one right answer gives what its SQL definition gives."""
 
+import re
+
 import pytest
 
 from signalsieve.queries.catalog import all_queries
-from tests.support import DEFINITIONS, assert_same_rows, defined_result
+from tests.support import DEFINITIONS, assert_same_rows, defined_result, plan
 
 QUERIES = all_queries()
 
@@ -25,8 +27,9 @@ LOSSLESS = {
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_definition(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    found = QUERIES[name](spark, data_dir).toArrow()
-    assert_same_rows(found, defined_result(name, data_dir), 0 if name in LOSSLESS else 1e-9)
+    result, expected = QUERIES[name](spark, data_dir), defined_result(name, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
+    assert_same_rows(result.toArrow(), expected, 0 if name in LOSSLESS else 1e-9)
 
 
 @pytest.mark.parametrize("name", ["head_sample", "hash_sample"])

@@ -1,7 +1,7 @@
 """One logistic model per production batch, for any number of batches of any size.
 
-A batch of up to BLOCK_ROWS rows is fitted from start to end in one task. A larger one is hashed
-into blocks of about that size. Its blocks give their loss terms in parallel, pass by pass, and
+A batch of up to MAX_WHOLE_ROWS rows is fitted from start to end in one task. A larger one is hashed
+into blocks of about BLOCK_ROWS. Its blocks give their loss terms in parallel, pass by pass, and
 the state of all such fits is a table, so nothing that grows is collected or broadcast.
 """
 
@@ -22,7 +22,8 @@ from signalsieve.schema import FEATURES, ID, LABEL, MEASUREMENT
 from signalsieve.sources.scratch import cached, materialize
 
 BATCH = "batch_id"
-BLOCK_ROWS = 500_000
+MAX_WHOLE_ROWS = 500_000
+BLOCK_ROWS = 25_000
 MIN_TRAIN_ROWS = 50
 
 RESULT_SCHEMA = f"{BATCH} bigint, objective double, test_loss double"
@@ -47,7 +48,8 @@ def _sizes(rows: DataFrame) -> DataFrame:
         .when(F.col("positives").isin(F.lit(0), F.col("train_rows")), "one_class")
         .otherwise("ok")
     )
-    blocks = F.ceil((F.col("train_rows") + F.col("test_rows")) / BLOCK_ROWS)
+    size = F.col("train_rows") + F.col("test_rows")
+    blocks = F.when(size > MAX_WHOLE_ROWS, F.ceil(size / BLOCK_ROWS)).otherwise(1)
     return sizes.withColumns({"status": status, "blocks": blocks})
 
 

@@ -105,7 +105,6 @@ def relayout(rows: DataFrame, path: str, files: int = TABLE_FILES) -> DataFrame:
 
     Rows are dealt out in turn, so the skew of no column shows in the files.
     """
-    storage.require_unread(rows, path)
     written = overwrite(rows.repartition(files), path)
     contents = sorted(
         written.groupBy("_metadata.file_name")

@@ -68,8 +68,10 @@ def restore_files(raw_lines: DataFrame, path: str) -> None:
 
 def write_measurements(rows: DataFrame, path: str) -> None:
     """Replace a folder by gzipped headerless files of label and features, at full precision."""
-    storage.require_unread(rows, path)
-    on_all_cores(rows).select(*MEASUREMENT).write.csv(path, mode="overwrite", compression="gzip")
+    storage.require_replaceable(path, by=rows)
+    # Digits hardly repeat, so gzip's default level searches long for little gain.
+    writer = on_all_cores(rows).select(*MEASUREMENT).write
+    writer.option("zlib.compress.level", "BEST_SPEED").csv(path, "overwrite", compression="gzip")
 
 
 def read_measurements(spark: SparkSession, path: str) -> DataFrame:

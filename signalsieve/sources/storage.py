@@ -1,18 +1,22 @@
 """File operations through Hadoop, so that paths may lie on any store that Spark can reach."""
 
 import json
+import re
 from typing import Any
 from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Data files, partition folders, markers, checksums and what a stopped write leaves behind.
+SPARK_OUTPUT = re.compile(r"part-[0-9].*|\w+=.*|_.*|\..*\.crc|\.spark-staging.*")
+
 
 class MissingInputError(FileNotFoundError):
     """A location that a job must read doesn't exist."""
 
 
 class OverlapError(ValueError):
-    """Two locations of a job are the same, or one lies inside the other."""
+    """An output would destroy an input, another output or files that are none of the job's."""
 
 
 def child(path: str, *names: str) -> str:
@@ -59,10 +63,19 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
         seen.append(full)
 
 
-def require_unread(frame: DataFrame, path: str) -> None:
-    """Fail if ``frame`` reads files below ``path``. Spark would clear them before reading them."""
-    folder = urlsplit(quote(_as_folder(frame.sparkSession, path), safe=":/@"))
-    for file in map(urlsplit, frame.inputFiles()):
+def require_replaceable(path: str, by: DataFrame) -> None:
+    """Fail unless ``path`` is free, or holds only earlier Spark output that ``by`` doesn't read.
+
+    Spark's overwrite mode clears whatever it finds, and does so before reading its input.
+    """
+    names = list_names(by.sparkSession, path)
+    if not names:
+        return
+    for name in names:
+        if not SPARK_OUTPUT.fullmatch(name):
+            raise OverlapError(f"{path} holds {name}, which is no earlier output; not replacing it")
+    folder = urlsplit(quote(_as_folder(by.sparkSession, path), safe=":/@"))
+    for file in map(urlsplit, by.inputFiles()):
         if file[:2] == folder[:2] and unquote(f"{file.path}/").startswith(unquote(folder.path)):
             raise OverlapError(f"{path} holds the input, so it can't be replaced by the output")
 

@@ -52,9 +52,11 @@ def in_portions(spark: SparkSession, path: str, schema: str, at_least: int) -> D
     table = read_parquet(spark, path, "streaming input")
     files = len(table.inputFiles())
     if files < at_least:
-        path, files = scratch_folder(spark, "portions"), at_least
-        table.repartition(files).write.parquet(path)
-    return arriving_rows(spark, path, schema, min(files // at_least, FILES_PER_PORTION))
+        # Every portion gets enough files to be read by as many tasks as the whole table was.
+        path, files = scratch_folder(spark, "portions"), at_least * table.rdd.getNumPartitions()
+        table.repartition(files or 1).write.parquet(path)
+        files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    return arriving_rows(spark, path, schema, min(files // at_least or 1, FILES_PER_PORTION))
 
 
 class StreamingJob(ABC):

@@ -13,9 +13,8 @@ from signalsieve.models import logistic
 from signalsieve.models.linear import TERMS, LinearModel
 from signalsieve.operators.cleaning import usable
 from signalsieve.operators.scaling import fit_population_standard
-from signalsieve.schema import FEATURES, MEASUREMENT
+from signalsieve.schema import FEATURES, ID, MEASUREMENT
 from signalsieve.sources import storage
-from signalsieve.sources.scratch import cached
 from signalsieve.sources.tables import small_frame
 from signalsieve.streaming.jobs import StreamingJob
 
@@ -56,16 +55,15 @@ class OnlineLogistic(StreamingJob):
     STREAMS = ("collisions",)
 
     def start(self, collisions: DataFrame) -> list[StreamingQuery]:
-        train = usable(collisions).where(~is_test())
-        train = train.select(F.lit(0).alias(logistic.CELL), *MEASUREMENT)
+        train = usable(collisions).where(~is_test()).select(ID, *MEASUREMENT)
         return [self._launch(train.writeStream.foreachBatch(self._update), "model")]
 
     def _update(self, portion: DataFrame, portion_no: int) -> None:
         learned_no, model = self._latest()
         if portion_no <= learned_no:
             return
-        with cached(portion):
-            model = _learn(model, portion)
+        with logistic.in_cells(portion, F.lit(0)) as rows:
+            model = _learn(model, rows)
         fields = {name: np.asarray(value).tolist() for name, value in vars(model).items()}
         storage.write_json(self.spark, self._path("models", f"{portion_no:010d}.json"), fields)
 

@@ -20,8 +20,8 @@ from signalsieve.schema import ID, RUN
 from signalsieve.sources.merged import MergedTable
 from signalsieve.streaming.jobs import PORTION, StreamingJob
 
-# One state entry covers a range of 2^14 ids. That bounds its size and spreads a hot run.
-ID_RANGE_BITS = 14
+# One state entry covers a range of 2^16 ids. That bounds it to 1 MiB and spreads a hot run.
+ID_RANGE_BITS = 16
 
 COUNTS_SCHEMA = "run_id bigint, model string, tp bigint, fp bigint, fn bigint, tn bigint"
 
@@ -34,21 +34,29 @@ def _drop_outdated(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.groupby([*RUN, ID], as_index=False, sort=False)["verdict"].max()
 
 
-def _tally(verdicts: pd.Series) -> np.ndarray:
-    return np.bincount(verdicts.to_numpy() % len(OUTCOMES), minlength=len(OUTCOMES))
+def _tally(verdicts: np.ndarray) -> np.ndarray:
+    return np.bincount(verdicts % len(OUTCOMES), minlength=len(OUTCOMES))
+
+
+def _highest_per_id(ids: np.ndarray, verdicts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(ids, kind="stable")
+    distinct, starts = np.unique(ids[order], return_index=True)
+    return distinct, np.maximum.reduceat(verdicts[order], starts)
 
 
 def _revise(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Update one id range's verdicts and emit by how much each outcome count changes."""
-    ids, verdicts = state.get if state.exists else (b"", b"")
-    valid = pd.Series(np.frombuffer(verdicts, np.int64), np.frombuffer(ids, np.int64))
-    before = _tally(valid)
+    stored = state.get if state.exists else (b"", b"")
+    ids, verdicts = (np.frombuffer(packed, np.int64) for packed in stored)
+    before = _tally(verdicts)
     for frame in frames:
-        valid = pd.concat([valid, frame.set_index(ID)["verdict"]]).groupby(level=0).max()
-    state.update((valid.index.to_numpy().tobytes(), valid.to_numpy().tobytes()))
-    yield pd.DataFrame([{**dict(zip(RUN, key)), **dict(zip(OUTCOMES, _tally(valid) - before))}])
+        ids, verdicts = _highest_per_id(
+            np.append(ids, frame[ID].to_numpy()), np.append(verdicts, frame["verdict"].to_numpy())
+        )
+    state.update((ids.tobytes(), verdicts.tobytes()))
+    yield pd.DataFrame([dict(zip(RUN, key)) | dict(zip(OUTCOMES, _tally(verdicts) - before))])
 
 
 def _add_changes(counts: DataFrame) -> DataFrame:

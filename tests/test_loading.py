@@ -85,6 +85,16 @@ def test_an_output_that_would_replace_the_source_is_refused(spark, source, tmp_p
     assert (source / "a.csv").exists()
 
 
+def test_a_folder_with_other_files_is_not_replaced(source, load, tmp_path):
+    (source / "a.csv").write_bytes(text([line(1)]))
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "notes.txt").touch()
+
+    with pytest.raises(OverlapError, match="notes.txt"):
+        load()
+    assert (tmp_path / "table" / "notes.txt").exists()
+
+
 def test_check_outlines_every_file(spark, source):
     contents = {
         "sound ü.csv": text([line(1, label="0"), "", "größe"]),

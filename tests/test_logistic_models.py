@@ -89,9 +89,10 @@ def test_studies_give_no_figures_without_both_classes(spark, awkward_dir, kept):
         assert found[-1].train_rows + found[-1].test_rows == rows.count()
 
 
-@pytest.mark.parametrize("block_rows", [per_batch.BLOCK_ROWS, 200], ids=["whole", "in blocks"])
-def test_each_batch_gets_its_own_optimum(spark, data_dir, block_rows, monkeypatch):
-    monkeypatch.setattr(per_batch, "BLOCK_ROWS", block_rows)
+@pytest.mark.parametrize("task_rows", [per_batch.MAX_WHOLE_ROWS, 200], ids=["whole", "in blocks"])
+def test_each_batch_gets_its_own_optimum(spark, data_dir, task_rows, monkeypatch):
+    monkeypatch.setattr(per_batch, "MAX_WHOLE_ROWS", task_rows)
+    monkeypatch.setattr(per_batch, "BLOCK_ROWS", task_rows)
     all_fitted, all_tested = support.sides(data_dir)
     found = train.per_batch_models(spark, data_dir).collect()
 

@@ -10,12 +10,12 @@ from signalsieve.models.catalog import SUITES
 from signalsieve.models.training import MissingClassError
 from signalsieve.operators import splitting
 from signalsieve.operators.sampling import SAMPLE_ROWS
-from signalsieve.plans import dashboard, loading, preparation, publishing, suites, workflow
+from signalsieve.plans import dashboard, loading, preparation, publishing, suites, upserts, workflow
 from signalsieve.queries import ingest
 from signalsieve.queries.catalog import all_queries
 from signalsieve.schema import SEED, SchemaError
 from signalsieve.session import start_session
-from signalsieve.sources import storage
+from signalsieve.sources import csv, storage
 from signalsieve.sources.run_log import RunLog
 from signalsieve.sources.tables import read_parquet
 from signalsieve.streaming import labels, monitors, online, outcomes, routing
@@ -107,6 +107,28 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     publishing.publish(spark, publishing.load_saved(spark, args.models), args.data_dir, scaler)
 
 
+def predict(spark: SparkSession, args: Arguments) -> None:
+    """Store saved models' output for the test rows, for the evaluation queries to read."""
+    models = publishing.load_saved(spark, args.models)
+    _, test = preparation.read_sides(spark, args.prepared)
+    publishing.store_predictions(models, test, args.predictions, args.run_id)
+
+
+def merge(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge new deliveries, log entries or predictions into a table of the current ones."""
+    return upserts.merge_from(spark, args.data_dir, args.kind, args.folder)
+
+
+def relayout(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy the typed table into evenly filled Parquet files."""
+    return loading.relayout(read_parquet(spark, args.table, "typed table"), args.folder, args.files)
+
+
+def unload(spark: SparkSession, args: Arguments) -> None:
+    """Write the typed table out as gzipped headerless CSV files, without loss."""
+    csv.write_measurements(read_parquet(spark, args.table, "typed table"), args.folder)
+
+
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a streaming job from where it last stopped."""
     return STREAMING_JOBS[args.job](spark, args.folder, args.interval).run_on(args.data_dir)
@@ -131,6 +153,7 @@ LOCATIONS = {
     "prepared": "folder of the train and test tables",
     "run_log": "folder of the run log",
     "models": "folder of saved models",
+    "predictions": "folder of the predictions table",
     "data_dir": "folder that holds the tables as <name>.parquet",
     "folder": "folder for the output",
 }
@@ -192,6 +215,16 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(publish, "models", "data_dir")
     option("--prepared", help="the prepared folder that the models were trained on, if any")
 
+    option = add(predict, "models", "prepared", "predictions")
+    option("--run-id", type=int, required=True, help="number to store the run under")
+
+    add(merge, "data_dir", "folder", kind=upserts.MERGE_SOURCES)
+
+    option = add(relayout, "table", "folder")
+    option("--files", type=int, default=loading.TABLE_FILES, help="files to write")
+
+    add(unload, "table", "folder")
+
     option = add(stream, "data_dir", "folder", job=list(STREAMING_JOBS))
     option("--interval", help="keep running, and look for new files this often: '1 minute'")
 

@@ -12,7 +12,8 @@ from signalsieve.functions.numbers import is_finite
 NUMBER = r"\A *+([+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?|NaN|-?Infinity) *+\z"
 
 # On lines made of these characters alone, Spark's cast accepts exactly what NUMBER does.
-PLAIN_LINE = r"\A[0-9eE+., -]*+\z"
+# Java matches a class of listed characters faster than one with a range in it.
+PLAIN_LINE = r"\A[0123456789eE+., -]*\z"
 
 LOCAL_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
@@ -43,7 +44,7 @@ def fields(line: Column, width: int) -> Column:
 
 
 def field_values(line: Column, width: int) -> Column:
-    """``number`` for each of ``fields``. Plain lines, nearly all, need one match instead of many."""
+    """``number`` for each of ``fields``. A plain line needs one match instead of many."""
     parts = fields(line, width)
     return F.when(line.rlike(PLAIN_LINE), parts.try_cast("array<double>")).otherwise(
         F.transform(parts, number)

@@ -34,9 +34,12 @@ def _margin_curves(rows: DataFrame, linear_models: DataFrame, tree_nodes: DataFr
         scorer = functools.partial(_margins, fetched[0] | fetched[1])
         return wide_curves(rows.select(*MEASUREMENT), "model", scorer)
 
-    scores = linear.score(rows, linear_models, [LABEL]).union(trees.score(rows, tree_nodes, [LABEL]))
-    scores = materialize(scores.select("model", LABEL, F.col("margin").alias("score")), "scores")
-    return class_curve(scores, ["model"])
+    scores = (
+        linear.score(rows, linear_models, [LABEL])
+        .union(trees.score(rows, tree_nodes, [LABEL]))
+        .select("model", LABEL, F.col("margin").alias("score"))
+    )
+    return class_curve(materialize(scores, "scores"), ["model"])
 
 
 def compare_stored(rows: DataFrame, linear_models: DataFrame, tree_nodes: DataFrame) -> DataFrame:

@@ -116,6 +116,8 @@ def held_sides(train: DataFrame, test: DataFrame) -> Iterator[Sides]:
     with cached(_essentials(test)) as held_out:
         censuses = map_concurrently(train.sparkSession, Census.take, [train, held_out])
         with training_set(train, censuses[0]) as held:
+            # Fill the cache now, or the first model's seconds would include that work.
+            held.vectors.count()
             yield Sides(held, held_out, censuses[1])
 
 

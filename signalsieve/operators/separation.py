@@ -1,8 +1,11 @@
 """Exact rank statistics that compare two sets of rows, one column at a time."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalsieve.functions.arrays import ship_with_tasks
 from signalsieve.operators.cleaning import labelled
 from signalsieve.operators.curves import class_totals, roc_area
 from signalsieve.operators.profiling import for_every_feature
@@ -10,9 +13,7 @@ from signalsieve.operators.summaries import summarize
 from signalsieve.operators.wide_curves import wide_curves
 from signalsieve.schema import FEATURES, LABEL, MEASUREMENT
 
-
-def _feature_curves(rows: DataFrame) -> DataFrame:
-    return wide_curves(labelled(rows).select(*MEASUREMENT), "feature")
+ship_with_tasks(__name__)
 
 
 def class_separation(rows: DataFrame) -> DataFrame:
@@ -28,18 +29,26 @@ def class_separation(rows: DataFrame) -> DataFrame:
         .agg(F.try_divide(of_class(1, "mean") - of_class(0, "mean"), spread).alias("effect_size"))
     )
     areas = (
-        _feature_curves(rows).groupBy("feature").agg(*class_totals(), roc_area().alias("roc_auc"))
+        wide_curves(labelled(rows).select(*MEASUREMENT), "feature")
+        .groupBy("feature")
+        .agg(*class_totals(), roc_area().alias("roc_auc"))
     )
     figures = for_every_feature(areas.join(effects, "feature"), ["positive_rows", "negative_rows"])
     return figures.select("feature", "positive_rows", "negative_rows", "effect_size", "roc_auc")
 
 
+def _best_of_each_direction(points: pa.Table) -> pa.Table:
+    lead = np.asarray(points["positives_before"]) - np.asarray(points["negatives_before"])
+    return points.take([lead.argmax(), lead.argmin()])
+
+
 def best_cuts(rows: DataFrame) -> DataFrame:
     """For each feature, the cut and direction that classify the most rows correctly.
 
     Every distinct value is tried. Ties go to the smallest cut, then to the direction ``above``.
     """
-    candidates = _feature_curves(rows).selectExpr(
+    measured = labelled(rows).select(*MEASUREMENT)
+    candidates = wide_curves(measured, "feature", shortlist=_best_of_each_direction).selectExpr(
         "feature",
         "score AS cut",
         "positives_total + negatives_total AS row_count",

@@ -90,7 +90,7 @@ def _tally(name: str, label: int, values: np.ndarray, cuts: np.ndarray) -> pa.Re
 
 
 def _add_up(tallies: pa.Table) -> pa.Table:
-    """The points of one slice of one curve, from the tallies of all tasks."""
+    """The points of one slice of one curve by ascending score, from the tallies of all tasks."""
     arrays, labels = tallies["scores"].combine_chunks(), np.asarray(tallies["label"])
     # Asking for first indexes selects the stable sort, which only has to merge the sorted arrays.
     scores, _, places = np.unique(arrays.flatten(), return_index=True, return_inverse=True)
@@ -108,11 +108,16 @@ def _add_up(tallies: pa.Table) -> pa.Table:
     return pa.table(points)
 
 
-def wide_curves(rows: DataFrame, name: str, scorer: Scorer = own_columns) -> DataFrame:
+def wide_curves(
+    rows: DataFrame,
+    name: str,
+    scorer: Scorer = own_columns,
+    shortlist: Callable[[pa.Table], pa.Table] = lambda points: points,
+) -> DataFrame:
     """The points that ``class_curve`` gives, for each score, which the column ``name`` names.
 
     Only rows with label 0 or 1 count. All columns of ``rows`` are handed to the scorer, and
-    ``rows`` is read twice.
+    ``rows`` is read twice. A search for the best point can ``shortlist`` those of each slice.
     """
     cuts = rows.sparkSession.sparkContext.broadcast(_choose_cuts(rows, scorer))
 
@@ -130,6 +135,6 @@ def wide_curves(rows: DataFrame, name: str, scorer: Scorer = own_columns) -> Dat
     return (
         rows.mapInArrow(tally, TALLY_SCHEMA)
         .groupBy("name", "slice")
-        .applyInArrow(_add_up, CURVE_SCHEMA)
+        .applyInArrow(lambda tallies: shortlist(_add_up(tallies)), CURVE_SCHEMA)
         .withColumnRenamed("name", name)
     )

@@ -1,5 +1,6 @@
 """Studies of the logistic model. Each takes usable rows and returns a small table."""
 
+import itertools
 import statistics
 from collections.abc import Sequence
 
@@ -48,7 +49,7 @@ def cross_validate(
     ``is_best`` marks the penalty with the lowest mean loss; on ties, the largest. A fold whose
     fitted rows lack a class has no figures.
     """
-    trials = {f"{penalty}/{fold}": (penalty, fold) for penalty in penalties for fold in range(folds)}
+    trials = {str(trial): trial for trial in itertools.product(penalties, range(folds))}
     ridges = {
         name: Ridge(penalty, [other for other in range(folds) if other != fold], [fold])
         for name, (penalty, fold) in trials.items()

@@ -1,4 +1,4 @@
-"""From fitted MLlib models to the tables ``linear_models`` and ``tree_nodes``.
+"""From fitted MLlib models to the tables ``linear_models``, ``tree_nodes`` and ``predictions``.
 
 Published models take the features as they were measured: a scaler that the train rows passed is
 folded into the weights and thresholds.
@@ -7,16 +7,19 @@ folded into the weights and thresholds.
 import dataclasses
 import functools
 from collections.abc import Mapping
+from datetime import datetime, timezone
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalsieve.models.export import Node, node_table, nodes_of
 from signalsieve.models.linear import LinearModel, model_table
 from signalsieve.operators.scaling import Scaler
-from signalsieve.schema import FEATURES
+from signalsieve.schema import FEATURES, ID, LABEL
 from signalsieve.sources import storage
 from signalsieve.sources.tables import overwrite, table_path
 
@@ -25,10 +28,12 @@ UNSCALED = Scaler((0.0,) * len(FEATURES), (1.0,) * len(FEATURES))
 
 def load_saved(spark: SparkSession, folder: str) -> dict[str, Model]:
     """The models that a training run saved in ``folder``, by name."""
-    storage.require(spark, folder, "folder of saved models")
+    names = storage.list_names(spark, folder)
+    if not names:
+        raise storage.MissingInputError(f"A saved model is missing: nothing at {folder}")
     return {
         name: DefaultParamsReader.loadParamsInstance(storage.child(folder, name), spark)
-        for name in storage.list_names(spark, folder)
+        for name in names
     }
 
 
@@ -60,3 +65,24 @@ def publish(
         overwrite(model_table(spark, linear_models), table_path(data_dir, "linear_models")),
         overwrite(tree_nodes, table_path(data_dir, "tree_nodes")),
     )
+
+
+def store_predictions(models: Mapping[str, Model], test: DataFrame, path: str, run_id: int) -> None:
+    """Store the models' output for prepared test rows as one run of a ``predictions`` table.
+
+    Each run is a partition, so storing one again replaces it and leaves the others alone.
+    """
+    now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
+    outputs = (
+        model.transform(test).select(
+            F.lit(name).alias("model"),
+            ID,
+            F.lit(now).cast("timestamp_ntz").alias("scored_at"),
+            LABEL,
+            "prediction",
+            vector_to_array("rawPrediction").alias("raw_prediction"),
+            vector_to_array("probability").alias("probability"),
+        )
+        for name, model in models.items()
+    )
+    overwrite(functools.reduce(DataFrame.union, outputs), storage.child(path, f"run_id={run_id:d}"))

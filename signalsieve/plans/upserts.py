@@ -13,8 +13,10 @@ from signalsieve.operators.joins import join_lookup
 from signalsieve.schema import ID, LOG_KEY, MEASUREMENT, MEASUREMENT_SCHEMA, RUN
 from signalsieve.sources.merged import MergedTable, keyed_table
 from signalsieve.sources.run_log import TYPED_SCHEMA
-from signalsieve.sources.storage import child
-from signalsieve.sources.tables import overwrite
+from signalsieve.sources.storage import child, fingerprint
+from signalsieve.sources.tables import overwrite, read_table, table_path
+
+MERGE_SOURCES = ("deliveries", "run_log", "predictions")
 
 
 class DeliveredMeasurements:
@@ -125,6 +127,21 @@ class LatestScores(_ScreenedTable):
         self._upsert(name, accepted, predictions.where(~is_sound))
 
 
+def merge_from(spark: SparkSession, data_dir: str, source: str, folder: str) -> DataFrame:
+    """Merge one of the MERGE_SOURCES of a data folder into the table kept in ``folder``.
+
+    Returns that table. The load is named after its files, so a repeat doubles no rejected rows.
+    """
+    load = read_table(spark, data_dir, source)
+    if source == "deliveries":
+        table = DeliveredMeasurements(spark, folder)
+        table.load(load, read_table(spark, data_dir, "raw_lines"))
+    else:
+        table = {"run_log": LatestRuns, "predictions": LatestScores}[source](spark, folder)
+        table.load(f"files-{fingerprint(spark, table_path(data_dir, source))}", load)
+    return table.read()
+
+
 def successive_loads(history: DataFrame, key: str, count: int = 2) -> dict[str, DataFrame]:
     """Cut a backlog into named loads over equal, ascending ranges of a whole-number ``key``.
 

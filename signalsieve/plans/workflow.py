@@ -84,11 +84,8 @@ class Workflow:
         return storage.child(self.folder, *names)
 
     def _source_state(self) -> str:
-        """A checksum of the source's file names, sizes and times, taken without reading them."""
         storage.require(self.spark, self.source, "raw input")
-        files = self.spark.read.load(self.source, "binaryFile", recursiveFileLookup=True)
-        (checksum,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return str(checksum)
+        return storage.fingerprint(self.spark, self.source)
 
     def _receipt_path(self, stage: str) -> str:
         return self._path("receipts", f"{stage}.json")

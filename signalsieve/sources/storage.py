@@ -6,6 +6,7 @@ from typing import Any
 from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Data files, partition folders, markers, checksums and what a stopped write leaves behind.
 SPARK_OUTPUT = re.compile(r"part-[0-9].*|\w+=.*|_.*|\..*\.crc|\.spark-staging.*")
@@ -94,6 +95,13 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A checksum of the names, sizes and times of the files at ``path``, which are not read."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(checksum)).first()[0] or "empty"
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON file."""
     system, location = _locate(spark, path)

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. Every value, the corrupted text too, is made up for the tests."""
+"""Small tables full of edge cases. All values, corrupted text too, are made up for the tests."""
 
 import math
 import random
@@ -73,7 +73,8 @@ def raw_lines(draw: random.Random) -> pa.Table:
         for _ in range(30)
     ]
     texts += [line(f3="NaN", f9=""), line(f3="Infinity", f9="NaN"), line(f3="", f9="x")]
-    texts += ["", "   ", "\t", ",", "," * 18, line() + ",", line() + ",x", line()[:30], "1" + ",1" * 3000]
+    texts += ["", "   ", "\t", ",", "," * 18, line() + ",", line() + ",x"]
+    texts += [line()[:30], "1" + ",1" * 3000]
     texts += [line().replace(",", ";"), ",".join(["label", *FEATURES]), "größe", *texts[:5]]
     draw.shuffle(texts)
     deliveries = [draw.choice([1, 1, 1, 2, 3, 4, 5, 6, 7, 9, 99]) for _ in texts]
@@ -130,7 +131,8 @@ def run_log(draw: random.Random) -> pa.Table:
     for entry_id in draw.sample(range(-50, 900), 500):
         accuracy = f"0.{draw.randrange(70, 80)}"
         metrics = {name: f"0.{draw.randrange(70, 90)}" for name in LOG_METRICS}
-        metrics.update(accuracy=accuracy, weighted_recall=accuracy + draw.choice(["", "0005", "002"]))
+        recall = accuracy + draw.choice(["", "0005", "002"])
+        metrics.update(accuracy=accuracy, weighted_recall=recall)
         sound_time = f"2024-03-{draw.randrange(10, 20)}T08:00:00"
         rows.append(
             {

@@ -62,7 +62,9 @@ def assert_same_rows(found: pa.Table, expected: pa.Table, tolerance: float = 1e-
     """Same columns, types and rows in any order; doubles may differ by rounding."""
 
     def declared(table: pa.Table) -> list:
-        return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
+        return [
+            (field.name, getattr(field.type, "value_type", field.type)) for field in table.schema
+        ]
 
     def ordered(table: pa.Table) -> list[tuple]:
         exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -125,7 +127,7 @@ def roc_area(labels, scores) -> float:
 
 def metrics(labels, predictions, scores) -> dict[str, float]:
     """The metrics of the run log, straight from their definitions."""
-    labels, predictions, scores = (np.asarray(x, dtype=float) for x in (labels, predictions, scores))
+    labels, predictions, scores = np.array([labels, predictions, scores], dtype=float)
     hits, support, predicted = (
         np.bincount(classes.astype(int), minlength=2)
         for classes in (labels[labels == predictions], labels, predictions)

@@ -8,6 +8,9 @@ from signalsieve import cli
 from signalsieve.models.comparison import compare_stored
 from signalsieve.operators import splitting
 from signalsieve.operators.cleaning import usable
+from signalsieve.plans.upserts import LatestRuns
+from signalsieve.queries import evaluate
+from signalsieve.schema import MEASUREMENT
 from signalsieve.sources.tables import read_table
 from tests import support
 
@@ -35,6 +38,8 @@ def test_from_csv_files_to_dashboard_and_published_models(spark, call, small_dir
     call("baseline @sample @log")
     call("export @table @log @dashboard")
     call("publish @models @published --prepared @prepared")
+    for run_id in (1, 2, 1):
+        call(f"predict @models @prepared @published/predictions.parquet --run-id {run_id}")
 
     metrics = pd.read_csv(tmp_path / "dashboard" / "model_metrics.csv")
     assert list(metrics["mode"]) == ["full"] * 4 + ["sample"] * 2 + ["baseline_sample"]
@@ -45,9 +50,12 @@ def test_from_csv_files_to_dashboard_and_published_models(spark, call, small_dir
         for name in ("linear_models", "tree_nodes")
     )
     found = compare_stored(unscaled, *published).toPandas().set_index("model")
+    runs = evaluate.roc_auc(spark, str(tmp_path / "published")).toPandas().set_index("model")
+    assert set(runs.positive_rows + runs.negative_rows) == {unscaled.count()}
     for logged in metrics[metrics["mode"] == "full"].itertuples():
         assert found.accuracy[logged.model] == approx(logged.accuracy)
         assert found.roc_auc[logged.model] == approx(logged.roc_auc)
+        assert list(runs.roc_auc[logged.model]) == approx([logged.roc_auc] * 2)
 
 
 def test_queries_streams_and_single_stages(call, awkward_dir, tmp_path):
@@ -61,6 +69,29 @@ def test_queries_streams_and_single_stages(call, awkward_dir, tmp_path):
     assert pd.read_parquet(tmp_path / "shares").fraction.sum() == approx(1)
 
 
+def test_merging_the_same_files_again_changes_nothing(spark, call, awkward_dir, tmp_path):
+    table = LatestRuns(spark, str(tmp_path / "runs"))
+    call(f"merge run_log {awkward_dir} @runs")
+    rejected = table.rejected().count()
+
+    call(f"merge run_log {awkward_dir} @runs")
+
+    expected = support.defined_result("run_log_upsert", awkward_dir)
+    support.assert_same_rows(table.read().toArrow(), expected)
+    assert table.rejected().count() == rejected
+    assert "file_name" in call(f"merge deliveries {awkward_dir} @measurements")
+
+
+def test_a_table_comes_back_whole_from_relayout_unload_and_load(spark, call, awkward_dir, tmp_path):
+    call(f"relayout {awkward_dir}/collisions.parquet @even --files 3")
+    call("unload @even @files")
+    call("load @files @table @sample --files 2")
+
+    found = spark.read.parquet(str(tmp_path / "table")).select(*MEASUREMENT)
+    expected = read_table(spark, awkward_dir, "collisions").select(*MEASUREMENT)
+    support.assert_same_rows(found.toArrow(), expected.toArrow(), 0)
+
+
 @pytest.mark.parametrize(
     "command",
     [
@@ -73,6 +104,10 @@ def test_queries_streams_and_single_stages(call, awkward_dir, tmp_path):
         "export @absent @log @dashboard",
         "run @absent @work",
         "publish @absent @published",
+        "predict @absent @prepared @predictions --run-id 1",
+        "merge run_log @absent @runs",
+        "relayout @absent @even",
+        "unload @absent @files",
         "stream csv-files @absent @job",
         "query roc_auc @absent",
     ],

@@ -21,7 +21,9 @@ def assert_a_fifth_everywhere(rows: pd.DataFrame, chosen_ids) -> None:
 
 def scored_runs(data_dir: str) -> dict[tuple, pd.DataFrame]:
     rows = support.read(data_dir, "predictions")
-    rows["score"] = [np.nan if pair is None or len(pair) < 2 else pair[1] for pair in rows.probability]
+    rows["score"] = [
+        np.nan if pair is None or len(pair) < 2 else pair[1] for pair in rows.probability
+    ]
     return dict(list(rows[rows[LABEL].isin([0, 1]) & np.isfinite(rows.score)].groupby(list(RUN))))
 
 

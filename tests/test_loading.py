@@ -39,7 +39,8 @@ def load(spark, source, tmp_path):
 
 def test_rows_are_numbered_through_files_and_their_splits(source, load, configure):
     configure("spark.sql.files.maxPartitionBytes", 4_000)
-    (source / "a.csv").write_bytes(text([*map(line, range(1, 101)), "", *map(line, range(101, 201))]))
+    with_a_blank = [*map(line, range(1, 101)), "", *map(line, range(101, 201))]
+    (source / "a.csv").write_bytes(text(with_a_blank))
     (source / "b ü.csv.gz").write_bytes(gzip.compress(text(map(line, range(201, 301)))))
     (source / "c.csv").write_bytes(text(map(line, range(301, 311))).replace(b"\n", b"\r\n"))
     (source / "b.csv.part").write_bytes(text([line(-1)]))

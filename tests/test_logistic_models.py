@@ -99,7 +99,8 @@ def test_each_batch_gets_its_own_optimum(spark, data_dir, task_rows, monkeypatch
     batches = support.read(data_dir, "collisions").batch_id
     assert sorted(batch.batch_id for batch in found) == sorted(set(batches))
     for batch in found:
-        fitted, tested = (rows[rows.batch_id == batch.batch_id] for rows in (all_fitted, all_tested))
+        fitted = all_fitted[all_fitted.batch_id == batch.batch_id]
+        tested = all_tested[all_tested.batch_id == batch.batch_id]
         assert (batch.train_rows, batch.test_rows) == (len(fitted), len(tested))
         if len(fitted) < 50 or fitted[LABEL].nunique() < 2:
             assert batch.status == ("too_few_rows" if len(fitted) < 50 else "one_class")

@@ -39,7 +39,8 @@ def test_vectors_equal_those_of_an_mllib_pipeline(spark, collisions, tiny_dir, t
     assert matrix(train.union(test)) == approx(matrix(expected))
     assert list(prepared.side_rows.values()) == [len(side) for side in support.sides(tiny_dir)]
     assert prepared.left_out_rows == collisions.count() - rows.count() > 0
-    assert [len(list(folder.glob(f"split={side}/part-*"))) for side in preparation.SIDES] == [32, 32]
+    for side in preparation.SIDES:
+        assert len(list(folder.glob(f"split={side}/part-*"))) == 32
     assert caplog.text.index("Label 0.0") < caplog.text.index("Label 1.0")
 
 

@@ -1,4 +1,4 @@
-"""What only large or skewed data would show: the ways beyond size limits, and the spread of work."""
+"""What large or skewed data would show: the ways beyond size limits, and the spread of work."""
 
 import re
 

@@ -97,10 +97,10 @@ def test_the_online_model_learns_no_portion_twice(spark, small_dir, tmp_path):
     found = run_with_stops(spark, online.OnlineLogistic, small_dir, tmp_path).result().toPandas()
 
     margins = found.coefficient[0] + support.values(tested) @ found.coefficient[1:].to_numpy()
-    exact = support.ExactLogistic(fitted, penalty=1e-9)
+    best_loss = support.ExactLogistic(fitted, penalty=1e-9).log_loss(tested)
     assert set(found.train_rows) == {len(fitted)}
     assert len(list(tmp_path.glob("job/models/*.json"))) == PORTIONS
-    assert support.mean_log_loss(tested[LABEL], margins) == approx(exact.log_loss(tested), abs=0.002)
+    assert support.mean_log_loss(tested[LABEL], margins) == approx(best_loss, abs=0.002)
 
 
 def test_files_are_taken_in_once_their_download_has_finished(spark, tmp_path):

@@ -45,7 +45,8 @@ def test_a_restart_skips_finished_stages_and_logged_models(spark, tiny_dir, tmp_
 
     assert stages.run() == ["train", "export"]
     assert stages.run() == []
-    assert [entry.model for entry in set(run_log.read().collect()) - earlier] == ["DecisionTree_FULL"]
+    added = set(run_log.read().collect()) - earlier
+    assert [entry.model for entry in added] == ["DecisionTree_FULL"]
     assert_each_model_once(stages.results().collect(), tiny_dir)
 
 

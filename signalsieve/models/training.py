@@ -4,7 +4,7 @@ Rows have an id, a label of 0 or 1, and either finite feature columns or one fea
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -121,6 +121,12 @@ def held_sides(train: DataFrame, test: DataFrame) -> Iterator[Sides]:
             yield Sides(held, held_out, censuses[1])
 
 
+def fit_each(specs: Sequence[ModelSpec], rows: DataFrame) -> dict[str, Model]:
+    """Fit several classifiers on the same rows, and give the models by name."""
+    with training_set(rows) as held:
+        return {spec.name: held.fit(spec) for spec in specs}
+
+
 def predict(model: Model, rows: DataFrame) -> DataFrame:
     """Id, label, the class-1 ``probability`` and ``raw`` output, and the ``prediction``."""
     scored = model.transform(_vectors(_essentials(rows))).select(

@@ -67,10 +67,13 @@ def publish(
     )
 
 
-def store_predictions(models: Mapping[str, Model], test: DataFrame, path: str, run_id: int) -> None:
+def store_predictions(
+    models: Mapping[str, Model], test: DataFrame, path: str, run_id: int
+) -> DataFrame:
     """Store the models' output for prepared test rows as one run of a ``predictions`` table.
 
     Each run is a partition, so storing one again replaces it and leaves the others alone.
+    Returns the run as read back.
     """
     now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
     outputs = (
@@ -85,4 +88,5 @@ def store_predictions(models: Mapping[str, Model], test: DataFrame, path: str, r
         )
         for name, model in models.items()
     )
-    overwrite(functools.reduce(DataFrame.union, outputs), storage.child(path, f"run_id={run_id:d}"))
+    partition = storage.child(path, f"run_id={run_id:d}")
+    return overwrite(functools.reduce(DataFrame.union, outputs), partition)

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from signalsieve.models.catalog import PENALTY, SUITES
 from signalsieve.models.comparison import compare_stored
 from signalsieve.models.per_batch import fit_per_batch
-from signalsieve.models.training import training_set
+from signalsieve.models.training import fit_each
 from signalsieve.operators import sampling, splitting
 from signalsieve.operators.cleaning import usable
 from signalsieve.plans import logistic_studies, preparation, suites, tree_studies, workflow
-from signalsieve.plans.publishing import publish
+from signalsieve.plans.publishing import publish, store_predictions
 from signalsieve.sources.run_log import RunLog
 from signalsieve.sources.scratch import scratch_folder
 from signalsieve.sources.tables import overwrite, read_table, table_path
@@ -33,10 +33,14 @@ def _new_log(spark: SparkSession) -> RunLog:
     return RunLog(spark, scratch_folder(spark, "run-log"))
 
 
-def _prepare_and_train(spark: SparkSession, data_dir: str, suite: str) -> suites.Outcome:
+def _prepared_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     folder = scratch_folder(spark, "prepared")
     preparation.prepare(read_table(spark, data_dir, "collisions"), folder)
-    train, test = preparation.read_sides(spark, folder)
+    return preparation.read_sides(spark, folder)
+
+
+def _prepare_and_train(spark: SparkSession, data_dir: str, suite: str) -> suites.Outcome:
+    train, test = _prepared_sides(spark, data_dir)
     return suites.run_suite(SUITES[suite], train, test, "full", _new_log(spark))
 
 
@@ -126,11 +130,18 @@ def tree_areas_by_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the two cheap models, publish them as model tables, and test them from those tables."""
     train, test = _train_and_test(spark, data_dir)
-    with training_set(train) as held:
-        models = {spec.name: held.fit(spec) for spec in SUITES["logistic-and-tree"]}
+    models = fit_each(SUITES["logistic-and-tree"], train)
     return compare_stored(test, *publish(spark, models, scratch_folder(spark, "published")))
 
 
+def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the two cheap models and store their output for each test row, ready for evaluation."""
+    train, test = _prepared_sides(spark, data_dir)
+    models = fit_each(SUITES["logistic-and-tree"], train)
+    stored = store_predictions(models, test, scratch_folder(spark, "predictions"), run_id=1)
+    return stored.drop("scored_at")
+
+
 def forest_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the random forest, then load it and store its scores for the test rows."""
     train, test = _train_and_test(spark, data_dir)

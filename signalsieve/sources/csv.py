@@ -16,7 +16,6 @@ from signalsieve.sources.tables import on_all_cores, small_frame
 ORIGIN = ("file_name", "split_start")
 
 SHEET_DIALECT = {
-    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -83,17 +82,19 @@ def read_measurements(spark: SparkSession, path: str) -> DataFrame:
 def write_sheet(sheet: DataFrame, path: str, order: Sequence[Column | str]) -> None:
     """Replace the file at ``path`` by a sorted report with a header.
 
-    Dashboards want one file under a fixed name. The report is computed in parallel and only
-    written by one task, and the old file stays until the new one is complete in scratch space.
+    Dashboards want one file under a fixed name. The report is sorted and turned into text in
+    parallel, in scratch space. The old file stays until only the parts' bytes remain to be joined.
     """
     spark = sheet.sparkSession
     staged = scratch_folder(spark, "sheet")
-    sheet.repartition(1).sortWithinPartitions(*order).write.options(**SHEET_DIALECT).csv(staged)
-    (part,) = (name for name in storage.list_names(spark, staged) if name.startswith("part-"))
-    storage.copy_file(spark, storage.child(staged, part), path)
+    sheet.orderBy(*order).write.options(**SHEET_DIALECT).csv(staged)
+    names = (name for name in storage.list_names(spark, staged) if name.startswith("part-"))
+    in_order = sorted(names, key=lambda name: int(name.split("-")[1]))
+    header = f"{','.join(sheet.columns)}\n".encode()
+    storage.write_file(spark, path, header, (storage.child(staged, name) for name in in_order))
 
 
 def read_sheet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a CSV file with a header; without a schema, every column is text."""
     storage.require(spark, path, "CSV sheet")
-    return spark.read.options(**SHEET_DIALECT, multiLine=True).csv(path, schema=schema)
+    return spark.read.options(**SHEET_DIALECT).csv(path, schema, header=True, multiLine=True)

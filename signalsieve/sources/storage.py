@@ -2,6 +2,8 @@
 
 import json
 import re
+from collections.abc import Iterable
+from contextlib import closing
 from typing import Any
 from urllib.parse import quote, unquote, urlsplit
 
@@ -30,6 +32,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _opened(spark: SparkSession, path: str) -> closing:
+    system, location = _locate(spark, path)
+    return closing(system.open(location))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, or a glob pattern matches one."""
     system, location = _locate(spark, path)
@@ -102,37 +109,28 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return files.agg(F.hex(checksum)).first()[0] or "empty"
 
 
+def write_file(spark: SparkSession, path: str, head: bytes, parts: Iterable[str] = ()) -> None:
+    """Write one file of ``head``, followed by the bytes of the files ``parts``."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as target:
+        target.write(head)
+        for part in parts:
+            with _opened(spark, part) as source:
+                source.transferTo(target)
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON file."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
+    write_file(spark, path, json.dumps(content).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """Read a small JSON file. One that is absent, or was cut short by a stop, gives None."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
+    if not is_file(spark, path):
         return None
-    stream = system.open(location)
+    with _opened(spark, path) as source:
+        content = bytes(source.readAllBytes())
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(content)
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()
-
-
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file over ``target``, keeping the source."""
-    delete_source, overwrite = False, True
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_locate(spark, source),
-        *_locate(spark, target),
-        delete_source,
-        overwrite,
-        spark._jsc.hadoopConfiguration(),
-    )

@@ -14,6 +14,7 @@ from signalsieve.operators.summaries import summarize
 from signalsieve.plans.dashboard import SUMMARY_BY_CLASS, Sheet
 from signalsieve.schema import LABEL
 from signalsieve.sources.merged import MergedTable, keyed_table
+from signalsieve.sources.scratch import cached
 from signalsieve.streaming.jobs import PORTION, StreamingJob
 
 
@@ -55,7 +56,9 @@ class LiveFeatureSummary(StreamingJob):
 
     def start(self, collisions: DataFrame) -> list[StreamingQuery]:
         def refresh(summaries: DataFrame, portion_no: int) -> None:
-            self.SHEET.write(summaries, self.folder)
+            # Sorting reads its input twice, which must not update the state twice.
+            with cached(summaries):
+                self.SHEET.write(summaries, self.folder)
 
         writer = summarize(labelled(collisions), [LABEL]).writeStream.outputMode("complete")
         return [self._launch(writer.foreachBatch(refresh), "summary")]

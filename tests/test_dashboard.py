@@ -23,7 +23,9 @@ def export(spark, awkward_dir, tmp_path):
     return run
 
 
-def test_each_sheet_is_one_sorted_file_with_a_header(export, awkward_dir):
+@pytest.mark.parametrize("in_one_part", [True, False])
+def test_each_sheet_is_one_sorted_file_with_a_header(export, awkward_dir, configure, in_one_part):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", in_one_part)
     sheets = export(table_path(awkward_dir, "run_log"))
 
     labels = ["", "0.0", "0.5", "1.0", "2.0", "Infinity", "NaN"]

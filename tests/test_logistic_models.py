@@ -148,3 +148,18 @@ def test_newton_search_recovers_from_a_start_that_overshoots():
             search = newton.advance(problem, search, terms)
     assert search.done
     assert search.weights == approx(newton.solve(problem, design, labels).weights, abs=1e-6)
+
+
+def test_stored_predictions_cover_every_test_row(spark, small_dir):
+    fitted, tested = support.sides(small_dir)
+    tested = tested.sort_values(ID)
+    found = train.held_out_predictions(spark, small_dir).toPandas().sort_values(ID)
+
+    (_, tree), (_, logistic) = found.groupby("model")
+    for rows in (tree, logistic):
+        signal = np.stack(rows.probability)[:, 1]
+        assert (list(rows[ID]), list(rows[LABEL])) == (list(tested[ID]), list(tested[LABEL]))
+        assert list(rows.prediction) == list(signal > 0.5)
+        assert support.roc_area(rows[LABEL], signal) > 0.8
+    margins = np.stack(logistic.raw_prediction)[:, 1]
+    assert margins == approx(ExactLogistic(fitted, PENALTY).margins(tested), abs=0.01)

@@ -39,7 +39,7 @@ def class_separation(rows: DataFrame) -> DataFrame:
 
 def _best_of_each_direction(points: pa.Table) -> pa.Table:
     lead = np.asarray(points["positives_before"]) - np.asarray(points["negatives_before"])
-    return points.take([lead.argmax(), lead.argmin()])
+    return points.take([lead.argmax(), lead.argmin()]) if len(points) else points
 
 
 def best_cuts(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 -- One point per distinct score, with the rows that score at least as much and the class totals.
 SELECT DISTINCT run_id, model, score,
-       count(*) FILTER (label = 1) OVER passing AS tp,
-       count(*) FILTER (label = 0) OVER passing AS fp,
-       count(*) FILTER (label = 1) OVER whole AS positives,
-       count(*) FILTER (label = 0) OVER whole AS negatives
+       (sum((label = 1)::INT) OVER passing)::BIGINT AS tp,
+       (sum((label = 0)::INT) OVER passing)::BIGINT AS fp,
+       (sum((label = 1)::INT) OVER whole)::BIGINT AS positives,
+       (sum((label = 0)::INT) OVER whole)::BIGINT AS negatives
 FROM scored_predictions
 WINDOW whole AS (PARTITION BY run_id, model),
        passing AS (PARTITION BY run_id, model ORDER BY score DESC)

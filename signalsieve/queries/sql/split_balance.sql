@@ -1,9 +1,9 @@
 WITH shares AS (
     SELECT column_name, split, value,
-           count(*) FILTER (split = 'train') OVER at_most
-               / nullif(count(*) FILTER (split = 'train') OVER whole, 0) AS train_share,
-           count(*) FILTER (split = 'test') OVER at_most
-               / nullif(count(*) FILTER (split = 'test') OVER whole, 0) AS test_share
+           sum((split = 'train')::INT) OVER at_most
+               / nullif(sum((split = 'train')::INT) OVER whole, 0) AS train_share,
+           sum((split = 'test')::INT) OVER at_most
+               / nullif(sum((split = 'test')::INT) OVER whole, 0) AS test_share
     FROM usable_collisions UNPIVOT (value FOR column_name IN (COLUMNS('^(label|f[0-9]+)$')))
     WINDOW whole AS (PARTITION BY column_name), at_most AS (PARTITION BY column_name ORDER BY value)
 )

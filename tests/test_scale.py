@@ -92,6 +92,18 @@ def test_wide_curves_add_up_over_slices_and_tallies(
     assert largest_share(curve) < 0.3
 
 
+@pytest.mark.parametrize(
+    "name", ["best_single_cuts", "feature_separation", "split_balance", "stored_model_evaluation"]
+)
+def test_results_are_the_same_in_many_slices(spark, awkward_dir, monkeypatch, name):
+    # A tied lowest value then becomes a cut, which leaves the slice below it empty.
+    monkeypatch.setattr(wide_curves, "ROWS_PER_DRAW", 2)
+
+    found = QUERIES[name](spark, awkward_dir).toArrow()
+
+    support.assert_same_rows(found, support.defined_result(name, awkward_dir))
+
+
 def test_a_hot_key_is_salted_when_the_lookup_is_too_large(spark, as_if_large, monkeypatch):
     rows = spark.range(9_000).selectExpr("id", "if(id % 3 > 0, 0, id) AS key")
     lookup = spark.range(9_000).selectExpr("id AS key", "-id AS found")

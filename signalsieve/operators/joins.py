@@ -19,10 +19,10 @@ def shuffle_width(frame: DataFrame) -> int:
 
 
 def measured_bytes(frame: DataFrame) -> int:
-    """The size of a table of numbers, strings and numeric arrays, counted from its rows."""
+    """The size of a table of numbers, strings, bytes and numeric arrays, counted from its rows."""
     row_bytes = F.lit(8 * (len(frame.columns) + 1)).cast("bigint")
     for name, data_type in frame.dtypes:
-        if data_type == "string":
+        if data_type in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
         elif data_type.startswith("array"):
             row_bytes += 8 * F.coalesce(F.array_size(name), F.lit(0))

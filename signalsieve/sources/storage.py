@@ -55,9 +55,14 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"The {what} is missing: nothing at {path}")
 
 
-def _as_folder(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its store and working folder spelled out, so it means the same everywhere."""
     system, location = _locate(spark, path)
-    return child(system.makeQualified(location).toString(), "")
+    return system.makeQualified(location).toString()
+
+
+def _as_folder(spark: SparkSession, path: str) -> str:
+    return child(qualified(spark, path), "")
 
 
 def require_apart(spark: SparkSession, *paths: str) -> None:

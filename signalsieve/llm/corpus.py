@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalsieve.operators.joins import BROADCAST_BYTES, measured_bytes, shuffle_width
@@ -70,3 +70,24 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 def draw(key: str, seed: int) -> Column:
     """A number from 0 to below 1 that looks random, but follows from the key and the seed."""
     return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / float(1 << 53)
+
+
+def with_group_minimum(
+    rows: DataFrame, key: str, value: Column | str, name: str, spread_by: str
+) -> DataFrame:
+    """Add to each row, as ``name``, the smallest ``value`` among the rows with its ``key``.
+
+    The key is salted with ``spread_by``, so a huge group never meets in one task. ``rows`` is
+    read twice, and its key must not be null.
+    """
+    salted = rows.withColumn("salt", shard_of(shuffle_width(rows), spread_by))
+    by_salt = salted.groupBy(key, "salt").agg(F.min(value).alias(name))
+    smallest = by_salt.withColumn(name, F.min(name).over(Window.partitionBy(key)))
+    return salted.join(smallest, [key, "salt"]).drop("salt")
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` is not among the rejected ones."""
+    ids = broadcast_if_small(stored(rejected.select("doc_id"), "rejected"))
+    docs = one_row_per_id(docs)
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")

@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalsieve.llm import corpus, ragged
 from signalsieve.operators.joins import join_lookup
@@ -23,6 +24,7 @@ from signalsieve.operators.joins import join_lookup
 HASHED = "doc_id bigint, n_lines bigint, lines array<struct<high:bigint, low:bigint, position:int>>"
 JUDGED = "high bigint, low bigint, doc_id bigint, position int, settled boolean"
 BITMAPS = "doc_id bigint, n_lines bigint, n_dropped bigint, keep_bitmap binary"
+KEPT = "doc_id bigint, n_lines bigint, n_dropped bigint, kept_text string"
 
 
 def keep_bitmaps(
@@ -76,17 +78,21 @@ def unpack_bitmap(bitmap: bytes, n_lines: int) -> np.ndarray:
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Per document ``doc_id``, ``n_lines``, ``n_dropped`` and ``kept_text``, joined by line feeds.
+    """Per document ``doc_id``, ``n_lines``, ``n_dropped``, ``kept_text`` and ``others``.
 
-    Only bitmaps that drop a line are joined, so while they are few the texts are not shuffled.
-    A document without a bitmap keeps all its lines.
+    The kept lines are joined by line feeds, and ``others`` is a struct of all columns of ``docs``
+    but the text. A document without a bitmap keeps all its lines. Only bitmaps that drop a line
+    are joined, so while they are few the texts are not shuffled.
     """
     changes = bitmaps.where("n_dropped > 0").select("doc_id", "keep_bitmap")
     changes = corpus.broadcast_if_small(corpus.stored(changes, "line-bitmaps"))
-    marked = corpus.texts(docs).join(changes, "doc_id", "left")
-    return marked.mapInArrow(
-        _keep_lines, "doc_id bigint, n_lines bigint, n_dropped bigint, kept_text string"
+    rows = corpus.one_row_per_id(docs).select(
+        F.col("doc_id").cast("bigint"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.struct("*").dropFields("text").alias("others"),
     )
+    schema = StructType.fromDDL(KEPT).add(rows.schema["others"])
+    return rows.join(changes, "doc_id", "left").mapInArrow(_keep_lines, schema)
 
 
 def _split_lines(batch: pa.RecordBatch) -> list[list[bytes]]:
@@ -149,5 +155,6 @@ def _keep_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_lines": [len(lines) for lines in documents],
                 "n_dropped": [len(lines) - len(left) for lines, left in zip(documents, kept)],
                 "kept_text": pa.array(map(b"\n".join, kept), pa.binary()).view(pa.string()),
+                "others": batch["others"],
             }
         )

@@ -144,11 +144,11 @@ def pack(
     return placed.select("doc_id", position, "ids").mapInArrow(cut, PIECES)
 
 
-def boundary_records(pieces: DataFrame) -> DataFrame:
-    """The pieces with ``ids_crc32``, the unsigned checksum of their ids, in place of the ids."""
+def boundary_records(pieces: DataFrame, *more: str) -> DataFrame:
+    """Where each piece lies, the unsigned checksum ``ids_crc32`` of its ids, and ``more``."""
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more
     )
 
 

@@ -1,12 +1,27 @@
 """The text operators applied to the tables of a data folder, each as a function of both.
 
-Where an operator gives text, its query gives a digest, so that results can be compared cheaply.
+Where an operator gives back text that it has cut, its query gives a digest of that text, so that
+results can be compared cheaply.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalsieve.llm import line_dedup, packing, substring_dedup, suffix_dedup
+from signalsieve.llm import (
+    decontamination,
+    html_text,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+    warc_reader,
+    warc_writer,
+)
+from signalsieve.llm.positional_index import PositionalIndex
+from signalsieve.sources.scratch import scratch_folder
 from signalsieve.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -20,15 +35,58 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.boundary_records(pieces)
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in a run of 10 words of a benchmark item."""
+    index = PositionalIndex.build(read_table(spark, data_dir, "documents"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.contamination(index, benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict them for all."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.train(docs.where(~held_out))
+    predicted = language_id.identify(docs, model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of 4-word shingles have a similarity of 0.85 or more."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_join.similarity_classes(docs, shingle_words=4, threshold=0.85)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality rules from the labelled documents, and judge all documents by them."""
+    docs = read_table(spark, data_dir, "documents")
+    rules = quality.learn_rules(docs, read_table(spark, data_dir, "labels"))
+    judged = quality.judge(docs, rules, min_words=50, max_repeat_percent=50)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "reason")
+
+
 def shared_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a line of 20 characters that 3 documents share only in the last of them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     bitmaps = line_dedup.keep_bitmaps(docs, min_length=20, min_documents=3, keep_in_largest=True)
     kept = line_dedup.apply_bitmaps(docs, bitmaps)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return kept.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every page as its title and its visible text."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
 def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 words that occurs more than once in the corpus."""
     docs = read_table(spark, data_dir, "documents")
@@ -44,3 +102,17 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     n_spans = F.size("spans").cast("bigint").alias("n_spans")
     digest = F.sha2("kept", 256).alias("kept_sha256")
     return kept.select("doc_id", "n_bytes", "n_removed", n_spans, digest)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, equal payloads once, and account for each page from the archives."""
+    pages = read_table(spark, data_dir, "pages")
+    archives = warc_writer.write_archives(pages, scratch_folder(spark, "archives"), 100)
+    entries = warc_reader.index_entries(warc_reader.list_members(archives))
+    return warc_reader.resolve_revisits(warc_reader.read_records(entries)).select(
+        F.col("page_id").cast("bigint"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("bigint"),
+    )

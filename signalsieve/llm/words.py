@@ -13,11 +13,16 @@ GOLDEN, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
 class Words(NamedTuple):
-    """Word ``i`` is ``vocabulary[codes[i]]``; ``bounds`` says which words make up each text."""
+    """Word ``i`` is ``vocabulary[codes[i]]``; ``bounds`` says which words make up each text.
+
+    ``starts`` and ``ends`` are the words' byte offsets in all the texts put together.
+    """
 
     vocabulary: np.ndarray
     codes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
     def digests(self) -> np.ndarray:
         """Two independent 64-bit hashes, as two rows, of each word of the vocabulary."""
@@ -40,7 +45,8 @@ def split_words(
     letters = np.frombuffer(raw.translate(None, separators), np.uint8)
     encoded = ragged.binaries(letters, ragged.bounds_of(ends - starts)).dictionary_encode()
     vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
-    return Words(vocabulary, encoded.indices.to_numpy(), np.searchsorted(starts, text_bounds))
+    bounds = np.searchsorted(starts, text_bounds)
+    return Words(vocabulary, encoded.indices.to_numpy(), bounds, starts, ends)
 
 
 def combine(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:

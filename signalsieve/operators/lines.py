@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from signalsieve.functions import text
 from signalsieve.functions.numbers import constant, is_binary, is_finite
+from signalsieve.operators.joins import join_lookup
 from signalsieve.schema import LABEL, MEASUREMENT, MEASUREMENT_SCHEMA
+from signalsieve.sources.scratch import materialize
 
 WIDTH = len(MEASUREMENT)
 FIELD_STATES = ("absent", "empty", "unreadable", "nan", "infinite", "finite")
@@ -80,6 +82,21 @@ def typed_if_usable(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     return lines.select(*keep, if_usable.alias("values")).select(*keep, *_as_columns("values"))
 
 
+def features_or_reason(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per line: its features if all are finite, else its text and a ``reason``.
+
+    The label may be anything, as lines that are to be classified needn't have one.
+    """
+    values = F.col("values")
+    are_finite = F.forall(F.slice(values, 2, WIDTH - 1), is_finite).eqNullSafe(True)
+    reason = F.when(F.size(values) != WIDTH, "wrong_width").when(~are_finite, "bad_feature")
+    checked = lines.withColumn("values", _values()).withColumn("reason", reason)
+    is_sound = F.col("reason").isNull()
+    return checked.withColumn("kept", F.when(is_sound, values)).select(
+        *keep, *_as_columns("kept")[1:], F.when(~is_sound, _line()).alias("line_text"), "reason"
+    )
+
+
 def judged(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per line, with ``verdict`` 'accepted' or 'rejected'.
 
@@ -146,15 +163,39 @@ def field_profile(lines: DataFrame, group: str) -> DataFrame:
     )
 
 
-def file_outlines(lines: DataFrame, file: str, order: Column | str) -> DataFrame:
-    """Each file's line count and unpacked size, and the width and label of its first line."""
-    first = F.trim(F.min_by("line_text", order))
-    return lines.groupBy(file).agg(
+def _shape(first_line: Column) -> list[Column]:
+    first = F.trim(first_line)
+    label = F.substring_index(first, ",", 1)
+    return [text.field_count(first).alias("first_width"), label.alias("first_label")]
+
+
+def file_outlines(lines: DataFrame) -> DataFrame:
+    """Each file's line count and unpacked size, and the width and label of its first line.
+
+    ``lines`` are those of a text scan. Only a file's first split has its lines' shapes taken.
+    """
+    opening = F.when(F.col("split_start") == 0, F.struct("serial", *_shape(_line())))
+    shapes = lines.withColumn("serial", F.monotonically_increasing_id()).select(
+        "file_name", (F.octet_length(_line()) + 1).alias("size"), opening.alias("shape")
+    )
+    files = shapes.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.sum("size").alias("size_bytes"),
+        F.min("shape").alias("first"),
+    )
+    return files.select("*", "first.first_width", "first.first_label").drop("first")
+
+
+def archive_outlines(lines: DataFrame, file: str, line_id: str) -> DataFrame:
+    """Like ``file_outlines`` for stored lines. Aggregating only numbers spares sorting the text."""
+    files = lines.groupBy(file).agg(
         F.count("*").alias("line_count"),
-        F.sum(F.octet_length("line_text") + 1).alias("size_bytes"),
-        text.field_count(first).alias("first_width"),
-        F.substring_index(first, ",", 1).alias("first_label"),
+        F.sum(F.octet_length(_line()) + 1).alias("size_bytes"),
+        F.min(line_id).alias(line_id),
     )
+    texts = lines.select(line_id, "line_text")
+    firsts = join_lookup(texts, materialize(files, "files"), [line_id], spread_by=line_id)
+    return firsts.select(file, "line_count", "size_bytes", *_shape(_line()))
 
 
 def is_unfinished() -> Column:
@@ -180,5 +221,5 @@ def with_status(files: DataFrame, outlines: DataFrame, key: str) -> DataFrame:
 
 def check_deliveries(deliveries: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Give each listed delivery the outline of its lines and a status."""
-    outlines = file_outlines(raw_lines, "delivery_id", "line_id")
+    outlines = archive_outlines(raw_lines, "delivery_id", "line_id")
     return with_status(deliveries.select("delivery_id", "file_name"), outlines, "delivery_id")

@@ -41,8 +41,8 @@ class Screened:
 
 def check_csv(spark: SparkSession, source: str) -> DataFrame:
     """Outline every file at ``source``, and say whether it looks loadable."""
-    found = csv.read_lines(spark, source).withColumn("serial", F.monotonically_increasing_id())
-    outlines = lines.file_outlines(found, "file_name", F.struct("split_start", "serial"))
+    found = csv.read_lines(spark, source)
+    outlines = lines.file_outlines(found)
     # A scan passes over empty files, but Spark's listing has them.
     listed = small_frame(spark, zip(found.inputFiles()), "file_name string")
     plain = {"file_name": csv.plain_path("file_name")}
@@ -71,19 +71,19 @@ def load_csv(
 ) -> Loaded:
     """Load headerless CSV files into a full table and a sample of its head.
 
-    Every line that isn't blank gives a row, with null for what can't be read, and gets its
-    position in the input as its id. The files are unpacked and parsed only once.
+    Every line that isn't blank gives a row, with null for what can't be read. Its id is its
+    position in the input, its ``batch_id`` the number of its file and its ``recorded_at`` that
+    file's time. With 0 ``files`` the rows are written as they come, without a shuffle.
     """
     storage.require_apart(spark, source, table_path, sample_path)
-    typed = lines.typed_leniently(lines.non_blank(finished_lines(spark, source)), csv.ORIGIN)
-    with csv.numbered(typed, ID) as numbered:
-        count, malformed = numbered.agg(F.count("*"), F.count_if("is_malformed")).first()
-        rows = numbered.select(ID, *MEASUREMENT)
-        sample, table = run_concurrently(
-            spark,
-            lambda: _write_and_preview(rows.where(F.col(ID) <= sample_rows), sample_path),
-            lambda: overwrite(into_files(rows, files, count), table_path),
-        )
+    typed = csv.numbered(lines.non_blank(finished_lines(spark, source)), lines.typed_leniently)
+    rows = typed.select(ID, "batch_id", "recorded_at", *MEASUREMENT)
+    (count, malformed), sample, table = run_concurrently(
+        spark,
+        typed.agg(F.count("*"), F.count_if("is_malformed")).first,
+        lambda: _write_and_preview(rows.where(F.col(ID) <= sample_rows), sample_path),
+        lambda: overwrite(into_files(rows, files), table_path),
+    )
     log.info("Loaded %d rows, of which %d came from malformed lines", count, malformed)
     return Loaded(table, sample, count, malformed)
 

@@ -17,32 +17,37 @@ from signalsieve.sources.tables import into_files, overwrite, read_parquet
 
 SIDE_FILES = 32
 SCALER_SAMPLE_PERCENT = 20
-MAX_LOGGED_LABELS = 100
 SIDES = ("train", "test")
 SCALER_FILE = "_scaler.json"
+LABEL_COUNTS = "_label_counts"
 
 log = logging.getLogger(__name__)
 
 
 @dataclasses.dataclass(frozen=True)
 class Prepared:
-    """Both sides as read back, told apart by ``split``, and where the input's rows went."""
+    """Both sides as read back, told apart by ``split``, and where the input's rows went.
+
+    ``label_counts`` has the ``row_count`` of every label of the input, in order.
+    """
 
     vectors: DataFrame
+    label_counts: DataFrame
     side_rows: dict[str, int]
     left_out_rows: int
 
 
-def _report_labels(rows: DataFrame) -> int:
-    """Log each label's rows, in order, and return the number of all rows."""
-    counts = rows.rollup(LABEL).agg(F.count("*").alias("size"), F.grouping(LABEL).alias("is_total"))
-    leading = counts.orderBy(F.desc("is_total"), LABEL).take(1 + MAX_LOGGED_LABELS)
-    total = leading[0].size if leading else 0
-    for label, size, _ in leading[1:]:
-        log.info("Label %s: %d rows", label, size)
-    if unlisted := total - sum(row.size for row in leading[1:]):
-        log.warning("Further labels: %d rows. Is the label column the right one?", unlisted)
-    return total
+def _report_labels(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Store the rows of each label, however many labels there are. Returns that and their sum."""
+    path = storage.child(folder, LABEL_COUNTS)
+    counts = rows.groupBy(LABEL).agg(F.count("*").alias("row_count"))
+    counts = overwrite(counts.orderBy(LABEL), path)
+    kinds = (f"{LABEL} = 0", f"{LABEL} = 1", "true")
+    sums = (f"coalesce(sum(row_count) FILTER (WHERE {kind}), 0)" for kind in kinds)
+    background, signal, total = counts.selectExpr(*sums).first()
+    log.info("Label 0.0: %d rows. Label 1.0: %d rows", background, signal)
+    log.info("Other labels: %d rows. %s lists every label", total - background - signal, path)
+    return counts.orderBy(LABEL), total
 
 
 def prepare(
@@ -56,20 +61,23 @@ def prepare(
     require_measurement(rows)
     kept = usable(rows)
     fitted_on = kept.where(~is_test() if fit_on_train else sample_bucket() < SCALER_SAMPLE_PERCENT)
-    total, scaler = run_concurrently(
-        rows.sparkSession, lambda: _report_labels(rows), lambda: fit_unit_deviation(fitted_on)
-    )
-    placed = into_files(kept.select(ID, LABEL, *scaler.columns), files, total)
+    scaler = fit_unit_deviation(fitted_on)
+    placed = into_files(kept.select(ID, LABEL, *scaler.columns), files)
     vectors = splitting.by_hash(with_vector(scaler.transform(placed)))
 
     written = overwrite(vectors, folder, partition_by=["split"])
+    (label_counts, total), sizes = run_concurrently(
+        rows.sparkSession,
+        lambda: _report_labels(rows, folder),
+        written.groupBy("split").count().collect,
+    )
     scaler_path = storage.child(folder, SCALER_FILE)
     storage.write_json(rows.sparkSession, scaler_path, dataclasses.asdict(scaler))
 
-    side_rows = dict.fromkeys(SIDES, 0) | dict(written.groupBy("split").count().collect())
+    side_rows = dict.fromkeys(SIDES, 0) | dict(sizes)
     left_out = total - sum(side_rows.values())
     log.info("Wrote %d train and %d test rows; %d rows are left out", *side_rows.values(), left_out)
-    return Prepared(written, side_rows, left_out)
+    return Prepared(written, label_counts, side_rows, left_out)
 
 
 def read_scaler(spark: SparkSession, folder: str) -> Scaler:

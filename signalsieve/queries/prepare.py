@@ -31,13 +31,13 @@ def hash_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bernoulli_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every collision a seeded one-in-five chance of being drawn."""
-    collisions = read_table(spark, data_dir, "collisions")
+    collisions = read_table(spark, data_dir, "collisions", "batch_id")
     return sampling.bernoulli(collisions, 0.2, SEED).select(ID, "batch_id", *MEASUREMENT)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out each collision with a seeded one-in-five chance."""
-    collisions = read_table(spark, data_dir, "collisions")
+    collisions = read_table(spark, data_dir, "collisions", "batch_id")
     return splitting.at_random(collisions, SEED).select(ID, "batch_id", LABEL, "split")
 
 

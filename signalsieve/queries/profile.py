@@ -31,18 +31,18 @@ def features_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_merge_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily summaries, and from these alone give the overall summary as of each day."""
-    daily = summaries.daily_summaries(read_table(spark, data_dir, "collisions"))
+    daily = summaries.daily_summaries(read_table(spark, data_dir, "collisions", "recorded_at"))
     return summaries.summaries_as_of(overwrite(daily, scratch_folder(spark, "daily-summaries")))
 
 
 def skipped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of each batch as kept for training or left out for a reason."""
-    return cleaning.skipped_rows(read_table(spark, data_dir, "collisions"), "batch_id")
+    return cleaning.skipped_rows(read_table(spark, data_dir, "collisions", "batch_id"), "batch_id")
 
 
 def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features have shifted, stuck or died in which batch."""
-    return profiling.drift(read_table(spark, data_dir, "collisions"), "batch_id")
+    return profiling.drift(read_table(spark, data_dir, "collisions", "batch_id"), "batch_id")
 
 
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:

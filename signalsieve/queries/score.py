@@ -37,7 +37,7 @@ def tree_leaf_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortlist the ten collisions of each batch that a linear model finds most like signal."""
-    rows = scorable(read_table(spark, data_dir, "collisions"))
+    rows = scorable(read_table(spark, data_dir, "collisions", "batch_id"))
     return linear.highest_margins(rows, read_table(spark, data_dir, "linear_models"), "batch_id")
 
 

@@ -1,36 +1,42 @@
 """CSV files: the headerless measurements that come in, and the sheets that go out."""
 
-import itertools
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalsieve.operators.joins import join_lookup
-from signalsieve.schema import MEASUREMENT, MEASUREMENT_SCHEMA
+from signalsieve.functions.text import is_blank
+from signalsieve.operators import sampling
+from signalsieve.operators.joins import shuffle_width
+from signalsieve.schema import ID, MEASUREMENT, MEASUREMENT_SCHEMA
 from signalsieve.sources import storage
-from signalsieve.sources.scratch import cached, scratch_folder
-from signalsieve.sources.tables import on_all_cores, small_frame
+from signalsieve.sources.scratch import materialize
+from signalsieve.sources.tables import in_utc, on_all_cores
 
-ORIGIN = ("file_name", "split_start")
+ORIGIN = ("file_name", "split_start", "recorded_at")
+# The endings of the compressed files that Spark can't split.
+UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst)$"
+BYTE_ORDER_MARK = "\ufeff"
 
 SHEET_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With these, a quoted empty text isn't read as null, nor a carriage return as a line's end.
+EXACT_TEXT = {"nullValue": "\0null\0", "lineSep": "\n"}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of plain or compressed files as ``line_text``, with the ORIGIN of each.
 
-    Spark reads a gzip file in one task, so large inputs should come as many files, or unpacked.
+    ``recorded_at`` is the time at which the line's file was last changed.
     """
     storage.require(spark, path, "CSV input")
     return spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").alias("recorded_at"),
         F.col("value").alias("line_text"),
     )
 
@@ -40,29 +46,50 @@ def plain_path(uri: str) -> Column:
     return F.expr(f"url_decode(replace(replace(`{uri}`, ':///', ':/'), '+', '%2B'))")
 
 
-@contextmanager
-def numbered(lines: DataFrame, name: str) -> Iterator[DataFrame]:
-    """Number rows from 1 by file name and position in the file, without a sort or a shuffle.
+def numbered(
+    lines: DataFrame, parse: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+) -> DataFrame:
+    """Give lines an id from 1, by file name and position, and their file's number as ``batch_id``.
 
-    ``lines`` is the result of ``read_lines``, filtered or projected at will but with its ORIGIN.
-    It is read once and held for the block. Only one count per file split is collected, as many
-    as Spark itself lists to plan the scan.
+    ``lines`` is the result of ``read_lines``, filtered at will. ``parse`` turns lines into rows,
+    keeping the columns that it is given. The files are read once, and the rows stored with their
+    place in their file split. Only the unpacking of a gzip file is left to a single task.
     """
-    with cached(lines.withColumn("_serial", F.monotonically_increasing_id())) as held:
-        splits = sorted(held.groupBy(*ORIGIN).agg(F.min("_serial"), F.count("*")).collect())
-        starts = itertools.accumulate((count for *_, count in splits), initial=1)
-        shifts = small_frame(
-            lines.sparkSession,
-            ((*origin, start - first) for (*origin, first, _), start in zip(splits, starts)),
-            "file_name string, split_start bigint, _shift bigint",
+    place = {"_serial": F.monotonically_increasing_id()}
+    is_packed = F.col("file_name").rlike(UNSPLITTABLE)
+    unpacked = lines.where(is_packed).withColumns(place)
+    spread = unpacked.repartition(shuffle_width(lines), F.shiftright("_serial", 8))
+    placed = lines.where(~is_packed).withColumns(place).union(spread)
+    rows = materialize(parse(placed, [*ORIGIN, *place]) if parse else placed, "loaded-rows")
+
+    split = F.xxhash64("file_name", "split_start")
+    so_far = F.sum("size").over(Window.orderBy("file_name", "split_start"))
+    splits = (
+        rows.groupBy("file_name", "split_start")
+        .agg(F.min("_serial").alias("first"), F.count("*").alias("size"))
+        .select(
+            split.alias("_split"),
+            (so_far - F.col("size") - F.col("first") + 1).alias("_shift"),
+            F.dense_rank().over(Window.orderBy("file_name")).cast("bigint").alias("batch_id"),
         )
-        shifted = join_lookup(held, shifts, ORIGIN, spread_by="_serial")
-        yield shifted.select((F.col("_serial") + F.col("_shift")).alias(name), *lines.columns)
+    )
+    # Three numbers per file split: less than Spark itself holds of each to plan the scan.
+    shifted = in_utc(rows).join(F.broadcast(splits), split == F.col("_split"))
+    others = (name for name in rows.columns if name not in ("split_start", *place))
+    return shifted.select((F.col("_serial") + F.col("_shift")).alias(ID), "batch_id", *others)
+
 
+def restore_files(raw_lines: DataFrame, path: str, head: int = sampling.SAMPLE_ROWS) -> None:
+    """Write archived lines out as CSV files, of which the first by name hold the ``head`` earliest.
 
-def restore_files(raw_lines: DataFrame, path: str) -> None:
-    """Write archived lines out as CSV files which, taken by name, keep the order of arrival."""
-    raw_lines.orderBy("line_id").select("line_text").write.text(path)
+    Nothing is sorted by arrival, and blank lines don't count towards the head.
+    """
+    text, order = F.col("line_text"), sampling.Order(F.col("line_id"))
+    in_head = sampling.among_first(raw_lines.where(~is_blank(text)), order, lambda total: head)
+    # A reader drops this mark from a file's first line, so such a line gets a blank one before it.
+    guarded = F.when(text.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), text)).otherwise(text)
+    for name, chosen in {"head": in_head, "rest": ~in_head}.items():
+        raw_lines.where(chosen).select(guarded).write.text(storage.child(path, name))
 
 
 def write_measurements(rows: DataFrame, path: str) -> None:
@@ -82,19 +109,19 @@ def read_measurements(spark: SparkSession, path: str) -> DataFrame:
 def write_sheet(sheet: DataFrame, path: str, order: Sequence[Column | str]) -> None:
     """Replace the file at ``path`` by a sorted report with a header.
 
-    Dashboards want one file under a fixed name. The report is sorted and turned into text in
-    parallel, in scratch space. The old file stays until only the parts' bytes remain to be joined.
+    Dashboards want one file under a fixed name, and one file has one writer: a task, which builds
+    it beside the old one. It then takes the old one's place in one step.
     """
     spark = sheet.sparkSession
-    staged = scratch_folder(spark, "sheet")
-    sheet.orderBy(*order).write.options(**SHEET_DIALECT).csv(staged)
-    names = (name for name in storage.list_names(spark, staged) if name.startswith("part-"))
-    in_order = sorted(names, key=lambda name: int(name.split("-")[1]))
-    header = f"{','.join(sheet.columns)}\n".encode()
-    storage.write_file(spark, path, header, (storage.child(staged, name) for name in in_order))
+    with storage.staging_beside(spark, path) as staged:
+        whole = sheet.repartition(1).sortWithinPartitions(*order)
+        whole.write.options(**SHEET_DIALECT, maxRecordsPerFile=0).csv(staged, header=True)
+        (name,) = (name for name in storage.list_names(spark, staged) if name.startswith("part-"))
+        storage.move_over(spark, storage.child(staged, name), path)
 
 
 def read_sheet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a CSV file with a header; without a schema, every column is text."""
+    """Read back exactly what ``write_sheet`` wrote or, without a schema, any CSV file as text."""
     storage.require(spark, path, "CSV sheet")
-    return spark.read.options(**SHEET_DIALECT).csv(path, schema, header=True, multiLine=True)
+    reader = spark.read.options(**SHEET_DIALECT, **(EXACT_TEXT if schema else {}))
+    return reader.csv(path, schema, header=True, multiLine=True)

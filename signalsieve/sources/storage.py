@@ -1,9 +1,11 @@
 """File operations through Hadoop, so that paths may lie on any store that Spark can reach."""
 
 import json
+import os
 import re
-from collections.abc import Iterable
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 from urllib.parse import quote, unquote, urlsplit
 
@@ -114,19 +116,48 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return files.agg(F.hex(checksum)).first()[0] or "empty"
 
 
-def write_file(spark: SparkSession, path: str, head: bytes, parts: Iterable[str] = ()) -> None:
-    """Write one file of ``head``, followed by the bytes of the files ``parts``."""
-    system, location = _locate(spark, path)
-    with closing(system.create(location, True)) as target:
-        target.write(head)
-        for part in parts:
-            with _opened(spark, part) as source:
-                source.transferTo(target)
+@contextmanager
+def staging_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new hidden folder next to ``path``, on the same store, which goes when the block ends."""
+    system, location = _locate(spark, qualified(spark, path))
+    folder = child(location.getParent().toString(), f".staging-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        system.delete(_locate(spark, folder)[1], True)
+
+
+def move_over(spark: SparkSession, staged: str, path: str) -> None:
+    """Let the file ``staged`` take the place of ``path``, so that readers see either one whole."""
+    if exists(spark, path) and not is_file(spark, path):
+        raise OverlapError(f"{path} is a folder; not replacing it by a file")
+    (system, source), (_, target) = (_locate(spark, qualified(spark, at)) for at in (staged, path))
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    if system.getUri().getScheme() == "file":
+        # Hadoop's local store would take two steps. It keeps a checksum file beside each file.
+        checksums = [hadoop.Path(at.getParent(), f".{at.getName()}.crc") for at in (source, target)]
+        for old, new in ((source, target), checksums):
+            if os.path.exists(old.toUri().getPath()):
+                os.replace(old.toUri().getPath(), new.toUri().getPath())
+        return
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
 
 
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON file."""
-    write_file(spark, path, json.dumps(content).encode())
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as target:
+        target.write(json.dumps(content).encode())
+
+
+def replace_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Like ``write_json``, for a file whose old content must stay readable until then."""
+    with staging_beside(spark, path) as folder:
+        write_json(spark, child(folder, "next.json"), content)
+        move_over(spark, child(folder, "next.json"), path)
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:

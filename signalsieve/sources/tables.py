@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalsieve.schema import ID
+from signalsieve.schema import ID, require_columns
 from signalsieve.sources import storage
 
-MAX_ROWS_PER_FILE = 10_000_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, be it one Parquet file or a folder of them."""
@@ -24,9 +22,11 @@ def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
     return in_utc(spark.read.parquet(path))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder by its name."""
-    return read_parquet(spark, table_path(data_dir, name), f"{name} table")
+def read_table(spark: SparkSession, data_dir: str, name: str, *needed: str) -> DataFrame:
+    """Read a table of a data folder by its name, and fail if it lacks a ``needed`` column."""
+    table = read_parquet(spark, table_path(data_dir, name), f"{name} table")
+    require_columns(table, needed)
+    return table
 
 
 def in_utc(frame: DataFrame) -> DataFrame:
@@ -55,13 +55,9 @@ def overwrite(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def into_files(rows: DataFrame, files: int, row_count: int) -> DataFrame:
-    """Hash the rows by id into ``files`` partitions, unless that would make huge files.
-
-    A table that large already comes in more partitions than that, and is written as it comes,
-    without a shuffle.
-    """
-    return rows.repartition(files, ID) if row_count <= files * MAX_ROWS_PER_FILE else rows
+def into_files(rows: DataFrame, files: int) -> DataFrame:
+    """Hash the rows by id into ``files`` partitions; with 0, leave them as they come."""
+    return rows.repartition(files, ID) if files else rows
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 import csv
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from signalsieve.plans import dashboard
 from signalsieve.schema import FEATURES, LOG_KEY
-from signalsieve.sources.tables import read_table, table_path
+from signalsieve.sources.csv import read_sheet, write_sheet
+from signalsieve.sources.tables import read_table, small_frame, table_path
 from tests import support
 
 
@@ -59,3 +61,26 @@ def test_a_csv_log_with_mllib_headers_replaces_the_earlier_sheet(export, awkward
         ["1", "first", "0.75", "", ""],
         ["2", "second", "", "0.5", ""],
     ]
+
+
+def test_a_sheet_keeps_odd_text_and_stays_whole_when_its_rewrite_fails(spark, tmp_path):
+    path, schema = str(tmp_path / "sheet.csv"), "id bigint, text string"
+    rows = list(enumerate([None, "", " ", '""', "a\r\nb", "c\r", "\\", "#d, e", "null"]))
+    write_sheet(small_frame(spark, rows, schema), path, ["id"])
+    failing = spark.range(9).selectExpr("id", "string(assert_true(id < 8)) AS text")
+
+    with pytest.raises(SparkRuntimeException):
+        write_sheet(failing, path, ["id"])
+
+    assert read_sheet(spark, path, schema).collect() == rows
+    assert {file.name for file in tmp_path.iterdir()} <= {"sheet.csv", ".sheet.csv.crc"}
+
+
+def test_a_reader_of_the_old_sheet_is_not_cut_short(spark, tmp_path):
+    path = tmp_path / "sheet.csv"
+    write_sheet(spark.range(3), str(path), ["id"])
+
+    with path.open() as reader:
+        write_sheet(spark.range(1), str(path), ["id"])
+        assert reader.read() == "id\n0\n1\n2\n"
+    assert read_sheet(spark, str(path), "id bigint").collect() == [(0,)]

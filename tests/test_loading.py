@@ -4,12 +4,14 @@ import gzip
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from signalsieve.plans import loading
-from signalsieve.schema import ID, MEASUREMENT
+from signalsieve.queries import prepare, profile
+from signalsieve.schema import ID, MEASUREMENT, SchemaError
 from signalsieve.sources import csv
 from signalsieve.sources.storage import MissingInputError, OverlapError
-from signalsieve.sources.tables import read_table
+from signalsieve.sources.tables import read_table, small_frame
 from tests import support
 
 
@@ -52,6 +54,56 @@ def test_rows_are_numbered_through_files_and_their_splits(source, load, configur
     assert (loaded.rows, loaded.malformed_rows) == (310, 0)
 
 
+def test_parsing_one_gzip_file_is_spread_over_tasks_and_nothing_is_cached(spark, source):
+    (source / "a.csv.gz").write_bytes(gzip.compress(text(range(1, 20_001))))
+
+    def note_task(lines, keep):
+        return lines.select(*keep, "line_text", F.spark_partition_id().alias("task"))
+
+    rows = csv.numbered(csv.read_lines(spark, str(source)), note_task)
+
+    assert rows.where(f"{ID} = bigint(line_text)").count() == 20_000
+    assert rows.select("task").distinct().count() >= 8
+    assert not any(node in support.plan(rows) for node in ("InMemoryRelation", "SortMergeJoin"))
+
+
+def test_restored_files_keep_equal_lines_equal_and_the_earliest_first(spark, source, load):
+    marked = [(line_id, "\ufeff" + line(line_id)) for line_id in (90, 3, 70, 80, 1)]
+    arrived = [*marked, (2, " "), (9, line(9))]
+    archive = small_frame(spark, arrived, "line_id bigint, line_text string")
+
+    csv.restore_files(archive, str(source), head=3)
+    loaded = load(sample_rows=3)
+
+    labels = dict(loaded.table.select("f1", "label").collect())
+    assert labels == {9: 1} | dict.fromkeys([1, 3, 70, 80, 90])
+    assert sorted(row.f1 for row in loaded.sample.collect()) == [1, 3, 9]
+
+
+def test_the_loaded_table_feeds_the_queries_by_batch_and_day(spark, source, tmp_path):
+    (source / "a.csv").write_bytes(text(map(line, range(30))))
+    (source / "b.csv").write_bytes(text(map(line, range(70))))
+    data = str(tmp_path / "data")
+
+    loading.load_csv(spark, str(source), f"{data}/collisions.parquet", f"{data}/sample", files=2)
+
+    assert dict(prepare.random_split(spark, data).groupBy("batch_id").count().collect()) == {
+        1: 30,
+        2: 70,
+    }
+    assert 0 < prepare.bernoulli_sample(spark, data).count() < 50
+    assert profile.batch_drift(spark, data).count() == 2 * 18
+    assert profile.summary_merge_daily(spark, data).agg(F.max("value_count")).first() == (100,)
+
+
+def test_a_query_names_the_column_that_its_table_lacks(spark, tiny_dir, tmp_path):
+    bare = read_table(spark, tiny_dir, "collisions").drop("batch_id")
+    bare.write.parquet(str(tmp_path / "collisions.parquet"))
+
+    with pytest.raises(SchemaError, match="no column batch_id"):
+        prepare.random_split(spark, str(tmp_path))
+
+
 def test_malformed_lines_are_counted_and_kept(source, load, caplog):
     malformed = [",".join(MEASUREMENT), "1,2", line(3) + ",9", line("n/a")]
     (source / "a.csv").write_bytes(text([*malformed, line(""), line("-Infinity"), "  "]))

@@ -44,6 +44,16 @@ def test_vectors_equal_those_of_an_mllib_pipeline(spark, collisions, tiny_dir, t
     assert caplog.text.index("Label 0.0") < caplog.text.index("Label 1.0")
 
 
+def test_every_label_is_reported_however_many_there_are(spark, tmp_path):
+    features = (f"double(id) AS {name}" for name in FEATURES)
+    rows = spark.range(600).selectExpr(f"id AS {ID}", "double(1 - id % 150) AS label", *features)
+
+    prepared = preparation.prepare(rows, str(tmp_path / "prepared"), files=1)
+
+    assert prepared.label_counts.collect() == [(label, 4) for label in range(-148, 2)]
+    assert (prepared.vectors.count(), prepared.left_out_rows) == (8, 592)
+
+
 def test_test_rows_have_no_say_in_a_scaler_fitted_on_train(spark, collisions, tiny_dir, tmp_path):
     disturbed = collisions.withColumn("f1", F.col("f1") * F.when(is_test(), 1e6).otherwise(1))
     folder = str(tmp_path / "prepared")

@@ -21,7 +21,7 @@ from signalsieve.operators.wide_curves import wide_curves
 from signalsieve.schema import FEATURES, ID, LABEL, SEED
 from signalsieve.sources.scratch import cached
 
-MAX_ROWS_PER_PARTITION = 1_000_000
+MAX_ROWS_PER_PARTITION = 250_000
 SIGNAL_THRESHOLD = 0.5
 
 # Declaring the two classes spares every fit a pass to count them.
@@ -92,7 +92,7 @@ def partition_count(rows: int) -> int:
     Each pass costs time per row and per task, so the count first grows with the square root of
     the rows, in powers of two. Once partitions are full it grows with the rows.
     """
-    balanced = 1 << (math.isqrt(rows) // 160).bit_length()
+    balanced = 1 << (math.isqrt(rows) // 80).bit_length()
     return max(balanced, math.ceil(rows / MAX_ROWS_PER_PARTITION))
 
 

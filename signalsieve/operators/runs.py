@@ -22,14 +22,21 @@ def has_key() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LOG_KEY))
 
 
-def coerce(log: DataFrame) -> DataFrame:
+def further(log: DataFrame) -> list[Column]:
+    """The columns that a log has beyond the usual ones, whatever they are called."""
+    names = (name for name in log.columns if name not in ("entry_id", *LOG_KEY, *LOG_NUMBERS))
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
+
+
+def coerce(log: DataFrame, all_columns: bool = False) -> DataFrame:
     """The log with its seven numbers as doubles; whatever is no finite number becomes null."""
     numbers = (finite_number(F.col(name).cast("string")).alias(name) for name in LOG_NUMBERS)
-    return log.select("entry_id", *LOG_KEY, *numbers)
+    return log.select("entry_id", *LOG_KEY, *numbers, *(further(log) if all_columns else ()))
 
 
 def audit(log: DataFrame) -> DataFrame:
     """One row per faulty field, with the first problem that it has."""
+    log = log.select("entry_id", *(F.col(name).cast("string") for name in LOG_KEY + LOG_NUMBERS))
     stated = finite_number(F.col("accuracy"))
     fields = log.withColumns(
         {"is_header": is_header(), "sound_accuracy": F.when(stated.between(0, 1), stated)}
@@ -74,14 +81,31 @@ def rated_runs(log: DataFrame) -> DataFrame:
     )
 
 
+def _best_entry_id() -> Column:
+    """Aggregate over rated runs: the entry with the highest ROC area, on ties the earliest."""
+    return F.min(F.struct((-F.col("roc_auc")).alias("shortfall"), "entry_id"))["entry_id"]
+
+
+def standings(log: DataFrame) -> DataFrame:
+    """Every entry with its number of faulty fields, and whether it is its model's best run."""
+    problems = audit(log).groupBy("entry_id").agg(F.count("*").cast("int").alias("problem_count"))
+    best = rated_runs(log).groupBy("mode", "model").agg(_best_entry_id().alias("entry_id"))
+    return (
+        coerce(log)
+        .select("entry_id", "mode", "model", "accuracy", "roc_auc")
+        .join(problems, "entry_id", "left")
+        .join(best.select("entry_id", F.lit(True).alias("is_best")), "entry_id", "left")
+        .fillna({"problem_count": 0, "is_best": False})
+    )
+
+
 def leaderboard(runs: DataFrame) -> DataFrame:
     """Rank each mode's models by their best ROC area; ties share a place."""
-    best_first = F.struct((-F.col("roc_auc")).alias("shortfall"), "entry_id")
     models = runs.groupBy("mode", "model").agg(
         F.count("*").alias("run_count"),
         F.max("roc_auc").alias("best_roc_auc"),
         F.avg("roc_auc").alias("mean_roc_auc"),
-        F.min(best_first)["entry_id"].alias("best_entry_id"),
+        _best_entry_id().alias("best_entry_id"),
         F.max_by("roc_auc", "entry_id").alias("latest_roc_auc"),
     )
     models = materialize(models, "model-records")

@@ -61,10 +61,17 @@ SUMMARY_BY_CLASS = Sheet(
 )
 
 
-def export(rows: DataFrame, log_path: str, folder: str) -> list[Sheet]:
+def metrics_sheet(entries: DataFrame, all_columns: bool) -> tuple[Sheet, DataFrame]:
+    """The sheet of a run log and its content: the usual columns, or all that the log has."""
+    content = runs.coerce(entries, all_columns)
+    return Sheet(MODEL_METRICS.name, content.schema.toNullable().toDDL()), content
+
+
+def export(rows: DataFrame, log_path: str, folder: str, all_columns: bool = False) -> list[Sheet]:
     """Write the sheets and return those written; without a run log, that is all but one.
 
     The table is read once, for its summaries by class. The other figures follow from these.
+    With ``all_columns``, the metrics sheet passes on whatever further columns the log has.
     """
     spark = rows.sparkSession
     require_columns(rows, MEASUREMENT)
@@ -78,7 +85,7 @@ def export(rows: DataFrame, log_path: str, folder: str) -> list[Sheet]:
         SUMMARY_BY_CLASS: by_class,
     }
     if storage.exists(spark, log_path):
-        contents[MODEL_METRICS] = runs.coerce(read_any_log(spark, log_path))
+        contents.update([metrics_sheet(read_any_log(spark, log_path), all_columns)])
     else:
         log.warning("There is no run log at %s, so %s is left out", log_path, MODEL_METRICS.name)
 
@@ -92,6 +99,9 @@ def read_numbers(spark: SparkSession, folder: str, sheets: Iterable[Sheet]) -> D
 
     def numbers(sheet: Sheet) -> DataFrame:
         content = sheet.read(spark, folder)
+        if "entry_id" in content.columns:
+            # One task reads the file, but all share the work on its entries.
+            content = content.repartition("entry_id")
 
         def key(name: str) -> Column:
             return (F.col(name) if name in content.columns else F.lit(None)).cast(ROW_KEYS[name])

@@ -12,7 +12,7 @@ from signalsieve.operators.curves import signal_output
 from signalsieve.operators.joins import join_lookup
 from signalsieve.schema import ID, LOG_KEY, MEASUREMENT, MEASUREMENT_SCHEMA, RUN
 from signalsieve.sources.merged import MergedTable, keyed_table
-from signalsieve.sources.run_log import TYPED_SCHEMA
+from signalsieve.sources.run_log import TYPED_SCHEMA, read_log
 from signalsieve.sources.storage import child, fingerprint
 from signalsieve.sources.tables import overwrite, read_table, table_path
 
@@ -132,7 +132,7 @@ def merge_from(spark: SparkSession, data_dir: str, source: str, folder: str) ->
 
     Returns that table. The load is named after its files, so a repeat doubles no rejected rows.
     """
-    load = read_table(spark, data_dir, source)
+    load = read_log(spark, data_dir) if source == "run_log" else read_table(spark, data_dir, source)
     if source == "deliveries":
         table = DeliveredMeasurements(spark, folder)
         table.load(load, read_table(spark, data_dir, "raw_lines"))

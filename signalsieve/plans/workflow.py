@@ -2,7 +2,6 @@
 
 import logging
 import uuid
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,14 +61,13 @@ class Workflow:
         return pending
 
     def results(self) -> DataFrame:
-        """Each model's latest exported accuracy and ROC area, with the counts of this run."""
+        """The exported accuracy and ROC area of this input's models, with its counts."""
         receipts = self._receipts(self._source_state())
         if len(receipts) < len(STAGES):
             raise UnfinishedStageError(f"The stage {STAGES[len(receipts)]} has not finished")
         return (
             dashboard.MODEL_METRICS.read(self.spark, self._path("dashboard"))
-            .groupBy("model")
-            .agg(*(F.max_by(name, "entry_id").alias(name) for name in ("accuracy", "roc_auc")))
+            .where(F.col("entry_id").isin(*receipts["train"]["entry_ids"].values()))
             .select(
                 "model",
                 F.lit(receipts["check"]["line_count"]).cast("bigint").alias("line_count"),
@@ -105,14 +103,15 @@ class Workflow:
         require_columns(archive, ("line_id", "delivery_id", "line_text"))
         return archive.select(
             F.col("line_id").alias(ID),
+            F.col("delivery_id").alias("batch_id"),
             F.col("delivery_id").cast("string").alias("file_name"),
             "line_text",
         )
 
-    def _numbered_lines(self) -> AbstractContextManager[DataFrame]:
+    def _numbered_lines(self) -> DataFrame:
         if self.archived:
-            return nullcontext(self._archive())
-        return csv.numbered(loading.finished_lines(self.spark, self.source), ID)
+            return self._archive()
+        return csv.numbered(loading.finished_lines(self.spark, self.source))
 
     def _measurements(self) -> DataFrame:
         path = self._path("lines", "verdict=accepted")
@@ -120,7 +119,7 @@ class Workflow:
 
     def _check(self) -> dict:
         if self.archived:
-            files = lines.file_outlines(self._archive(), "file_name", ID)
+            files = lines.archive_outlines(self._archive(), "file_name", ID)
         else:
             files = loading.check_csv(self.spark, self.source).where(~lines.is_unfinished())
         line_count, suspect_files = files.agg(
@@ -132,8 +131,8 @@ class Workflow:
         return {"line_count": line_count, "suspect_files": suspect_files}
 
     def _load(self) -> dict:
-        with self._numbered_lines() as numbered:
-            outcome = loading.screen_lines(numbered, self._path("lines"), [ID, "file_name"])
+        origin = [ID, "batch_id", "file_name"]
+        outcome = loading.screen_lines(self._numbered_lines(), self._path("lines"), origin)
         return {"quarantined": outcome.reasons}
 
     def _prepare(self) -> dict:
@@ -144,7 +143,7 @@ class Workflow:
         run_log = RunLog(self.spark, self._path("run_log"))
         options = suites.RunOptions(resume=True)
         outcome = suites.run_suite(MODELS, train, test, "full", run_log, options).complete()
-        return {"trained": [entry["model"] for entry in outcome.entries]}
+        return {"entry_ids": outcome.entry_ids}
 
     def _export(self) -> dict:
         rows = self._measurements()

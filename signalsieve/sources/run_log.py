@@ -1,16 +1,17 @@
 """The log of finished models."""
 
 import time
+import uuid
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalsieve.schema import LOG_KEY, LOG_NUMBERS
+from signalsieve.operators import runs
+from signalsieve.schema import LOG_KEY, LOG_NUMBERS, TABLE_SCHEMAS, require_columns
 from signalsieve.sources import csv, storage
-from signalsieve.sources.merged import VERSION_NAME, keyed_table
-from signalsieve.sources.tables import read_parquet, small_frame
+from signalsieve.sources.tables import read_parquet, small_frame, table_path
 
 # The columns that every kind of run log has once its numbers are typed.
 TYPED_COLUMNS = {
@@ -25,12 +26,17 @@ DETAIL_COLUMNS = {
     "test_rows": "bigint",
     "fit_seconds": "double",
     "eval_seconds": "double",
+    "parallelism": "bigint",
     "f1_binary": "double",
     "average_precision": "double",
 }
 # MLlib's metric names, which CSV logs may use as headers.
 HEADER_ALIASES = {"weightedPrecision": "weighted_precision", "weightedRecall": "weighted_recall"}
 
+ENTRY_KEY = "_key"
+STORED_SCHEMA = f"{TABLE_SCHEMAS['run_log']}, {ENTRY_KEY} string"
+FOLDER_PREFIX = "entries-"
+
 
 def _schema(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
@@ -39,32 +45,89 @@ def _schema(columns: Mapping[str, str]) -> str:
 TYPED_SCHEMA = _schema(TYPED_COLUMNS)
 
 
+def _id_after(highest: int | None) -> int:
+    """The time in microseconds; or, where ids are beyond that, a later one that depends on it."""
+    now = time.time_ns() // 1_000
+    return now if highest is None or highest < now else highest + 1 + now % 1_000_000
+
+
 class RunLog:
-    """A typed log with one row per ``run_key``, mode and model.
+    """An append-only log that any number of processes may write at once.
 
-    The run key stands for a model's data, settings and seed. Training the same again therefore
-    replaces its entry, and anything else adds one.
+    Every write is a Parquet folder under a name of its own, so writers never meet and nothing is
+    rewritten. An entry has a key, and the first entry with a key stands: repeating a write adds
+    nothing. Entries may bring columns that older ones lack.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._columns = {**TYPED_COLUMNS, **DETAIL_COLUMNS}
-        self._table = keyed_table(
-            spark, path, _schema(self._columns), ["run_key", "mode", "model"], ["entry_id"]
-        )
+        self.spark = spark
+        self.path = path
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return storage.exists(self.spark, storage.child(self.path, f"{FOLDER_PREFIX}*", "part-*"))
+
+    def entries(self) -> DataFrame:
+        """Every entry once, with all columns. The ten usual fields are text, as they were given."""
+        if not self.exists():
+            return small_frame(self.spark, [], TABLE_SCHEMAS["run_log"])
+        stored = self.spark.read.parquet(self.path, mergeSchema=True, recursiveFileLookup=True)
+        # Only writers that race with the same key leave it twice.
+        turn = F.row_number().over(Window.partitionBy(ENTRY_KEY).orderBy("entry_id"))
+        return stored.withColumn(ENTRY_KEY, turn).where(F.col(ENTRY_KEY) == 1).drop(ENTRY_KEY)
 
     def read(self) -> DataFrame:
-        """All entries."""
-        return self._table.read()
-
-    def has(self, run_key: str) -> bool:
-        """Whether a model with this run key has been logged."""
-        return not self.read().where(F.col("run_key") == run_key).isEmpty()
-
-    def record(self, entry: Mapping[str, Any]) -> None:
-        """Add or replace one entry. Its ``entry_id`` is the time in microseconds."""
-        entry = {**entry, "entry_id": time.time_ns() // 1_000}
-        row = [entry[name] for name in self._columns]
-        self._table.merge(small_frame(self._table.spark, [row], _schema(self._columns)))
+        """Every entry once, with its numbers typed."""
+        return runs.coerce(self.entries(), all_columns=True)
+
+    def find(self, run_key: str) -> int | None:
+        """The id of the entry with this run key, if there is one."""
+        return self._ids(run_key)[0]
+
+    def record(self, entry: Mapping[str, Any]) -> int:
+        """Add a trained model unless its ``run_key`` is logged, and return its entry's id.
+
+        The run key stands for a model's data, settings and seed.
+        """
+        entry_id, highest = self._ids(entry["run_key"])
+        if entry_id is None:
+            entry_id, columns = _id_after(highest), TYPED_COLUMNS | DETAIL_COLUMNS
+            row = [entry_id if name == "entry_id" else entry[name] for name in columns]
+            single = small_frame(self.spark, [row], _schema(columns))
+            self._write(single.withColumn(ENTRY_KEY, F.col("run_key")))
+        return entry_id
+
+    def append(self, entries: DataFrame, key: str) -> None:
+        """Add, after all others, the entries whose ``key`` is new. That column is not shown."""
+        entry_id = _id_after(self._ids(None)[1]) + F.monotonically_increasing_id()
+        self._write_new(entries.withColumn("entry_id", entry_id).withColumnRenamed(key, ENTRY_KEY))
+
+    def adopt(self, history: DataFrame) -> None:
+        """Take over the entries of an older log, unchanged and under their own ``entry_id``."""
+        require_columns(history, ["entry_id"])
+        self._write_new(history.withColumn(ENTRY_KEY, F.md5(F.to_json(F.struct("*")))))
+
+    def _keys(self) -> DataFrame:
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+
+    def _ids(self, key: str | None) -> tuple[int | None, int | None]:
+        """The id of the entry with this key, and the highest of all."""
+        if not self.exists():
+            return None, None
+        own = F.when(F.col(ENTRY_KEY) == key, F.col("entry_id"))
+        return tuple(self._keys().agg(F.min(own), F.max("entry_id")).first())
+
+    def _write_new(self, keyed: DataFrame) -> None:
+        self._write(keyed.join(self._keys(), ENTRY_KEY, "left_anti") if self.exists() else keyed)
+
+    def _write(self, keyed: DataFrame) -> None:
+        def text(name: str) -> Column:
+            return (F.col(name) if name in keyed.columns else F.lit(None)).cast("string")
+
+        fields = (text(name).alias(name) for name in (*LOG_KEY, *LOG_NUMBERS))
+        stored = keyed.select(F.col("entry_id").cast("bigint"), *fields, *runs.further(keyed))
+        name = f"{FOLDER_PREFIX}{time.time_ns()}-{uuid.uuid4().hex}"
+        stored.write.parquet(storage.child(self.path, name))
 
 
 def read_any_log(spark: SparkSession, path: str) -> DataFrame:
@@ -76,9 +139,12 @@ def read_any_log(spark: SparkSession, path: str) -> DataFrame:
         sheet = csv.read_sheet(spark, path).withColumnsRenamed(HEADER_ALIASES)
         defaults = dict.fromkeys(TYPED_COLUMNS, F.lit(None).cast("string"))
         defaults["entry_id"] = F.monotonically_increasing_id() + 1
-        return sheet.select(
-            *(name if name in sheet.columns else defaults[name].alias(name) for name in defaults)
-        )
-    if any(map(VERSION_NAME.fullmatch, storage.list_names(spark, path))):
-        return RunLog(spark, path).read()
-    return read_parquet(spark, path, "run log")
+        usual = (name if name in sheet.columns else defaults[name].alias(name) for name in defaults)
+        return sheet.select(*usual, *runs.further(sheet))
+    log = RunLog(spark, path)
+    return log.entries() if log.exists() else read_parquet(spark, path, "run log")
+
+
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log of a data folder, be it a plain table or the log that the trainers write."""
+    return read_any_log(spark, table_path(data_dir, "run_log"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from signalsieve.schema import TABLE_SCHEMAS
-from signalsieve.sources import storage
+from signalsieve.sources import run_log, storage
 from signalsieve.sources.merged import MergedTable
 from signalsieve.sources.scratch import scratch_folder
 from signalsieve.sources.tables import read_parquet, table_path
@@ -29,9 +29,9 @@ def _file_source(spark: SparkSession, path: str, files_per_portion: int) -> Data
 
 
 def arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of the finished CSV files in a folder, as a stream."""
+    """``file_name`` and ``line_text`` of the finished CSV files below a folder, as a stream."""
     source = _file_source(spark, folder, FILES_PER_PORTION)
-    lines = source.text(folder, pathGlobFilter="*.{csv,csv.gz}")
+    lines = source.text(folder, pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
 
 
@@ -47,6 +47,21 @@ def arriving_rows(
     return source.schema(schema).parquet(path)
 
 
+def arriving_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The entries of a run log as a stream, be it a plain table or the log that trainers write.
+
+    Racing writers may store an entry twice, and the copy that stands may arrive second. So all
+    copies are passed on, and exactly one row of each entry has ``counts``.
+    """
+    if not run_log.RunLog(spark, path).exists():
+        entries = arriving_rows(spark, path, TABLE_SCHEMAS["run_log"])
+        return entries.withColumn("counts", F.lit(True))
+    source = _file_source(spark, path, FILES_PER_PORTION).schema(run_log.STORED_SCHEMA)
+    copies = source.parquet(path, recursiveFileLookup=True)
+    once = copies.dropDuplicates([run_log.ENTRY_KEY]).withColumn("counts", F.lit(True))
+    return once.union(copies.withColumn("counts", F.lit(False))).drop(run_log.ENTRY_KEY)
+
+
 def in_portions(spark: SparkSession, path: str, schema: str, at_least: int) -> DataFrame:
     """A stored table as a stream of several portions. It is copied only if it has too few files."""
     table = read_parquet(spark, path, "streaming input")

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from signalsieve.operators import runs
 from signalsieve.operators.cleaning import labelled
 from signalsieve.operators.summaries import summarize
-from signalsieve.plans.dashboard import SUMMARY_BY_CLASS, Sheet
+from signalsieve.plans.dashboard import SUMMARY_BY_CLASS
 from signalsieve.schema import LABEL
 from signalsieve.sources.merged import MergedTable, keyed_table
-from signalsieve.sources.scratch import cached
-from signalsieve.streaming.jobs import PORTION, StreamingJob
+from signalsieve.sources.tables import table_path
+from signalsieve.streaming.jobs import PORTION, StreamingJob, arriving_entries
 
 
 class DailyClassCounts(StreamingJob):
@@ -45,26 +45,30 @@ class DailyClassCounts(StreamingJob):
 
 
 class LiveFeatureSummary(StreamingJob):
-    """Rewrites the dashboard's summary by class whenever labelled collisions arrive."""
+    """Rewrites the dashboard's summary by class whenever labelled collisions arrive.
+
+    The file has the dashboard's own layout; the result, a table beside it, has more figures.
+    """
 
     STREAMS = ("collisions",)
-    SHEET = Sheet(
-        SUMMARY_BY_CLASS.name,
-        "label double, feature string, value_count bigint, "
-        "mean double, std double, min double, max double",
-    )
+
+    def _table(self) -> MergedTable:
+        schema = (
+            "label double, feature string, value_count bigint, "
+            f"mean double, std double, min double, max double, {PORTION} bigint"
+        )
+        return keyed_table(self.spark, self._path("summary"), schema, [LABEL, "feature"], [PORTION])
 
     def start(self, collisions: DataFrame) -> list[StreamingQuery]:
         def refresh(summaries: DataFrame, portion_no: int) -> None:
-            # Sorting reads its input twice, which must not update the state twice.
-            with cached(summaries):
-                self.SHEET.write(summaries, self.folder)
+            self._table().merge(summaries.withColumn(PORTION, F.lit(portion_no).cast("bigint")))
+            SUMMARY_BY_CLASS.write(self.result(), self.folder)
 
         writer = summarize(labelled(collisions), [LABEL]).writeStream.outputMode("complete")
         return [self._launch(writer.foreachBatch(refresh), "summary")]
 
     def result(self) -> DataFrame:
-        return self.SHEET.read(self.spark, self.folder)
+        return self._table().read().drop(PORTION)
 
 
 class BestRuns(StreamingJob):
@@ -79,13 +83,16 @@ class BestRuns(StreamingJob):
         )
         return keyed_table(self.spark, self._path("best"), schema, ["mode", "model"], [PORTION])
 
+    def inputs(self, data_dir: str) -> list[DataFrame]:
+        return [arriving_entries(self.spark, table_path(data_dir, "run_log"))]
+
     def start(self, entries: DataFrame) -> list[StreamingQuery]:
-        rated = runs.coerce(entries.dropna(subset=["mode", "model"]))
+        rated = runs.coerce(entries.dropna(subset=["mode", "model"]), all_columns=True)
         best_first = F.struct((-F.col("roc_auc")).alias("order"), "entry_id", "roc_auc", "run_time")
         best = (
             rated.where(F.col("roc_auc").between(0, 1))
             .groupBy("mode", "model")
-            .agg(F.count("*").alias("entry_count"), F.min(best_first).alias("best"))
+            .agg(F.count_if("counts").alias("entry_count"), F.min(best_first).alias("best"))
             .select("mode", "model", "entry_count", "best.*")
         )
         return [self._upsert(best, self._table())]

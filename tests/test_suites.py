@@ -1,5 +1,7 @@
 """Training runs: their metrics, their log, and what a failed model costs."""
 
+import threading
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pytest import approx
@@ -35,6 +37,63 @@ def logged(run_log: RunLog) -> list[str]:
     return sorted(entry.model for entry in run_log.read().collect())
 
 
+def test_the_suites_hold_these_models_and_settings(spark):
+    expected = {
+        "all": {
+            "LogisticRegression": {"maxIter": 30, "regParam": 0.01, "elasticNetParam": 0},
+            "DecisionTree": {"maxDepth": 6, "impurity": "gini"},
+            "RandomForest": {"numTrees": 30, "maxDepth": 8},
+            "GBTClassifier": {"maxIter": 20, "maxDepth": 5},
+        },
+        "logistic-and-tree": {
+            "LogisticRegression_FULL": {"maxIter": 40, "regParam": 0.01, "elasticNetParam": 0},
+            "DecisionTree_FULL": {"maxDepth": 6, "impurity": "gini"},
+        },
+        "light-ensembles": {
+            "RandomForest_FULL_light": {
+                "numTrees": 20,
+                "maxDepth": 6,
+                "featureSubsetStrategy": "sqrt",
+            },
+            "GBTClassifier_FULL_light": {"maxIter": 10, "maxDepth": 4},
+        },
+    }
+
+    for suite, models in expected.items():
+        assert [spec.name for spec in SUITES[suite]] == list(models)
+        for spec, settings in zip(SUITES[suite], models.values()):
+            assert {name: spec.estimator().getOrDefault(name) for name in settings} == settings
+
+
+def test_sample_runs_take_the_first_200_000_rows(spark, large_dir, monkeypatch):
+    monkeypatch.setitem(SUITES, "all", [STUMP])
+    head = support.read(large_dir, "collisions")[ID].nsmallest(200_000)
+    rows = support.usable_rows(large_dir)
+    held_out = rows.held_out[rows[ID].isin(head)]
+
+    tried = train.train_suite_sample(spark, large_dir).first()
+    baseline = train.baseline_logistic_sample(spark, large_dir).first()
+
+    assert (tried.train_rows, tried.test_rows) == (sum(~held_out), sum(held_out))
+    assert baseline.train_rows + baseline.test_rows == len(held_out) < len(rows)
+
+
+def test_models_train_one_at_a_time_unless_asked_and_noted(sides, run_log, monkeypatch):
+    threads, trial = set(), suites._trial
+
+    def noting_thread(*arguments):
+        threads.add(threading.get_ident())
+        return trial(*arguments)
+
+    monkeypatch.setattr(suites, "_trial", noting_thread)
+    suites.run_suite([STUMP, COPSE], *sides, "alone", run_log)
+    assert len(threads) == 1
+
+    suites.run_suite([STUMP, COPSE], *sides, "together", run_log, suites.RunOptions(parallelism=2))
+    noted = sorted(run_log.read().select("mode", "parallelism").collect())
+    assert noted == [("alone", 1)] * 2 + [("together", 2)] * 2
+
+
 @pytest.mark.parametrize(
     ("query", "suite", "mode"),
     [
@@ -88,7 +147,7 @@ def test_models_depend_on_rows_and_seed_but_not_on_the_layout(sides):
     assert trees(sides[0], seed=2) != original
 
 
-def test_a_repeated_run_replaces_its_entry_and_keeps_the_others(sides, run_log):
+def test_a_repeated_run_adds_no_entry_and_keeps_the_others(sides, run_log):
     suites.run_suite([STUMP, COPSE], *sides, "full", run_log)
     suites.run_suite([STUMP], *sides, "full", run_log)
     assert logged(run_log) == ["copse", "stump"]

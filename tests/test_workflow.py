@@ -33,8 +33,8 @@ def test_a_restart_skips_finished_stages_and_logged_models(spark, tiny_dir, tmp_
     stages = workflow.Workflow(spark, table_path(tiny_dir, "raw_lines"), str(tmp_path), True)
     run_log, record = RunLog(spark, str(tmp_path / "run_log")), RunLog.record
 
-    def record_all_but_the_tree(log: RunLog, entry: dict) -> None:
-        (stop if entry["model"] == "DecisionTree_FULL" else record)(log, entry)
+    def record_all_but_the_tree(log: RunLog, entry: dict) -> int:
+        return (stop if entry["model"] == "DecisionTree_FULL" else record)(log, entry)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(RunLog, "record", record_all_but_the_tree)
@@ -50,6 +50,20 @@ def test_a_restart_skips_finished_stages_and_logged_models(spark, tiny_dir, tmp_
     assert_each_model_once(stages.results().collect(), tiny_dir)
 
 
+def test_an_earlier_input_gets_its_own_models_back(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(workflow, "MODELS", workflow.MODELS[1:2])
+    file = support.write_lines(tiny_dir, tmp_path / "incoming") / "lines.csv"
+    stages = workflow.Workflow(spark, str(file.parent), str(tmp_path / "work"))
+    whole, results = file.read_bytes(), []
+
+    for content in (whole, whole[: len(whole) // 2], whole):
+        file.write_bytes(content)
+        stages.run()
+        results.append(stages.results().collect())
+
+    assert results[2] == results[0] and results[1][0].roc_auc != results[0][0].roc_auc
+
+
 def test_output_counts_only_while_whole_and_current(spark, tiny_dir, tmp_path, monkeypatch):
     source = support.write_lines(tiny_dir, tmp_path / "incoming")
     stages = workflow.Workflow(spark, str(source), str(tmp_path / "work"))

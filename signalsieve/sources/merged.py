@@ -17,6 +17,10 @@ COMMIT_MARKER = "_COMMITTED"
 VERSION_NAME = re.compile(r"version=([0-9]{10})-(snapshot|delta)")
 
 
+class ConcurrentMergeError(RuntimeError):
+    """Another writer used the table during a merge, which may therefore not have taken effect."""
+
+
 class MergedTable:
     """A stored table that loads are merged into, by one writer at a time.
 
@@ -53,7 +57,10 @@ class MergedTable:
         return self._resolve(rows).select(*self._columns) if len(live) > 1 else rows
 
     def merge(self, load: DataFrame) -> None:
-        """Merge a load, creating the table if need be. It takes effect whole or not at all."""
+        """Merge a load, creating the table if need be. It takes effect whole or not at all.
+
+        A merge that another writer overlaps fails, so one that returns is never lost.
+        """
         with self._writing:
             versions = self._versions()
             live = self._live(versions)
@@ -62,10 +69,16 @@ class MergedTable:
                 rows, kind = rows.union(self._scan(live)), "snapshot"
 
             number = int(VERSION_NAME.fullmatch(versions[-1])[1]) + 1 if versions else 1
-            folder = storage.child(self.path, f"version={number:010d}-{kind}")
+            name = f"version={number:010d}-{kind}"
+            folder = storage.child(self.path, name)
             merged = self._resolve(rows).select(*self._columns)
             merged.write.partitionBy(*self._partition_by).parquet(folder)
-            storage.write_json(self.spark, storage.child(folder, COMMIT_MARKER), {})
+            is_alone = self._versions() == [*versions, name] and self._live(versions) == live
+            if is_alone:
+                storage.write_json(self.spark, storage.child(folder, COMMIT_MARKER), {})
+            # A writer that made its check before this commit has made its folder by now.
+            if not is_alone or self._versions() != [*versions, name]:
+                raise ConcurrentMergeError(f"{self.path} takes one writer at a time")
 
     def superseded(self) -> list[str]:
         """The folders before the current snapshot, which a retention job may expire."""

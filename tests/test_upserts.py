@@ -35,6 +35,23 @@ def test_a_stopped_merge_has_no_effect(spark, table, either_layout, monkeypatch)
     assert sorted(table.read().collect()) == [(1, 2, None), (2, 1, "other"), (3, 1, "new")]
 
 
+def test_a_merge_that_another_writer_overlaps_fails(spark, table, either_layout, monkeypatch):
+    other = merged.keyed_table(spark, table.path, SCHEMA, ["key"], ["revision"])
+    load, commit = small_frame(spark, [(1, 1, "mine")], SCHEMA), storage.write_json
+
+    def let_the_other_go_first(*arguments) -> None:
+        monkeypatch.setattr(storage, "write_json", commit)
+        other.merge(small_frame(spark, [(2, 1, "theirs")], SCHEMA))
+        commit(*arguments)
+
+    monkeypatch.setattr(storage, "write_json", let_the_other_go_first)
+    with pytest.raises(merged.ConcurrentMergeError):
+        table.merge(load)
+
+    table.merge(load)
+    assert sorted(table.read().collect()) == [(1, 1, "mine"), (2, 1, "theirs")]
+
+
 def test_small_loads_do_not_rewrite_a_large_table(spark, table, monkeypatch):
     monkeypatch.setattr(merged, "SMALL_TABLE_BYTES", 0)
 

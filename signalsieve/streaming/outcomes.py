@@ -1,67 +1,47 @@
 """Confusion counts that stay right while predictions are repeated, late or corrected.
 
 A correction must withdraw the count of the row that it replaces, which a streaming aggregate
-can't do. So the state remembers each collision's valid verdict and emits only the changes. The
-work per portion follows the size of the portion, not that of the history.
+can't do. So a stored table holds each collision's valid verdict. Every portion is compared with
+the stored verdicts of its own collisions, and only the differences reach the counts.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from signalsieve.functions.arrays import ship_with_tasks
 from signalsieve.operators.confusion import OUTCOMES, accuracy, decided, verdict
 from signalsieve.schema import ID, RUN
 from signalsieve.sources.merged import MergedTable
+from signalsieve.sources.scratch import cached
 from signalsieve.streaming.jobs import PORTION, StreamingJob
 
-# One state entry covers a range of 2^16 ids. That bounds it to 1 MiB and spreads a hot run.
-ID_RANGE_BITS = 16
-
+KEY = [*RUN, ID]
 COUNTS_SCHEMA = "run_id bigint, model string, tp bigint, fp bigint, fn bigint, tn bigint"
-
-ship_with_tasks(__name__)
+VERDICTS_SCHEMA = f"run_id bigint, model string, {ID} bigint, verdict bigint"
 
 
-def _drop_outdated(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Reduce copies before the shuffle; Spark allows no aggregate ahead of custom state."""
-    for frame in frames:
-        yield frame.groupby([*RUN, ID], as_index=False, sort=False)["verdict"].max()
+def _valid(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy(*KEY).agg(F.max("verdict").alias("verdict"))
 
 
-def _tally(verdicts: np.ndarray) -> np.ndarray:
-    return np.bincount(verdicts % len(OUTCOMES), minlength=len(OUTCOMES))
-
-
-def _highest_per_id(ids: np.ndarray, verdicts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(ids, kind="stable")
-    distinct, starts = np.unique(ids[order], return_index=True)
-    return distinct, np.maximum.reduceat(verdicts[order], starts)
+def _add_changes(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in OUTCOMES)
+    return counts.groupBy(*RUN).agg(*sums, F.max(PORTION).alias(PORTION))
 
 
-def _revise(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Update one id range's verdicts and emit by how much each outcome count changes."""
-    stored = state.get if state.exists else (b"", b"")
-    ids, verdicts = (np.frombuffer(packed, np.int64) for packed in stored)
-    before = _tally(verdicts)
-    for frame in frames:
-        ids, verdicts = _highest_per_id(
-            np.append(ids, frame[ID].to_numpy()), np.append(verdicts, frame["verdict"].to_numpy())
-        )
-    state.update((ids.tobytes(), verdicts.tobytes()))
-    yield pd.DataFrame([dict(zip(RUN, key)) | dict(zip(OUTCOMES, _tally(verdicts) - before))])
+def _changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """By how much each arrived verdict changes the four counts of its run and model."""
+    # Files outside the portion's ranges of runs and ids are skipped by their statistics.
+    ranges = arrived.agg(F.min("run_id"), F.max("run_id"), F.min(ID), F.max(ID)).first()
+    near = stored.where(F.col("run_id").between(*ranges[:2]) & F.col(ID).between(*ranges[2:]))
+    compared = arrived.join(near.withColumnRenamed("verdict", "before"), KEY, "left")
 
+    def counts_as(chosen: Column, index: int) -> Column:
+        return F.pmod(chosen, F.lit(len(OUTCOMES))).eqNullSafe(index).cast("bigint")
 
-def _add_changes(counts: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in OUTCOMES)
-    return counts.groupBy(*RUN).agg(*sums, F.max(PORTION).alias(PORTION))
+    before, after = F.col("before"), F.greatest("before", "verdict")
+    steps = {name: counts_as(after, at) - counts_as(before, at) for at, name in enumerate(OUTCOMES)}
+    return compared.withColumns(steps)
 
 
 class LiveOutcomeCounts(StreamingJob):
@@ -69,34 +49,23 @@ class LiveOutcomeCounts(StreamingJob):
 
     STREAMS = ("predictions",)
 
-    def _table(self) -> MergedTable:
+    def _counts(self) -> MergedTable:
         schema = f"{COUNTS_SCHEMA}, {PORTION} bigint"
         return MergedTable(self.spark, self._path("counts"), schema, _add_changes)
 
     def start(self, predictions: DataFrame) -> list[StreamingQuery]:
-        verdicts = decided(predictions).select(*RUN, ID, verdict().alias("verdict"))
-        changes = (
-            verdicts.mapInPandas(_drop_outdated, verdicts.schema)
-            .withColumn("id_range", F.shiftright(ID, ID_RANGE_BITS))
-            .groupBy(*RUN, "id_range")
-            .applyInPandasWithState(
-                _revise,
-                outputStructType=COUNTS_SCHEMA,
-                stateStructType="ids binary, verdicts binary",
-                outputMode="append",
-                timeoutConf=GroupStateTimeout.NoTimeout,
-            )
-        )
-        writer = changes.writeStream.foreachBatch(self._apply)
-        return [self._launch(writer, "counts", growing_state=True)]
-
-    def _apply(self, changes: DataFrame, portion_no: int) -> None:
-        table = self._table()
-        if table.read().where(F.col(PORTION) >= portion_no).isEmpty():
-            table.merge(changes.withColumn(PORTION, F.lit(portion_no).cast("bigint")))
-        else:
-            # A portion that is replayed after a stop is already counted, but must renew the state.
-            changes.write.format("noop").mode("append").save()
+        verdicts = decided(predictions).select(*KEY, verdict().alias("verdict"))
+        return [self._launch(verdicts.writeStream.foreachBatch(self._apply), "counts")]
+
+    def _apply(self, portion: DataFrame, portion_no: int) -> None:
+        """Counts come first: a replay skips them if they are there, and verdicts merge twice."""
+        counts = self._counts()
+        verdicts = MergedTable(self.spark, self._path("verdicts"), VERDICTS_SCHEMA, _valid)
+        with cached(_valid(portion)) as arrived:
+            if counts.read().where(F.col(PORTION) >= portion_no).isEmpty():
+                changes = _changes(arrived, verdicts.read())
+                counts.merge(changes.withColumn(PORTION, F.lit(portion_no).cast("bigint")))
+            verdicts.merge(arrived)
 
     def result(self) -> DataFrame:
-        return self._table().read().drop(PORTION).withColumn("accuracy", accuracy())
+        return self._counts().read().drop(PORTION).withColumn("accuracy", accuracy())

@@ -5,12 +5,14 @@ import random
 import shutil
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
 from signalsieve.operators.cleaning import scorable
-from signalsieve.schema import LABEL
+from signalsieve.plans import dashboard, loading
+from signalsieve.schema import ID, LABEL
 from signalsieve.sources.tables import read_table
 from signalsieve.streaming import labels, monitors, online, outcomes, routing
 from signalsieve.streaming.jobs import STATE_STORE_SETTING, StreamingJob
@@ -73,6 +75,44 @@ def test_state_survives_stops(spark, awkward_dir, tmp_path, job_class, definitio
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
+def test_outcome_counts_need_no_python_however_sparse_the_ids(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    rows = pq.read_table(f"{awkward_dir}/predictions.parquet")
+    sparse = rows.drop_columns(ID).append_column(ID, pc.multiply(rows[ID], 65_537))
+    pq.write_table(sparse, tmp_path / "predictions.parquet")
+    monkeypatch.setattr("pyspark.sql.udf._wrap_function", support.stop)
+
+    found = outcomes.LiveOutcomeCounts(spark, str(tmp_path / "job")).run_on(str(tmp_path))
+
+    expected = support.defined_result("stream_model_metrics", awkward_dir)
+    support.assert_same_rows(found.toArrow(), expected)
+
+
+def test_stream_and_batch_write_the_same_summary_sheet(spark, tiny_dir, tmp_path):
+    stream, batch = str(tmp_path / "stream"), str(tmp_path / "batch")
+    rows = read_table(spark, tiny_dir, "collisions").where("label IN (0, 1)")
+
+    monitors.LiveFeatureSummary(spark, stream).run_on(tiny_dir)
+    dashboard.export(rows, str(tmp_path / "no-log"), batch)
+
+    sheet = dashboard.SUMMARY_BY_CLASS
+    headers = {Path(sheet.path(folder)).read_text().splitlines()[0] for folder in (stream, batch)}
+    assert headers == {"label,feature,mean,std"}
+    support.assert_same_rows(*(sheet.read(spark, folder).toArrow() for folder in (stream, batch)))
+
+
+def test_stream_and_batch_take_the_same_lines_from_nested_folders(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    (inbox / "2024" / "03").mkdir(parents=True)
+    for number, name in enumerate(["a.csv", "2024/b.csv", "2024/03/c.csv"]):
+        (inbox / name).write_text(f"1,{number}" + ",0.25" * 17)
+
+    streamed = routing.FileIngest(spark, str(tmp_path / "job")).run_on(str(inbox))
+
+    assert streamed.count() == loading.finished_lines(spark, str(inbox)).count() == 3
+
+
 def test_each_line_is_typed_or_quarantined_once(spark, awkward_dir, tmp_path):
     job = run_with_stops(spark, routing.LineIngest, awkward_dir, tmp_path)
 

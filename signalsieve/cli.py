@@ -10,14 +10,25 @@ from signalsieve.models.catalog import SUITES
 from signalsieve.models.training import MissingClassError
 from signalsieve.operators import splitting
 from signalsieve.operators.sampling import SAMPLE_ROWS
-from signalsieve.plans import dashboard, loading, preparation, publishing, suites, upserts, workflow
+from signalsieve.plans import (
+    dashboard,
+    deployment,
+    loading,
+    preparation,
+    publishing,
+    reviews,
+    suites,
+    upserts,
+    workflow,
+)
 from signalsieve.queries import ingest
 from signalsieve.queries.catalog import all_queries
-from signalsieve.schema import SEED, SchemaError
+from signalsieve.schema import ID, SEED, SchemaError
 from signalsieve.session import start_session
 from signalsieve.sources import csv, storage
-from signalsieve.sources.run_log import RunLog
-from signalsieve.sources.tables import read_parquet
+from signalsieve.sources.merged import ConcurrentMergeError
+from signalsieve.sources.run_log import RunLog, read_any_log
+from signalsieve.sources.tables import read_parquet, read_table
 from signalsieve.streaming import labels, monitors, online, outcomes, routing
 
 STREAMING_JOBS = {
@@ -36,6 +47,7 @@ STREAMING_JOBS = {
 EXPECTED_ERRORS = (
     storage.MissingInputError,
     storage.OverlapError,
+    ConcurrentMergeError,
     SchemaError,
     MissingClassError,
     workflow.UnfinishedStageError,
@@ -58,11 +70,11 @@ def load(spark: SparkSession, args: Arguments) -> None:
     loading.load_csv(spark, args.source, args.table, args.sample, args.files, args.sample_rows)
 
 
-def prepare(spark: SparkSession, args: Arguments) -> None:
-    """Write train and test tables of scaled feature vectors."""
+def prepare(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write train and test tables of scaled feature vectors, and show the rows of each label."""
     storage.require_apart(spark, args.table, args.prepared)
     rows = read_parquet(spark, args.table, "typed table")
-    preparation.prepare(rows, args.prepared, args.files, args.fit_on_train)
+    return preparation.prepare(rows, args.prepared, args.files, args.fit_on_train).label_counts
 
 
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -91,7 +103,8 @@ def baseline(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the dashboard's four CSV files."""
-    dashboard.export(read_parquet(spark, args.table, "typed table"), args.run_log, args.folder)
+    rows = read_parquet(spark, args.table, "typed table")
+    dashboard.export(rows, args.run_log, args.folder, args.all_columns)
 
 
 def run(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -114,6 +127,42 @@ def predict(spark: SparkSession, args: Arguments) -> None:
     publishing.store_predictions(models, test, args.predictions, args.run_id)
 
 
+def deploy(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train and log the four full-data models, and store the best together with its scaler."""
+    run_log = RunLog(spark, args.run_log)
+    outcome = deployment.deploy_best(workflow.MODELS, args.prepared, run_log, args.deployed)
+    return outcome.metrics(spark)
+
+
+def classify(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score CSV lines, labelled or not, with the deployed model, and set the unsound ones aside."""
+    storage.require_apart(spark, args.source, args.deployed, args.folder)
+    found = loading.finished_lines(spark, args.source)
+    deployed = deployment.load(spark, args.deployed)
+    return deployment.classify(csv.numbered(found), deployed, args.folder, [ID, "file_name"]).scored
+
+
+def adopt(spark: SparkSession, args: Arguments) -> None:
+    """Take the entries of an older log over into the run log."""
+    RunLog(spark, args.run_log).adopt(read_any_log(spark, args.history))
+
+
+def evaluate(spark: SparkSession, args: Arguments) -> None:
+    """Measure every run and model of a predictions table, and add the results to the run log."""
+    predictions = read_parquet(spark, args.predictions, "predictions table")
+    reviews.log_evaluations(predictions, RunLog(spark, args.run_log))
+
+
+def review(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Audit, blend or recalibrate the stored predictions, and keep the resulting tables."""
+    predictions = read_table(spark, args.data_dir, "predictions")
+    if args.kind == "audit":
+        collisions = read_table(spark, args.data_dir, "collisions")
+        return reviews.audit(predictions, collisions, args.folder)
+    job = reviews.blend if args.kind == "blend" else reviews.recalibrate
+    return job(predictions, args.folder)
+
+
 def merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge new deliveries, log entries or predictions into a table of the current ones."""
     return upserts.merge_from(spark, args.data_dir, args.kind, args.folder)
@@ -152,7 +201,9 @@ LOCATIONS = {
     "sample": "Parquet folder of the head sample",
     "prepared": "folder of the train and test tables",
     "run_log": "folder of the run log",
+    "history": "an older log: a .csv file with a header, or a Parquet table",
     "models": "folder of saved models",
+    "deployed": "folder of the deployed model",
     "predictions": "folder of the predictions table",
     "data_dir": "folder that holds the tables as <name>.parquet",
     "folder": "folder for the output",
@@ -188,25 +239,27 @@ def build_parser() -> argparse.ArgumentParser:
     option("--archived", action="store_true", help="source holds deliveries and raw_lines tables")
 
     option = add(load, "source", "table", "sample")
-    option("--files", type=int, default=loading.TABLE_FILES, help="files of the full table")
+    option("--files", type=int, default=loading.TABLE_FILES, help="files; 0 spares the shuffle")
     option("--sample-rows", type=int, default=SAMPLE_ROWS, help="rows of the head sample")
 
     option = add(prepare, "table", "prepared")
-    option("--files", type=int, default=preparation.SIDE_FILES, help="files of each side")
+    option("--files", type=int, default=preparation.SIDE_FILES, help="files of each side, or 0")
     option("--fit-on-train", action="store_true", help="keep test rows out of the scaler's fit")
 
     option = add(train, "prepared", "run_log")
     option("--sample", action="store_true", help="the input is a head sample; train on it unscaled")
     option("--suite", choices=list(SUITES), default="all", help="which classifiers to train")
     option("--seed", type=int, default=SEED, help="seed of the tree models")
-    option("--parallelism", type=int, help="models to train at once")
+    option("--parallelism", type=int, default=1, help="models to train at once")
     option("--resume", action="store_true", help="skip models already logged for these rows")
     option("--strict", action="store_true", help="end with an error if any model failed")
     option("--models", help="save the fitted models in this folder")
     option("--rank-by", choices=["probability", "raw"], default="probability", help="area scores")
 
     add(baseline, "sample", "run_log")
-    add(export, "table", "run_log", "folder")
+
+    option = add(export, "table", "run_log", "folder")
+    option("--all-columns", action="store_true", help="pass on the log's further columns too")
 
     option = add(run, "source", "folder")
     option("--stage", choices=workflow.STAGES, help="run only this stage, finished or not")
@@ -218,6 +271,11 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(predict, "models", "prepared", "predictions")
     option("--run-id", type=int, required=True, help="number to store the run under")
 
+    add(deploy, "prepared", "run_log", "deployed")
+    add(classify, "source", "deployed", "folder")
+    add(adopt, "history", "run_log")
+    add(evaluate, "predictions", "run_log")
+    add(review, "data_dir", "folder", kind=["audit", "blend", "recalibrate"])
     add(merge, "data_dir", "folder", kind=upserts.MERGE_SOURCES)
 
     option = add(relayout, "table", "folder")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalsieve.operators import confusion, curves, uncertainty
+from signalsieve.plans import reviews
 from signalsieve.plans.upserts import LatestScores, successive_loads
 from signalsieve.schema import ID, RUN, SEED
 from signalsieve.sources.scratch import scratch_folder
@@ -79,11 +80,27 @@ def roc_auc_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each model family's hits and misses per production batch, over all runs."""
-    return confusion.errors_by_batch(
-        read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "collisions")
-    )
+    collisions = read_table(spark, data_dir, "collisions", "batch_id")
+    return confusion.errors_by_batch(read_table(spark, data_dir, "predictions"), collisions)
 
 
 def model_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether two models of a run differ, by the collisions that only one gets right."""
     return confusion.paired_outcomes(read_table(spark, data_dir, "predictions"))
+
+
+def prediction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside unknown, malformed and mislabelled predictions, and count the missing ones."""
+    tables = (read_table(spark, data_dir, name) for name in ("predictions", "collisions"))
+    return reviews.audit(*tables, scratch_folder(spark, "audit"))
+
+
+def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the rising steps that turn each model's scores into true probabilities; apply them."""
+    predictions = read_table(spark, data_dir, "predictions")
+    return reviews.recalibrate(predictions, scratch_folder(spark, "calibration"))
+
+
+def model_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average the models of each run, and see whether that beats the best of them."""
+    return reviews.blend(read_table(spark, data_dir, "predictions"), scratch_folder(spark, "blend"))

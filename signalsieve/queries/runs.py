@@ -1,41 +1,57 @@
 """Cleaning the run log and learning from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalsieve.operators import runs
+from signalsieve.plans import dashboard, reviews
 from signalsieve.plans.upserts import LatestRuns, successive_loads
+from signalsieve.sources.run_log import RunLog, read_log
 from signalsieve.sources.scratch import scratch_folder
 from signalsieve.sources.tables import read_table
 
 
 def run_log_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every entry of the log; a number that can't be read becomes null."""
-    return runs.coerce(read_table(spark, data_dir, "run_log"))
+    return runs.coerce(read_log(spark, data_dir))
 
 
 def run_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a keyed log in which a rerun takes the place of its earlier entry."""
     table = LatestRuns(spark, scratch_folder(spark, "runs"))
-    for name, load in successive_loads(read_table(spark, data_dir, "run_log"), "entry_id").items():
+    for name, load in successive_loads(read_log(spark, data_dir), "entry_id").items():
         table.load(name, load)
     return table.read()
 
 
 def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the log's missing, unreadable and implausible fields."""
-    return runs.audit(read_table(spark, data_dir, "run_log"))
+    return runs.audit(read_log(spark, data_dir))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the models of each mode by the best ROC area that they ever reached."""
-    return runs.leaderboard(runs.rated_runs(read_table(spark, data_dir, "run_log")))
+    return runs.leaderboard(runs.rated_runs(read_log(spark, data_dir)))
 
 
 def sample_versus_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each model's gain from training on all data against the extra time."""
-    return runs.sample_against_full(runs.rated_runs(read_table(spark, data_dir, "run_log")))
+    return runs.sample_against_full(runs.rated_runs(read_log(spark, data_dir)))
 
 
 def cost_quality_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of each mode that are worth their time: none was both faster and better."""
-    return runs.frontier(runs.rated_runs(read_table(spark, data_dir, "run_log")))
+    return runs.frontier(runs.rated_runs(read_log(spark, data_dir)))
+
+
+def predictions_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the metrics of the stored predictions, and export the whole log with all its columns."""
+    run_log = RunLog(spark, scratch_folder(spark, "run-log"))
+    folder = scratch_folder(spark, "dashboard")
+    run_log.adopt(read_log(spark, data_dir))
+    reviews.log_evaluations(read_table(spark, data_dir, "predictions"), run_log)
+    sheet, content = dashboard.metrics_sheet(run_log.entries(), all_columns=True)
+    sheet.write(content, folder)
+    # The new entries' ids are times of day, which would make every result another one.
+    old_id = F.when(F.col("run_id").isNull(), F.col("entry_id"))
+    return sheet.read(spark, folder).withColumn("entry_id", old_id)

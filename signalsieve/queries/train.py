@@ -1,16 +1,24 @@
 """Training runs, and studies of how the models learn."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalsieve.models.catalog import PENALTY, SUITES
 from signalsieve.models.comparison import compare_stored
 from signalsieve.models.per_batch import fit_per_batch
 from signalsieve.models.training import fit_each
-from signalsieve.operators import sampling, splitting
+from signalsieve.operators import runs, sampling, splitting
 from signalsieve.operators.cleaning import usable
-from signalsieve.plans import logistic_studies, preparation, suites, tree_studies, workflow
+from signalsieve.plans import (
+    deployment,
+    logistic_studies,
+    preparation,
+    suites,
+    tree_studies,
+    workflow,
+)
 from signalsieve.plans.publishing import publish, store_predictions
-from signalsieve.sources.run_log import RunLog
+from signalsieve.sources.run_log import RunLog, read_log
 from signalsieve.sources.scratch import scratch_folder
 from signalsieve.sources.tables import overwrite, read_table, table_path
 
@@ -79,6 +87,32 @@ def raw_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.results()
 
 
+def shared_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let two trainers add to a log that holds the history, and rate every entry of that log."""
+    history, shared = read_log(spark, data_dir), _new_log(spark)
+    shared.adopt(history)
+    train, test = _prepared_sides(spark, data_dir)
+    for suite in ("logistic-and-tree", "light-ensembles"):
+        suites.run_suite(SUITES[suite], train, test, "full", RunLog(spark, shared.path))
+    # The new entries' ids are times of day, which would make every result another one.
+    is_old = F.col("entry_id") <= history.agg(F.max("entry_id")).first()[0]
+    rated = runs.standings(shared.entries())
+    return rated.withColumn("entry_id", F.when(is_old, F.col("entry_id")))
+
+
+def deploy_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the best of four classifiers with its scaler, and let it classify the raw lines."""
+    prepared, folder = scratch_folder(spark, "prepared"), scratch_folder(spark, "deployed")
+    preparation.prepare(read_table(spark, data_dir, "collisions"), prepared)
+    deployment.deploy_best(workflow.MODELS, prepared, _new_log(spark), folder)
+    return deployment.classify(
+        read_table(spark, data_dir, "raw_lines"),
+        deployment.load(spark, folder),
+        scratch_folder(spark, "classified"),
+        keep=["line_id", "delivery_id"],
+    ).scored
+
+
 def training_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time the four full-data models on growing shares of the rows, to size a cluster."""
     return suites.profile_costs(_usable_rows(spark, data_dir), workflow.MODELS)
@@ -108,7 +142,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_batch_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and test a logistic model for each batch, or say why a batch has none."""
-    return fit_per_batch(read_table(spark, data_dir, "collisions"), PENALTY)
+    return fit_per_batch(read_table(spark, data_dir, "collisions", "batch_id"), PENALTY)
 
 
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,29 @@ def test_from_csv_files_to_dashboard_and_published_models(spark, call, small_dir
         assert list(runs.roc_auc[logged.model]) == approx([logged.roc_auc] * 2)
 
 
+def test_a_deployed_model_classifies_unlabelled_files(call, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli.workflow, "MODELS", cli.workflow.MODELS[1:2])
+    (tmp_path / "new.csv").write_text("?" + ",0.5" * 18 + "\ncut")
+
+    assert "row_count" in call(f"prepare {tiny_dir}/collisions.parquet @prepared --files 0")
+    call("deploy @prepared @log @deployed")
+
+    assert "DecisionTree_FULL" in call("classify @new.csv @deployed @scored")
+    assert list(pd.read_parquet(tmp_path / "scored" / "verdict=rejected").line_text) == ["cut"]
+
+
+def test_evaluations_reach_the_dashboard_beside_an_adopted_log(call, tiny_dir, tmp_path):
+    (tmp_path / "old.csv").write_text("model,roc_auc,a.note\nfirst,0.5,kept\n")
+
+    call("adopt @old.csv @log")
+    call(f"evaluate {tiny_dir}/predictions.parquet @log")
+    call(f"export {tiny_dir}/collisions.parquet @log @dashboard --all-columns")
+
+    metrics = pd.read_csv(tmp_path / "dashboard" / "model_metrics.csv")
+    assert metrics["a.note"][0] == "kept" and metrics.run_id[1:].notna().all()
+    assert "sound_rows" in call(f"review audit {tiny_dir} @audit")
+
+
 def test_queries_streams_and_single_stages(call, awkward_dir, tmp_path):
     assert "working_points" in call("queries")
     assert "unfinished" in call(f"check {awkward_dir} --archived")
@@ -105,6 +128,11 @@ def test_a_table_comes_back_whole_from_relayout_unload_and_load(spark, call, awk
         "run @absent @work",
         "publish @absent @published",
         "predict @absent @prepared @predictions --run-id 1",
+        "deploy @absent @log @deployed",
+        "classify @absent @deployed @scored",
+        "adopt @absent @log",
+        "evaluate @absent @log",
+        "review blend @absent @blend",
         "merge run_log @absent @runs",
         "relayout @absent @even",
         "unload @absent @files",

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalsieve.functions.numbers import is_binary, ratio_or_zero
+from signalsieve.operators.joins import join_lookup
 from signalsieve.schema import ID, LABEL, RUN
+from signalsieve.sources.scratch import materialize
 
 # The four outcomes, at the index 2 * prediction + label.
 OUTCOMES = ("tn", "fn", "fp", "tp")
@@ -94,15 +96,14 @@ def errors_by_batch(predictions: DataFrame, collisions: DataFrame) -> DataFrame:
     """Outcome counts per model and production batch; unknown collisions form the null batch.
 
     Predictions are counted per collision and model before the join, so a collision that was
-    scored over and over brings one row per model to it.
+    scored over and over brings one row per model to it. The models' totals follow from the batches.
     """
     per_collision = outcome_counts(predictions, [ID, "model"])
     located = per_collision.join(collisions.select(ID, "batch_id"), ID, "left")
-    overall = outcome_counts(predictions, ["model"]).select(
-        "model", accuracy().alias("model_accuracy")
-    )
-    per_batch = add_up(located, ["model", "batch_id"]).withColumn("accuracy", accuracy())
-    return per_batch.join(overall, "model").select(
+    per_batch = materialize(add_up(located, ["model", "batch_id"]), "batch-outcomes")
+    overall = add_up(per_batch, ["model"]).select("model", accuracy().alias("model_accuracy"))
+    rated = per_batch.withColumn("accuracy", accuracy())
+    return join_lookup(rated, overall, ["model"], spread_by="batch_id").select(
         "model", "batch_id", "tp", "fp", "fn", "tn", "accuracy", "model_accuracy"
     )
 

@@ -89,7 +89,9 @@ def merge_summaries(summaries: DataFrame, groups: Sequence[str] = ()) -> DataFra
     """
     keys = [*groups, "feature"]
     mean = F.expr("try_divide(sum(value_count * mean), sum(value_count)) AS merged_mean")
-    return _merge_round_means(summaries.join(summaries.groupBy(*keys).agg(mean), keys), keys)
+    means = summaries.groupBy(*keys).agg(mean)
+    # Without groups there is one mean per feature, and too few keys to spread a shuffle.
+    return _merge_round_means(summaries.join(means if groups else F.broadcast(means), keys), keys)
 
 
 def merge_few_summaries(summaries: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from signalsieve.models import linear, trees
-from signalsieve.operators import curves, joins, sampling, wide_curves
+from signalsieve.models import linear, training, trees
+from signalsieve.operators import confusion, curves, joins, lines, sampling, wide_curves
 from signalsieve.queries.catalog import all_queries
 from signalsieve.schema import ID, LABEL
 from signalsieve.sources import scratch, tables
@@ -55,8 +55,9 @@ def assert_is_curve_of(found, rows: pd.DataFrame) -> None:
         ("score_tree_models", trees, "MAX_FETCHED_NODES"),
         ("tree_leaf_profile", trees, "MAX_FETCHED_NODES"),
         ("delivery_merge", joins, "BROADCAST_BYTES"),
-        ("csv_to_parquet", joins, "BROADCAST_BYTES"),
-        ("preprocess_and_split", tables, "MAX_ROWS_PER_FILE"),
+        ("raw_file_check", joins, "BROADCAST_BYTES"),
+        ("metrics_by_batch", joins, "BROADCAST_BYTES"),
+        ("model_blend", joins, "BROADCAST_BYTES"),
     ],
 )
 def test_results_are_the_same_beyond_a_size_limit(
@@ -72,6 +73,42 @@ def test_results_are_the_same_beyond_a_size_limit(
     assert all("_cuts" in broadcast for broadcast in broadcasts)
 
 
+@pytest.mark.parametrize(("files", "partitions"), [(1, 1), (3, 3), (0, 7)])
+def test_the_file_count_holds_for_a_table_of_any_size(spark, configure, files, partitions):
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(10**12, numPartitions=7).toDF(ID)
+
+    assert tables.into_files(rows, files).rdd.getNumPartitions() == partitions
+
+
+def test_training_partitions_grow_with_the_rows():
+    counts = [training.partition_count(rows) for rows in (0, 160_000, 16_000_000, 10**10)]
+    assert counts == [1, 8, 64, 40_000]
+
+
+def whole_plan(spark, name: str, module, data_dir: str, monkeypatch) -> str:
+    """The plan of a query, with those of the steps that ``module`` stores on the way."""
+    plans = []
+
+    def noting(frame, purpose: str):
+        plans.append(support.plan(frame))
+        return scratch.materialize(frame, purpose)
+
+    monkeypatch.setattr(module, "materialize", noting)
+    plans.append(support.plan(QUERIES[name](spark, data_dir)))
+    return "\n".join(plans)
+
+
+def test_checking_files_sorts_no_text(spark, tiny_dir, monkeypatch):
+    plans = whole_plan(spark, "raw_file_check", lines, tiny_dir, monkeypatch)
+    assert "HashAggregate" in plans and "SortAggregate" not in plans
+
+
+def test_errors_by_batch_read_the_predictions_once(spark, tiny_dir, monkeypatch):
+    plans = whole_plan(spark, "metrics_by_batch", confusion, tiny_dir, monkeypatch)
+    assert plans.count("predictions.parquet") == 1
+
+
 def test_the_curve_of_a_hot_run_is_spread_over_tasks(spark, as_if_large, hot_run):
     curve = curves.class_curve(support.frame(spark, hot_run), ["run"])
 

@@ -15,6 +15,10 @@ from signalsieve.sources.tables import small_frame
 KNOWN_RUNS = [
     ((19_316, 2_277, 6_425, 11_972), (0.782396, 0.791710, 0.778106)),
     ((18_373, 3_220, 5_687, 12_710), (0.777269, 0.779381, 0.775284)),
+    ((18_902, 2_691, 5_696, 12_701), (0.790273, 0.794536, 0.787769)),
+    ((18_817, 2_776, 5_501, 12_896), (0.793023, 0.796368, 0.790888)),
+    ((484_084, 59_153, 158_434, 298_666), (0.782486, 0.790552, 0.778343)),
+    ((462_135, 81_102, 140_509, 316_591), (0.778464, 0.780199, 0.776508)),
     ((472_194, 71_043, 147_815, 309_285), (0.781216, 0.785177, 0.778407)),
     ((471_716, 71_521, 143_851, 313_249), (0.784701, 0.788157, 0.782171)),
 ]
@@ -33,6 +37,42 @@ def test_class_metrics_of_known_runs(spark, counts, expected, copies):
     assert found.weighted_recall == approx(found.accuracy)
 
 
+def test_class_1_f1_of_a_known_baseline_run(spark):
+    counts = [(19_197, 2_489, 5_873, 12_441)]
+    outcomes = small_frame(spark, counts, "tn bigint, fp bigint, fn bigint, tp bigint")
+
+    found = confusion.class_metrics(outcomes, []).first()
+
+    figures = found.accuracy, found.weighted_precision, found.f1_binary
+    assert figures == approx((0.790950, 0.796665, 0.748466), abs=5e-7)
+
+
+def test_known_class_summaries_merge_into_the_known_overall_ones(spark):
+    # Rows, mean and deviation of three features of five million real collisions, by class.
+    by_class = [
+        ("f1", 2_712_173, 0.7557622429662174, 0.44084806211875727),
+        ("f1", 2_287_827, 1.2902331053361076, 0.8044479377187366),
+        ("f2", 2_712_173, 0.0003239693705906126, 1.106406987616717),
+        ("f2", 2_287_827, -0.0003361407847987877, 0.8648082936135474),
+        ("f3", 2_712_173, 0.0003748175403255728, 1.0018888339747305),
+        ("f3", 2_287_827, -0.0005534959077776065, 1.0014098627052255),
+    ]
+    # Their mean and deviation as measured over both classes at once.
+    overall = {
+        "f1": (1.000317616894841, 0.6873340716049581),
+        "f2": (2.1925803295799505e-05, 1.0031071733700565),
+        "f3": (-4.994657388113769e-05, 1.0016697083246229),
+    }
+    schema = "feature string, value_count bigint, mean double, std double"
+    parts = small_frame(spark, by_class, schema)
+
+    merged = summaries.merge_summaries(parts.selectExpr("*", "-9D AS min", "99D AS max")).collect()
+
+    assert len(merged) == 3
+    for row in merged:
+        assert (row.mean, row.std) == approx(overall[row.feature], abs=1e-13)
+
+
 def test_areas_of_a_trillion_rows_do_not_overflow(spark):
     unit = 10**11
     points = small_frame(

@@ -30,7 +30,8 @@ class Field:
 
     def marginals(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """Each word's probability of each label, and the expected count of each transition."""
-        sums = [np.bincount(chains.holders, row[chains.features], chains.distinct) for row in self.weights]
+        holders, features, distinct, *_ = chains
+        sums = [np.bincount(holders, row[features], distinct) for row in self.weights]
         scores = np.stack(sums, axis=1)
         potentials = np.exp(scores - scores.max(axis=1, keepdims=True)).astype(np.float32)
         return forward_backward(potentials, np.exp(self.transitions), chains.codes, chains.bounds)

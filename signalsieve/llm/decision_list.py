@@ -76,7 +76,8 @@ def learn(
         rule = _prune(grown, examples, positive, pruning)
         covered = _covers(rule, examples, uncovered)
         if positive[covered].sum() < min_support or any(
-            positive[rows].sum() < min_precision * rows.sum() for rows in (covered, covered & pruning)
+            positive[rows].sum() < min_precision * rows.sum()
+            for rows in (covered, covered & pruning)
         ):
             break
         rules.append(rule)

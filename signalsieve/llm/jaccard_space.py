@@ -58,7 +58,7 @@ class JaccardSpace:
         return denominator * shared >= numerator * union
 
     def split(self, sample: Sets, sets: Sets) -> tuple[np.ndarray, list[int], np.ndarray]:
-        """Deal ``sets`` into the Voronoi regions of pivots taken from ``sample``, and their windows.
+        """Deal ``sets`` into the Voronoi regions of pivots from ``sample``, and their windows.
 
         The pivots are more than two radii apart, the most central first. A last, outer region
         takes what is further than that from all of them, as if its pivot were that far from

@@ -65,7 +65,8 @@ def train(
     labels = np.repeat(language_no, lengths[lengths > 0])
 
     lexicon: Lexicon = {}
-    for (word, label), count in Counter(zip(words.vocabulary[words.codes], labels.tolist())).items():
+    counts = Counter(zip(words.vocabulary[words.codes], labels.tolist()))
+    for (word, label), count in counts.items():
         if count >= LEXICON_MIN_COUNT:
             lexicon.setdefault(word, []).append(label)
 
@@ -117,7 +118,11 @@ def _lettered_words(texts: ragged.Values) -> Words:
     kept = np.array([any(map(str.isalpha, word)) for word in vocabulary], bool)[words.codes]
     bounds = ragged.bounds_of(kept)[words.bounds]
     return Words(
-        np.array(vocabulary, object), words.codes[kept], bounds, words.starts[kept], words.ends[kept]
+        np.array(vocabulary, object),
+        words.codes[kept],
+        bounds,
+        words.starts[kept],
+        words.ends[kept],
     )
 
 

@@ -11,14 +11,14 @@ from signalsieve.operators.joins import join_lookup
 from signalsieve.sources.scratch import scratch_folder
 
 # Every ASCII character but letters and digits. Java matches a list quicker than several ranges.
-SEPARATORS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
+SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 # The term of the posting that closes each document, and whose position is its number of words.
 END = ""
 POSTINGS = "term string, doc_id bigint, position int"
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, SEPARATORS), "")
+    return F.array_remove(F.split(text, f"[{SEPARATORS}]+"), "")
 
 
 def _lower_ascii(word: Column) -> Column:
@@ -46,7 +46,8 @@ class PositionalIndex:
         """
         path = path or scratch_folder(docs.sparkSession, "postings")
         closed = F.array_append(_words(F.col("text")), END)
-        words = corpus.texts(docs).select("doc_id", F.posexplode_outer(closed).alias("position", "word"))
+        each_word = F.posexplode_outer(closed).alias("position", "word")
+        words = corpus.texts(docs).select("doc_id", each_word)
         postings = words.select(_lower_ascii(F.col("word")).alias("term"), "doc_id", "position")
         postings.sortWithinPartitions(F.hash("term")).write.parquet(path)
         return cls.load(docs.sparkSession, path)
@@ -100,7 +101,9 @@ class PositionalIndex:
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """A row per term of each phrase that can match, with its ``offset`` and ``rarity`` rank."""
         terms = phrases.select(
-            "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
+            "phrase_id",
+            F.size("terms").alias("length"),
+            F.posexplode("terms").alias("offset", "term"),
         )
         counts = corpus.stored(self._lists(terms).groupBy("term").count(), "term-counts")
         phrase = Window.partitionBy("phrase_id")
@@ -116,7 +119,8 @@ class PositionalIndex:
 
         Overlapping phrases mostly share that pair of terms, which is then looked up once.
         """
-        rarest = terms.where("rarity = 1").selectExpr("phrase_id", "term AS rarest", "offset AS lead")
+        rarest = terms.where("rarity = 1")
+        rarest = rarest.selectExpr("phrase_id", "term AS rarest", "offset AS lead")
         second = terms.where("rarity = least(2, length)")
         pair = ["rarest", "term", "gap"]
         pairs = rarest.join(second, "phrase_id").withColumn("gap", F.col("offset") - F.col("lead"))

@@ -38,7 +38,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     # A generator's output is computed once a row, however often it is used.
     parts = corpus.texts(docs).select(
-        "doc_id", "text", F.inline_outer(F.array(F.struct(words.alias("words"), lines.alias("lines"))))
+        "*", F.inline_outer(F.array(F.struct(words.alias("words"), lines.alias("lines"))))
     )
     counts = {
         "n_words": F.size("words"),
@@ -69,7 +69,7 @@ def _with_equal_key(items: Column, key: Callable[[Column], Column]) -> Column:
 
     def beside_their_like(ordered: Column) -> Column:
         def has_twin(item: Column, at: Column) -> Column:
-            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
         return F.filter(ordered, has_twin)
 

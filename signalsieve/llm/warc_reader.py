@@ -130,7 +130,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     place = F.concat_ws(" ", "archive", "offset", "url").alias("place")
     original = F.coalesce(F.when(revisit, F.col("refers_to")), "record_id", place).alias("original")
     described = records.select(
-        "page_id", "record_type", "url", "error", place, original, F.when(~revisit, content).alias("own")
+        *["page_id", "record_type", "url", "error", place, original],
+        F.when(~revisit, content).alias("own"),
     )
     described = corpus.stored(described, "records")
     resolved = corpus.with_group_minimum(described, "original", "own", "response", "place")

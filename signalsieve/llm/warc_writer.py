@@ -153,7 +153,7 @@ def _write_archive(path: str, pages: Iterable[dict], captured_at: str) -> None:
                 "offset": offset,
                 "length": len(packed),
             }
-            index.append(f"{_sort_key(url)} {stamp} {json.dumps(entry)}\n")
+            index.append(f"{_sort_key(url)} {stamp} {json.dumps(entry)}")
             listing.append({"id": str(page["page_id"]), "url": url, "ts": captured_at})
             offset += len(packed)
             yield packed
@@ -163,13 +163,17 @@ def _write_archive(path: str, pages: Iterable[dict], captured_at: str) -> None:
     with store.open_output_stream(location) as file, zipfile.ZipFile(file, "w") as package:
         resources = [
             _add_member(package, f"archive/{RECORDS_FILE}", records()),
-            _add_member(package, "indexes/index.cdxj", ["".join(sorted(index)).encode()]),
-            _add_member(package, "pages/pages.jsonl", ["\n".join(map(json.dumps, listing)).encode()]),
+            _add_member(package, "indexes/index.cdxj", _lines(sorted(index))),
+            _add_member(package, "pages/pages.jsonl", _lines(map(json.dumps, listing))),
         ]
         contents = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         _add_member(package, "datapackage.json", [json.dumps(contents).encode()])
 
 
+def _lines(lines: Iterable[str]) -> list[bytes]:
+    return ["".join(f"{line}\n" for line in lines).encode()]
+
+
 def _add_member(package: zipfile.ZipFile, name: str, parts: Iterable[bytes]) -> dict:
     digest, size = hashlib.sha256(), 0
     with package.open(name, "w", force_zip64=True) as member:

@@ -59,7 +59,7 @@ def test_hits_equal_brute_force(spark):
         prose(4, 50_000, vocabulary=3),
         *(f"{prose(n, n)} {' '.join(ten)}" for n in range(30)),
     )
-    benchmark = small_frame(spark, items, "item_id bigint, text string").selectExpr("*", "1 AS terms")
+    benchmark = small_frame(spark, items, "item_id long, text string").selectExpr("*", "1 AS terms")
 
     report = contamination(PositionalIndex.build(frame(spark, texts)), benchmark, window=10)
 
@@ -70,7 +70,7 @@ def test_hits_equal_brute_force(spark):
 def test_a_stored_index_finds_exact_and_near_matches(spark, tmp_path):
     texts = {1: "the rare big cat", 2: "the rare very big cat", 3: "cat big x x rare", 4: "big cat"}
     PositionalIndex.build(frame(spark, texts), str(tmp_path / "index"))
-    phrases = small_frame(spark, [(7, ["rare", "big", "cat"])], "phrase_id int, terms array<string>")
+    phrases = spark.sql("SELECT 7 AS phrase_id, array('rare', 'big', 'cat') AS terms")
 
     matches = PositionalIndex.load(spark, str(tmp_path / "index")).search(phrases, slop=1)
 

@@ -15,7 +15,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_clean(spark, sma
     rows = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
     english = [row["text"].split() for row in rows if row["lang"] == "en"]
     # Made up: prose read backwards, which repeats neither the benchmark nor any other text.
-    clean = list({words[150]: " ".join(words[400:100:-1]) for words in english if len(set(words)) > 400}.values())
+    varied = {words[150]: words for words in english if len(set(words)) > 400}
+    clean = [" ".join(words[400:100:-1]) for words in varied.values()]
     item = pq.read_table(f"{small_dir}/benchmark.parquet")["text"][0].as_py()
     texts = {
         **{doc_id: f"{clean[doc_id]}\n{FOOTER}" for doc_id in (1, 2, 3)},
@@ -27,7 +28,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_clean(spark, sma
         8: "12 34 ???",
         9: None,
     }
-    docs = frame(spark, texts).withColumns({"lang": F.lit("en"), "n_chars": F.lit(0).cast("bigint")})
+    docs = frame(spark, texts).selectExpr("*", "'en' AS lang", "0L AS n_chars")
 
     survivors = []
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -50,7 +51,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_clean(spark, sma
 def test_every_stage_takes_odd_rows_on_its_own(spark, tiny_dir):
     texts = numbered()
     nothing = F.lit(None).cast("string")
-    docs = frame(spark, texts).withColumns({"lang": nothing, "tags": F.create_map(F.lit(1), nothing)})
+    docs = frame(spark, texts).withColumns({"lang": nothing, "tags": F.expr("map(1, 2)")})
     lettered = {doc_id for doc_id, text in texts.items() if any(map(str.isalpha, text or ""))}
     distinct = {doc_id for doc_id, text in texts.items() if text != "ONE"}
 

@@ -36,7 +36,8 @@ def accounts(pages):
     result, first_of = {}, {}
     for page_id, payload in payloads.items():
         first = first_of.setdefault(payload, page_id)
-        kind = ("revisit", first) if first != page_id and len(payload) >= 100 else ("response", None)
+        is_revisit = first != page_id and len(payload) >= 100
+        kind = ("revisit", first) if is_revisit else ("response", None)
         result[page_id] = (len(payload), sha256(payload).hexdigest(), *kind)
     return result
 
@@ -89,7 +90,10 @@ def test_foreign_archives_are_read_and_their_broken_records_reported(spark, tmp_
         f"key 2020 {json.dumps(dict(url=url, filename='a.warc', offset=str(at), length=size))}"
         for url, (at, size) in ranges.items()
     ).encode()
-    indexes = {"index.cdx.gz": (gzip.compress(index), 0), "index.cdxj": (index, zipfile.ZIP_DEFLATED)}
+    indexes = {
+        "index.cdx.gz": (gzip.compress(index), zipfile.ZIP_STORED),
+        "index.cdxj": (index, zipfile.ZIP_DEFLATED),
+    }
     for name, (data, method) in indexes.items():
         with zipfile.ZipFile(tmp_path / f"{name} 100%.wacz", "w") as package:
             package.writestr(f"indexes/{name}", data, method)
@@ -98,7 +102,8 @@ def test_foreign_archives_are_read_and_their_broken_records_reported(spark, tmp_
     records = read_records(entries_in(spark, tmp_path).where("url != 'unwanted'")).collect()
 
     expected = [("cut", None, True), ("outside", None, True), ("whole", b"abc", False)]
-    assert sorted((row.url, row.payload, bool(row.error)) for row in records) == sorted(expected * 2)
+    found = [(row.url, row.payload, bool(row.error)) for row in records]
+    assert sorted(found) == sorted(expected * 2)
 
 
 def test_a_file_without_a_directory_is_named(spark, tmp_path):
@@ -119,4 +124,5 @@ def test_the_query_accounts_for_every_page(spark, tiny_dir):
 
     result = queries.archived_pages(spark, tiny_dir)
 
-    assert by_id(result, *result.columns[1:]) == accounts(dict(zip(table["page_id"], table["html"])))
+    expected = accounts(dict(zip(table["page_id"], table["html"])))
+    assert by_id(result, *result.columns[1:]) == expected

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 Examples = Mapping[str, np.ndarray]
 
 MAX_CONDITIONS = 4
-PRUNE_EVERY = 3
+FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -52,36 +52,35 @@ class DecisionList:
 
 
 def learn(
-    examples: Examples,
-    positive: np.ndarray,
-    max_rules: int = 20,
-    min_precision: float = 0.75,
-    min_support: int = 2,
+    examples: Examples, positive: np.ndarray, max_rules: int = 20, false_alarm_cost: float = 3
 ) -> DecisionList:
     """Cover the ``positive`` examples, which should come in random order, rule by rule.
 
-    A rule is grown on two thirds of the examples still uncovered, and pruned on the others.
-    Learning stops at the first rule that covers fewer than ``min_support`` positives, or whose
-    precision is below ``min_precision``, be it on the pruning examples or on all.
+    A rule's worth is the positives that it covers, less ``false_alarm_cost`` for each negative.
+    Rules are grown on two thirds of the examples still uncovered, and lose the final conditions
+    that add no worth on the other third. Each third takes that turn, and the best rule is kept,
+    a condition costing as much as one example. Learning stops when none pays for itself.
     """
-    rules: list[Rule] = []
+    value = np.where(positive, 1, -false_alarm_cost)
     uncovered = np.ones(len(positive), dtype=bool)
-    while len(rules) < max_rules and (positive & uncovered).any():
-        pruning = np.zeros(len(positive), dtype=bool)
-        for side in (positive, ~positive):
-            pruning[np.flatnonzero(side & uncovered)[PRUNE_EVERY - 1 :: PRUNE_EVERY]] = True
+    fold = np.where(positive, np.cumsum(positive), np.cumsum(~positive)) % FOLDS
+
+    def worth(rule: Rule, among: np.ndarray) -> float:
+        return value[_covers(rule, examples, among)].sum()
+
+    def grow_and_prune(pruning: np.ndarray) -> Rule:
         grown = _grow(examples, positive, uncovered & ~pruning)
-        if not grown:
-            break
-        rule = _prune(grown, examples, positive, pruning)
-        covered = _covers(rule, examples, uncovered)
-        if positive[covered].sum() < min_support or any(
-            positive[rows].sum() < min_precision * rows.sum()
-            for rows in (covered, covered & pruning)
-        ):
+        shortened = (grown[:kept] for kept in range(1, len(grown) + 1))
+        return max(shortened, key=lambda rule: worth(rule, uncovered & pruning), default=())
+
+    rules: list[Rule] = []
+    while len(rules) < max_rules:
+        candidates = (grow_and_prune(fold == turn) for turn in range(FOLDS))
+        gains = {rule: worth(rule, uncovered) - len(rule) for rule in candidates if rule}
+        if max(gains.values(), default=0) <= 0:
             break
-        rules.append(rule)
-        uncovered &= ~covered
+        rules.append(max(gains, key=gains.get))
+        uncovered &= ~_covers(rules[-1], examples, uncovered)
     return DecisionList(tuple(rules))
 
 
@@ -92,7 +91,7 @@ def _covers(rule: Rule, examples: Examples, among: np.ndarray) -> np.ndarray:
 def _grow(examples: Examples, positive: np.ndarray, covered: np.ndarray) -> Rule:
     """Add the best condition until the rule covers no negative example, or nothing is gained."""
     rule: Rule = ()
-    while len(rule) < MAX_CONDITIONS and not positive[covered].all():
+    while len(rule) < MAX_CONDITIONS and 0 < positive[covered].sum() < covered.sum():
         cuts = [
             _best_cut(feature, above, values[covered], positive[covered])
             for feature, values in examples.items()

@@ -18,7 +18,8 @@ RATIOS = {
     "words_per_line": ("n_words", "n_lines"),
     "symbol_share": ("n_symbols", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
-    "non_letter_share": ("n_non_letters", "word_chars"),
+    "digit_share": ("n_digits", "word_chars"),
+    "punctuation_share": ("n_punctuation", "word_chars"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
 }
@@ -28,8 +29,8 @@ FEATURES = ("n_words", *RATIOS)
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id``, the counts below and the :data:`RATIOS`, which are 0 for 0 / 0.
 
-    Words lie between ASCII white space. ``word_chars``, ``n_symbols``, ``n_capitals`` and
-    ``n_non_letters`` count their code points. ``n_lines`` counts the lines with a word, and
+    Words lie between ASCII white space. ``word_chars``, ``n_symbols``, ``n_capitals``, ``n_digits``
+    and ``n_punctuation`` count their code points. ``n_lines`` counts the lines with a word, and
     ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts the words under a
     run of three that the text holds twice or more.
     """
@@ -45,7 +46,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": _matching(text, SYMBOLS),
         "n_capitals": _matching(text, r"\p{Lu}"),
-        "n_non_letters": _matching(text, rf"[^\p{{L}}{WHITE_SPACE}]"),
+        "n_digits": _matching(text, r"\p{Nd}"),
+        "n_punctuation": _matching(text, r"\p{P}"),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),

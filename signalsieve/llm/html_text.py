@@ -58,7 +58,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
 
     def render_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.portions(batches, "html", corpus.BLOCK_BYTES):
+        for batch in ragged.portions(batches, "html"):
             sources = (html.decode(errors="replace") for html in batch["html"].to_pylist())
             titles, texts = (pa.array(column, pa.string()) for column in zip(*map(render, sources)))
             yield pa.record_batch([batch["page_id"], titles, texts], ["page_id", "title", "text"])

@@ -43,7 +43,7 @@ def keep_bitmaps(
     """
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.portions(batches, "text", corpus.BLOCK_BYTES):
+        for batch in ragged.portions(batches, "text"):
             yield _hash_lines(batch, min_length)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +143,7 @@ def _pack_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _keep_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in ragged.portions(batches, "text", corpus.BLOCK_BYTES):
+    for batch in ragged.portions(batches, "text"):
         documents = _split_lines(batch)
         kept = [
             list(compress(lines, unpack_bitmap(bitmap, len(lines)))) if bitmap else lines

@@ -8,6 +8,8 @@ import pyarrow as pa
 
 Values = pa.Array | pa.ChunkedArray
 
+PORTION_BYTES = 4 << 20
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of sequences with these lengths."""
@@ -74,7 +76,9 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+def portions(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``size`` bytes of ``column``, plus one value."""
     for batch in batches:
         starts = flatten(batch[column])[1][:-1]

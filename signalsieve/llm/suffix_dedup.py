@@ -282,7 +282,7 @@ def _maximal(found: list[int]) -> list[list[int]]:
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    for batch in ragged.portions(batches, "text", corpus.BLOCK_BYTES):
+    for batch in ragged.portions(batches, "text"):
         texts = batch["text"].cast(pa.binary()).to_pylist()
         removed = [_maximal(found or []) for found in batch["found"].to_pylist()]
         kept = [

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalsieve.llm import components, corpus, ragged
+from signalsieve.llm import corpus, ragged
+from signalsieve.llm.components import EDGES, stars
 from signalsieve.llm.jaccard_space import SAMPLE_SIZE, USEFUL_SHARE, JaccardSpace, Sets
 from signalsieve.llm.words import combine
 from signalsieve.operators.joins import join_lookup
@@ -63,7 +64,7 @@ def join_regions(
     dealt = leaves.withColumn("shard", corpus.shard_of(shards, "region")).groupBy("shard")
     if every_pair:
         return dealt.applyInArrow(join, PAIRS)
-    return reduce(DataFrame.union, to_hubs, dealt.applyInArrow(join, components.EDGES))
+    return reduce(DataFrame.union, to_hubs, dealt.applyInArrow(join, EDGES))
 
 
 def _large_regions(members: DataFrame, task_load: int) -> DataFrame:
@@ -147,7 +148,7 @@ def _join_shard(shard: pa.Table, space: JaccardSpace, every_pair: bool) -> pa.Ta
     def reported(first: int, links: np.ndarray) -> pa.Table:
         ends = ids[first + links[:2]]
         if not every_pair:
-            return components.stars(*ends)
+            return stars(*ends)
         columns = [ends.min(axis=0), ends.max(axis=0), *links[2:].astype(np.int64)]
         return pa.table(columns, ["left_id", "right_id", "intersection", "union"])
 

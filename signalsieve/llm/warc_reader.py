@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from signalsieve.llm import corpus, warc_writer, zip_directory
+from signalsieve.llm import corpus, ragged, warc_writer, zip_directory
 from signalsieve.llm.zip_directory import DEFLATED, STORED, BrokenArchiveError
 from signalsieve.operators.joins import join_lookup, shuffle_width
 from signalsieve.sources import storage
 
+ROW_BYTES = 1024
 INDEX_NAME = r"^indexes/.*\.cdxj?(\.gz)?$"
 MEMBERS = (
     "archive string, name string, method int, offset bigint, size bigint, unpacked_size bigint"
@@ -196,8 +197,8 @@ def _map_archives(
                 with zip_directory.open_archive(archive) as file:
                     for row in read(file, own):
                         found.append(row | {"archive": archive})
-                        size += len(row.get("payload", b"")) + warc_writer.RECORD_BYTES
-                        if size >= 2 * corpus.BLOCK_BYTES:
+                        size += len(row.get("payload", b"")) + ROW_BYTES
+                        if size >= ragged.PORTION_BYTES:
                             yield pa.RecordBatch.from_pylist(found, arrow_schema)
                             found, size = [], 0
             except BrokenArchiveError as error:

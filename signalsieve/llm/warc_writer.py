@@ -54,7 +54,7 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, share in groupby(_pages(batches), lambda page: page["before"] // archive_bytes):
             name = f"pages-{uuid.uuid4().hex}.wacz"
-            _write_archive(storage.child(folder, name), share, captured_at)
+            _write_archive(f"{folder}/{name}", share, captured_at)
             yield pa.record_batch({"name": [name]})
 
     revisits = corpus.broadcast_if_small(_revisits(rows, min_revisit_bytes))
@@ -84,7 +84,7 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
 
 def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     before = 0
-    for batch in ragged.portions(batches, "payload", corpus.BLOCK_BYTES):
+    for batch in ragged.portions(batches, "payload"):
         for page in batch.to_pylist():
             yield page | {"before": before}
             before += len(page["payload"]) + RECORD_BYTES

@@ -1,0 +1,23 @@
+"""Checks that apply to every test of the text operators."""
+
+import pickle
+import sys
+from unittest import mock
+
+import pytest
+from pyspark import cloudpickle
+from pyspark.sql.udf import _wrap_function
+
+
+@pytest.fixture(autouse=True)
+def tasks_need_no_installed_package(monkeypatch):
+    """Load each function that is sent to a task as an executor without the package would."""
+
+    def checked(context, function, *arguments):
+        payload = cloudpickle.dumps(function)
+        hidden = {name: None for name in sys.modules if name.startswith("signalsieve")}
+        with mock.patch.dict(sys.modules, hidden):
+            pickle.loads(payload)
+        return _wrap_function(context, function, *arguments)
+
+    monkeypatch.setattr("pyspark.sql.udf._wrap_function", checked)

@@ -2,16 +2,18 @@
 
 import functools
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalsieve.sources.storage import child
+from signalsieve.sources.storage import OwnFolder, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps: ContextVar[list[OwnFolder]] = ContextVar("steps")
+
 
 @functools.cache
 def _local_root() -> tempfile.TemporaryDirectory:
@@ -26,7 +28,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = f"file://{_local_root().name}"
-    return child(root, "signalsieve", f"{purpose}-{uuid.uuid4().hex}")
+    folder = OwnFolder(spark, child(root, "signalsieve"), purpose)
+    _steps.get([]).append(folder)
+    return folder.path
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -37,6 +41,20 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_alone(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``build`` returns, and then remove the scratch folders that it made on the way."""
+    steps: list[OwnFolder] = []
+    outer = _steps.set(steps)
+    try:
+        frame = build()
+    finally:
+        _steps.reset(outer)
+    result = materialize(frame, purpose)
+    for folder in steps:
+        folder.close()
+    return result
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for a block of work. Lost parts are computed again."""

@@ -116,15 +116,25 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return files.agg(F.hex(checksum)).first()[0] or "empty"
 
 
+class OwnFolder:
+    """A folder under a name that nothing else has, and thus the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self._spark = spark
+        self.path = child(parent, f"{purpose}-{uuid.uuid4().hex}")
+
+    def close(self) -> None:
+        """Remove the folder with all that was put into it."""
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+
 @contextmanager
 def staging_beside(spark: SparkSession, path: str) -> Iterator[str]:
     """A new hidden folder next to ``path``, on the same store, which goes when the block ends."""
-    system, location = _locate(spark, qualified(spark, path))
-    folder = child(location.getParent().toString(), f".staging-{uuid.uuid4().hex}")
-    try:
-        yield folder
-    finally:
-        system.delete(_locate(spark, folder)[1], True)
+    parent = qualified(spark, path).rpartition("/")[0]
+    with closing(OwnFolder(spark, parent, ".staging")) as folder:
+        yield folder.path
 
 
 def move_over(spark: SparkSession, staged: str, path: str) -> None:

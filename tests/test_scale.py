@@ -222,6 +222,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, configure, tmp_path)
     assert all(file.startswith(tmp_path.as_uri()) for file in stored.inputFiles())
 
 
+def test_only_the_steps_of_a_stored_result_are_removed(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    configure(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
+    earlier = scratch.materialize(spark.range(10), "earlier")
+
+    result = scratch.materialize_alone(lambda: scratch.materialize(earlier, "step"), "result")
+
+    assert result.count() == earlier.count() == 10
+    kept = sorted(folder.name.partition("-")[0] for folder in tmp_path.glob("signalsieve/*"))
+    assert kept == ["earlier", "result"]
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, configure, monkeypatch):
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     configure(scratch.SHARED_FOLDER_SETTING, "")

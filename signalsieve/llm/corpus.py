@@ -1,12 +1,13 @@
 """Bringing a corpus into the shape that the operators work on, and storing their steps."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalsieve.operators.joins import BROADCAST_BYTES, measured_bytes, shuffle_width
-from signalsieve.sources.scratch import materialize
+from signalsieve.sources.scratch import materialize, materialize_alone
 
 BLOCK_BYTES = 4 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -86,8 +87,11 @@ def with_group_minimum(
     return salted.join(smallest, [key, "salt"]).drop("salt")
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is not among the rejected ones."""
-    ids = broadcast_if_small(stored(rejected.select("doc_id"), "rejected"))
+def without(docs: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` is not among those found.
+
+    Only these ids stay in the shared folder; the tables that led to them are removed.
+    """
+    ids = broadcast_if_small(materialize_alone(lambda: find_rejected().select("doc_id"), "ids"))
     docs = one_row_per_id(docs)
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")

@@ -22,6 +22,7 @@ from signalsieve.llm.components import connected_components
 from signalsieve.llm.jaccard_space import JaccardSpace
 from signalsieve.llm.voronoi_join import TASK_LOAD, join_regions
 from signalsieve.llm.words import split_words, window_hashes
+from signalsieve.operators.joins import join_lookup
 
 BYTES_PER_WORD = 6
 # A shingle's rank is one number: its count of documents, its pivot's block, its place in there.
@@ -41,6 +42,19 @@ class SimilarPairs(NamedTuple):
     pairs: DataFrame
     membership: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """The membership with ``n_links``, the number of other documents that each is linked to."""
+        sizes = corpus.stored(self.membership.groupBy("representative").count(), "set-holders")
+        both_ways = self.pairs.selectExpr(
+            "stack(2, left_id, right_id, right_id, left_id) AS (neighbour, representative)"
+        )
+        linked = both_ways.join(sizes, "representative").select("neighbour", "count")
+        n_links = (F.sum("count") - 1).alias("n_links")
+        counts = sizes.union(linked).groupBy("representative").agg(n_links).where("n_links > 0")
+        counts = corpus.stored(counts, "link-counts")
+        counted = join_lookup(self.membership, counts, ["representative"], "doc_id", "left")
+        return counted.select(*self.membership.columns, "n_links").fillna({"n_links": 0})
+
 
 def similarity_classes(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, task_load: int = TASK_LOAD

@@ -1,5 +1,6 @@
 """The metric-space join, against comparing all pairs of sets of real shingles."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -76,11 +77,13 @@ def test_pairs_and_membership_hold_every_link(spark):
     sets = shingle_sets(TEXTS, 4)
     first = {d: min(e for e in sets if sets[e] == own) if own else d for d, own in sets.items()}
 
-    pairs, membership = similar_pairs(frame(spark, TEXTS), 4, 0.85, task_load=25_000)
+    result = similar_pairs(frame(spark, TEXTS), 4, 0.85, task_load=25_000)
 
-    assert by_id(membership, "representative") == first
+    degrees = Counter(end for link in all_links(sets, 0.85) for end in link[:2])
+    found = by_id(result.link_counts(), "representative", "n_links")
+    assert found == {doc_id: (first[doc_id], degrees[doc_id]) for doc_id in sets}
     expected = all_links({doc_id: sets[doc_id] for doc_id in first.values()}, 0.85)
-    assert sorted(pairs.collect()) == sorted(expected) and (-5, 2**62, 17, 20) in expected
+    assert sorted(result.pairs.collect()) == sorted(expected) and (-5, 2**62, 17, 20) in expected
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.75, 0.85, 0.95, 1])

@@ -24,8 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     model = language_id.train(docs)
     unclear = F.col("score") < (MIN_LANGUAGE_SHARE if model.languages else 0)
-    rejected = language_id.identify(docs, model).where((F.col("n_words") == 0) | unclear)
-    return corpus.without(docs, rejected)
+    rejected = (F.col("n_words") == 0) | unclear
+    return corpus.without(docs, lambda: language_id.identify(docs, model).where(rejected))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A text without words is similar to nothing, and stays.
     """
-    classes = jaccard_join.similarity_classes(docs, shingle_words=5, threshold=0.8)
-    return corpus.without(docs, classes.where("doc_id != component_id"))
+
+    def later_copies() -> DataFrame:
+        classes = jaccard_join.similarity_classes(docs, shingle_words=5, threshold=0.8)
+        return classes.where("doc_id != component_id")
+
+    return corpus.without(docs, later_copies)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +60,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A text without words holds none, and stays.
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
-    report = decontamination.contamination(PositionalIndex.build(docs), benchmark, window=10)
-    return corpus.without(docs, report.where("contaminated"))
+
+    def leaks() -> DataFrame:
+        report = decontamination.contamination(PositionalIndex.build(docs), benchmark, window=10)
+        return report.where("contaminated")
+
+    return corpus.without(docs, leaks)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ WITH kept AS (
     SELECT run_id, model, collision_id, label, probability[2] AS score,
            count(DISTINCT model) OVER (PARTITION BY run_id) AS members
     FROM predictions
-    WHERE label IN (0, 1) AND score BETWEEN 0 AND 1
+    WHERE label IN (0, 1) AND isfinite(score) AND score BETWEEN 0 AND 1
     QUALIFY row_number() OVER (
         PARTITION BY run_id, model, collision_id ORDER BY scored_at DESC, score DESC, label DESC) = 1
 ), common AS (

@@ -2,7 +2,7 @@
 
 They share these rules for odd input, which :mod:`signalsieve.llm.corpus` applies:
 
-- A row with a null id can't be referred to, and is left out.
+- Ids are whole numbers. A row with a null id can't be referred to, and is left out.
 - Rows that share an id are one document: the one with the greatest text.
 - A null text is an empty text. A long text is processed whole, so it must fit in one task.
 - Columns that an operator doesn't name are not read, whatever they are called.

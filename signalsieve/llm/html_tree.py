@@ -7,6 +7,7 @@ from html.parser import HTMLParser
 # Groups of elements from the HTML standard.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEAD_CONTENT = set("base link meta noscript script style template title".split())
+FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 LISTS = {"dir", "menu", "ol", "ul"}
 CELLS = {"td", "th"}
@@ -72,14 +73,25 @@ class PageTree(HTMLParser):
         if tag not in VOID and (len(self.open) < MAX_DEPTH or tag in ("script", "style")):
             self.open.append(element)
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
         scope = TABLE_SCOPE if tag in TABLE_PARTS or tag == "table" else SCOPE
+        ended = HEADINGS if tag in HEADINGS else (tag,)
+        last = len(self.open)
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
+            inside = self.open[depth].tag
+            if inside in ended:
+                del self.open[depth:last]
                 return
-            if self.open[depth].tag in scope:
+            if inside in scope:
                 break
+            if inside in BLOCKS and tag in FORMATTING:
+                # A block that was opened in bold or the like goes on after that ends.
+                last = depth
         if tag in ("p", "br"):
             self.open[-1].children.append(Element(tag))
 

@@ -22,7 +22,8 @@ MARKUP = [f"<{slash}{tag}>" for tag in SHOWN_TAGS for slash in ("", "/")]
     [
         ("<h1>T</h1><p>a \n <b> b</b>c<p>d<div>e</div><div>f</div>", "T\n\na bc\n\nd\n\ne\nf"),
         ("<br>a<br>b<br><br>c<br><p>d</br>e</p></p>", "a\nb\n\nc\n\nd\ne"),
-        ("<p><b>a<br><p>b", "a\n\nb"),
+        ("<p><b>a<br><p>b<br/>c<img/>d", "a\n\nb\ncd"),
+        ("<b><p>a</b>b</p><h1>c</h2>d", "ab\n\nc\n\nd"),
         ("a &amp; b&nbsp;&#233; 1 < 2<!-- <p>no --><![if x]>", "a & b\xa0é 1 < 2"),
         ("x<pre>\n a  b\n\n  c</pre>y", "x\n\n a  b\n\n  c\n\ny"),
         ('<head><title>t</title><script>a="</p>"</script><p>shown', "shown"),

@@ -74,7 +74,8 @@ def numbered(
         )
     )
     # Three numbers per file split: less than Spark itself holds of each to plan the scan.
-    shifted = in_utc(rows).join(F.broadcast(splits), split == F.col("_split"))
+    shifts = F.broadcast(materialize(splits, "splits"))
+    shifted = in_utc(rows).join(shifts, split == F.col("_split"))
     others = (name for name in rows.columns if name not in ("split_start", *place))
     return shifted.select((F.col("_serial") + F.col("_shift")).alias(ID), "batch_id", *others)
 

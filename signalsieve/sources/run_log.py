@@ -64,12 +64,12 @@ class RunLog:
         self.path = path
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return storage.exists(self.spark, storage.child(self.path, f"{FOLDER_PREFIX}*", "part-*"))
+        """Whether the path is that of such a log, rather than absent or a plain table."""
+        return storage.exists(self.spark, storage.child(self.path, f"{FOLDER_PREFIX}*"))
 
     def entries(self) -> DataFrame:
         """Every entry once, with all columns. The ten usual fields are text, as they were given."""
-        if not self.exists():
+        if self._is_empty():
             return small_frame(self.spark, [], TABLE_SCHEMAS["run_log"])
         stored = self.spark.read.parquet(self.path, mergeSchema=True, recursiveFileLookup=True)
         # Only writers that race with the same key leave it twice.
@@ -107,18 +107,26 @@ class RunLog:
         require_columns(history, ["entry_id"])
         self._write_new(history.withColumn(ENTRY_KEY, F.md5(F.to_json(F.struct("*")))))
 
+    def _is_empty(self) -> bool:
+        finished = storage.child(self.path, f"{FOLDER_PREFIX}*", "part-*")
+        return not storage.exists(self.spark, finished)
+
     def _keys(self) -> DataFrame:
         return self.spark.read.schema(STORED_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def _ids(self, key: str | None) -> tuple[int | None, int | None]:
         """The id of the entry with this key, and the highest of all."""
-        if not self.exists():
+        if self._is_empty():
             return None, None
         own = F.when(F.col(ENTRY_KEY) == key, F.col("entry_id"))
         return tuple(self._keys().agg(F.min(own), F.max("entry_id")).first())
 
     def _write_new(self, keyed: DataFrame) -> None:
-        self._write(keyed.join(self._keys(), ENTRY_KEY, "left_anti") if self.exists() else keyed)
+        """Columns that the log knows take its types, since Parquet can't merge different ones."""
+        known = DETAIL_COLUMNS | dict(self.entries().dtypes)
+        differing = (name for name, kind in keyed.dtypes if known.get(name, kind) != kind)
+        keyed = keyed.withColumns({name: keyed[name].try_cast(known[name]) for name in differing})
+        self._write(keyed if self._is_empty() else keyed.join(self._keys(), ENTRY_KEY, "left_anti"))
 
     def _write(self, keyed: DataFrame) -> None:
         def text(name: str) -> Column:

@@ -148,11 +148,13 @@ class StreamingJob(ABC):
     def _appended(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
 
-    def _upsert(self, aggregates: DataFrame, table: MergedTable) -> StreamingQuery:
+    def _upsert(
+        self, aggregates: DataFrame, table: MergedTable, growing_state: bool = False
+    ) -> StreamingQuery:
         """Merge changed aggregates into a keyed table in which the highest PORTION wins."""
 
         def merge(changed: DataFrame, portion_no: int) -> None:
             table.merge(changed.withColumn(PORTION, F.lit(portion_no).cast("bigint")))
 
         writer = aggregates.writeStream.outputMode("update").foreachBatch(merge)
-        return self._launch(writer, "upsert")
+        return self._launch(writer, "upsert", growing_state)

@@ -1,7 +1,8 @@
 """Running aggregates for the dashboard.
 
 Rows count however late they come, so there are no watermarks. The state stays small without
-them: one row per day, per class and feature, or per mode and model.
+them: one row per day, per class and feature, or per mode and model. Only the keys of a shared run
+log's entries add up.
 """
 
 from pyspark.sql import DataFrame
@@ -95,7 +96,7 @@ class BestRuns(StreamingJob):
             .agg(F.count_if("counts").alias("entry_count"), F.min(best_first).alias("best"))
             .select("mode", "model", "entry_count", "best.*")
         )
-        return [self._upsert(best, self._table())]
+        return [self._upsert(best, self._table(), growing_state=True)]
 
     def result(self) -> DataFrame:
         return self._table().read().drop(PORTION)

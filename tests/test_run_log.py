@@ -52,7 +52,8 @@ def test_overlapping_writers_lose_nothing_and_reports_see_each_entry_once(
 
 
 def test_recording_rewrites_nothing_and_comes_after_any_history(spark, log, tmp_path):
-    history = small_frame(spark, [(2**62, " n/a")], "entry_id bigint, accuracy string")
+    schema = "entry_id bigint, accuracy string, f1_binary string"
+    history = small_frame(spark, [(2**62, " n/a", "0.5")], schema)
     log.adopt(history)
     before = {file: file.read_bytes() for file in tmp_path.rglob("part-*")}
 
@@ -62,7 +63,8 @@ def test_recording_rewrites_nothing_and_comes_after_any_history(spark, log, tmp_
     assert log.record(entry("new")) == entry_id > 2**62
     assert all(file.read_bytes() == content for file, content in before.items())
     assert spark.read.parquet(log.path, recursiveFileLookup=True).count() == 2
-    assert log.entries().orderBy("entry_id").first().accuracy == " n/a"
+    oldest = log.entries().orderBy("entry_id").first()
+    assert (oldest.accuracy, oldest.f1_binary) == (" n/a", 0.5)
 
 
 def test_evaluating_the_same_predictions_again_adds_nothing(spark, log, tiny_dir):

@@ -5,10 +5,9 @@ tokens. A prefix sum over the partitions' totals, one row each, gives their offs
 stream. The second pass adds the two offsets and cuts where a sequence ends, without a shuffle.
 """
 
-import json
 import os
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +17,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from signalsieve.llm import corpus, ragged
-from signalsieve.llm.words import split_words
+from signalsieve.llm.words import Words, split_words
 from signalsieve.operators.joins import BROADCAST_BYTES, join_lookup
 
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 96 << 20
 CACHE_ENTRY_BYTES = 120
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 256
+PROBE = " A Sample,\tisn't\nIT.\v\f\r  Éé 12 x.y,, unbelievably... ".encode()
 TOKENIZED = "doc_id bigint, part int, part_offset bigint, doc_tokens bigint, ids binary"
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -35,30 +35,35 @@ PIECES = (
 class Encoder:
     """Turns batches of texts into token ids.
 
-    A tokenizer that marks word ends and drops white space gives a text the ids of its words, so
-    each distinct word is encoded once and remembered. Any other tokenizer gets whole texts.
+    A tokenizer that marks word ends, ignores case and drops white space gives a text the ids of
+    its words, so each distinct word is encoded once and remembered. A sample text shows whether
+    that holds; any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        marks_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        self.by_word = marks_ends and self._ids(b" a \t\n\v\f\rb ") == self._ids(b"a b")
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [token.content.encode().lower() for token in added]
         self.known: dict[bytes, bytes] = {}
         self.known_bytes = 0
+        self.by_word = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
+        self.by_word &= self.encode(pa.array([PROBE]))[0].tobytes() == self._ids(PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens, and the bounds of each text's ids."""
         if not self.by_word:
             encoded = map(self._ids, texts.cast(pa.binary()).to_pylist())
             return ragged.flatten(pa.array(encoded, pa.large_binary()), ID_TYPE)
-        words = split_words(texts)
         if self.known_bytes > CACHE_BYTES:
             self.known, self.known_bytes = {}, 0
-        new = [word for word in words.vocabulary if word not in self.known]
-        for first in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[first : first + WORDS_PER_CALL])
+        words = self._words(texts)
+        new = list(filterfalse(self.known.__contains__, words.vocabulary))
+        self._learn_plain(list(filter(bytes.isalpha, new)))
+        others = list(filterfalse(bytes.isalpha, new))
+        for first in range(0, len(others), WORDS_PER_CALL):
+            self._learn(others[first : first + WORDS_PER_CALL])
         encoded = pa.array(list(map(self.known.get, words.vocabulary)), pa.large_binary())
         ids, word_bounds = ragged.flatten(encoded.take(words.codes), ID_TYPE)
         return ids, word_bounds[words.bounds]
@@ -67,13 +72,38 @@ class Encoder:
         encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
+    def _words(self, texts: pa.Array) -> Words:
+        """Fewer distinct words with the same ids: lower-cased, and set apart from . and ,"""
+        data, bounds = ragged.flatten(texts)
+        lowered = data.tobytes().lower()
+        if any(token in lowered for token in self.added):
+            # Added tokens are matched before anything is lower-cased or split.
+            return split_words(texts)
+        # A capital before a combining mark stays, as it may compose otherwise than a small letter.
+        data = np.where(np.roll(data, -1) < 0x80, np.frombuffer(lowered, np.uint8), data)
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+        spaced = np.insert(data, stops, ord(" "))
+        return split_words(ragged.binaries(spaced, bounds + np.searchsorted(stops, bounds)))
+
+    def _learn_plain(self, words: list[bytes]) -> None:
+        """Words of ASCII letters go straight to the model, which is several times quicker."""
+        ids, bounds = [], [0]
+        for tokens in map(self.tokenizer.model.tokenize, b" ".join(words).lower().decode().split()):
+            ids += [token.id for token in tokens]
+            bounds.append(len(ids))
+        self._remember(words, ids, bounds)
+
     def _learn(self, words: list[bytes]) -> None:
         decoded = [word.decode(errors="replace") for word in words]
         encoding = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        self.known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
-        self.known_bytes += len(ids) + sum(map(len, words)) + CACHE_ENTRY_BYTES * len(words)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        self._remember(words, encoding.ids, bounds)
+
+    def _remember(self, words: list[bytes], ids: list[int], bounds: Sequence[int]) -> None:
+        encoded = ragged.binaries(np.array(ids, ID_TYPE), bounds)
+        self.known.update(zip(words, encoded.to_numpy(zero_copy_only=False)))
+        self.known_bytes += encoded.nbytes + sum(map(len, words)) + CACHE_ENTRY_BYTES * len(words)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -110,7 +140,7 @@ def pack(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for batch in ragged.portions(batches, "text", corpus.BLOCK_BYTES):
+        for batch in ragged.portions(batches, "text"):
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["definition"])
             ids, bounds = shared.value["encoder"].encode(batch["text"])
@@ -127,7 +157,7 @@ def pack(
             before += len(ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.portions(batches, "ids", corpus.BLOCK_BYTES):
+        for batch in ragged.portions(batches, "ids"):
             yield _cut(batch, sequence_length)
 
     texts = corpus.texts(docs)
@@ -163,7 +193,7 @@ def sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -
         return np.pad(ids, (0, missing), constant_values=pad_id) if missing else ids
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.portions(batches, "ids", corpus.BLOCK_BYTES):
+        for batch in ragged.portions(batches, "ids"):
             ids, bounds = ragged.flatten(batch["ids"], "<i4")
             rows = pa.array([padded(ids[start:end]) for start, end in pairwise(bounds)])
             yield batch.drop_columns("ids").append_column("input_ids", rows)

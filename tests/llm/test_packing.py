@@ -1,18 +1,23 @@
 """Packed sequences, against the tokenizer run on each whole text."""
 
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from signalsieve.llm import queries
-from signalsieve.llm.packing import pack, sequences, tokenizer_path
+from signalsieve.llm.packing import Encoder, pack, sequences, tokenizer_path
 from tests.llm.corpora import frame, no_documents, numbered, prose, stored_texts
 
 WORD_ENDS, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
+TRICKY = [*"aAsSW'.,. \n1éÉİΣ<|!\xa0\x1c\x85\u030a\u0338", "<|endoftext|>", "<|ENDOFTEXT|>"]
 TEXTS = numbered(
-    "It's  a <|endoftext|> test,isn't\tit? 's ́a   wide",
+    "It's  a <|endoftext|> test,isn't\tit? 's \u0301a \u2003 wide",
     prose(1, 20_000),
     *(prose(n, n) for n in range(30)),
 )
@@ -26,6 +31,21 @@ def ids_by_document(texts, name):
     }
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return Encoder(Path(tokenizer_path(WORD_ENDS)).read_text("utf-8"))
+
+
+@settings(database=None, deadline=None, max_examples=1500)
+@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=8).map("".join), max_size=3))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+
+    found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+    assert encoder.by_word
+    assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @pytest.mark.parametrize("name", [WORD_ENDS, BYTE_LEVEL])
 def test_sequences_are_the_stream_of_all_ids_in_order(spark, configure, name):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

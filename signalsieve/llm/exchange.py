@@ -5,8 +5,6 @@ row per shard. The shard answers every row in the order of its keys. So no docum
 travels, and a key that fills a third of the corpus still comes at most once per block.
 """
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 
@@ -33,8 +31,12 @@ def requests(block: pa.Table, addressed: np.ndarray, **columns: np.ndarray) -> p
 
 def flag_replies(asked: pa.Table, flags: np.ndarray, bounds: np.ndarray) -> pa.Table:
     """Answer each request with one bit per key."""
-    bits = [np.packbits(flags[start:end]).tobytes() for start, end in pairwise(bounds)]
-    columns = [asked["block"], asked["shard"], np.diff(bounds), pa.array(bits, pa.binary())]
+    sizes = np.diff(bounds)
+    byte_bounds = ragged.bounds_of((sizes + 7) // 8)
+    bits = np.zeros(8 * byte_bounds[-1], dtype=bool)
+    bits[ragged.ranges(8 * byte_bounds[:-1], sizes)] = flags
+    packed = ragged.binaries(np.packbits(bits), byte_bounds)
+    columns = [asked["block"], asked["shard"], sizes, packed]
     return pa.table(columns, ["block", "shard", "size", "flags"])
 
 

@@ -173,12 +173,13 @@ def _cut_by_anchor(
 def _in_shards(pieces: DataFrame, shard_bytes: int) -> DataFrame:
     """Give each piece a ``shard``, and the number of ``parts`` that its anchor is spread over."""
     total = pieces.agg(F.sum("size")).first()[0] or 0
-    parts = F.ceil(F.sum("size") / shard_bytes).alias("parts")
+    shards = corpus.shard_count(pieces, total, shard_bytes)
+    # Parts of half a shard even out, although they are dealt at random.
+    parts = F.ceil(F.sum("size") / (total // (2 * shards) + 1)).alias("parts")
     frequent = corpus.stored(pieces.groupBy("anchor").agg(parts).where("parts > 1"), "anchors")
     place = F.xxhash64("doc_id", "start")
     spread = join_lookup(pieces, frequent, ["anchor"], place, "left").fillna({"parts": 1})
     part = corpus.shard_of(F.col("parts"), place)
-    shards = corpus.shard_count(pieces, total, shard_bytes)
     return spread.withColumn("shard", corpus.shard_of(shards, "anchor", part))
 
 

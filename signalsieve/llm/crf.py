@@ -1,5 +1,6 @@
 """A linear-chain conditional random field (Lafferty et al., 2001) over batches of word chains."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -54,19 +55,20 @@ def forward_backward(
     local = potentials.take(codes[word_at], axis=0)
     passing = passing.astype(local.dtype)
     summing = np.ones_like(passing)
-    moves = [
-        (slice(before, before + count), slice(start, start + count))
-        for before, start, count in zip(steps.tolist(), steps[1:].tolist(), alive[1:].tolist())
-    ]
+
+    def moves(positions: Iterable[int]) -> Iterator[tuple[slice, slice]]:
+        for at in positions:
+            before, start, end = steps[at - 1 : at + 2].tolist()
+            yield slice(before, before + end - start), slice(start, end)
 
     forward = local / (local @ summing)
-    for before, here in moves:
+    for before, here in moves(range(1, len(alive))):
         message = (forward[before] @ passing) * local[here]
         scale = message @ summing
         np.divide(message, scale, out=forward[here])
         local[here] /= scale
     backward, pairs = np.ones_like(local), np.zeros_like(passing)
-    for before, here in reversed(moves):
+    for before, here in moves(range(len(alive) - 1, 0, -1)):
         message = local[here] * backward[here]
         np.matmul(message, passing.T, out=backward[before])
         pairs += forward[before].T @ message

@@ -34,6 +34,7 @@ IMPLIED_ENDS = {
 }
 # As in browsers, elements nested deeper than this become siblings. Their text stays.
 MAX_DEPTH = 120
+UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -53,9 +54,11 @@ class PageTree(HTMLParser):
         self.open = [self.root]
         self.title: str | None = None
         self.styles: list[str] = []
-        cleaned = OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿").replace("\0", ""))
+        cleaned = OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff").replace("\0", ""))
         self.feed(cleaned.replace("\r\n", "\n").replace("\r", "\n"))
-        self.close()
+        # A tag or comment that never ends shows nothing. Closing would reread it at every "<".
+        if not UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:

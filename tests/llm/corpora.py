@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "12 34 !?",
-    "Ünïcödé ÄÖÜ İstanbul ΣΟΦΟΣ no break 漢字 😀 é nul\x00byte \x1c \x85",
+    "Ünïcödé ÄÖÜ İstanbul ΣΟΦΟΣ no\u00a0break 漢字 😀 e\u0301 nul\x00byte \x1c \x85",
     "a " * 700,
     "x" * 9000,
 ]

@@ -49,8 +49,10 @@ MARKUP = [f"<{slash}{tag}>" for tag in SHOWN_TAGS for slash in ("", "/")]
         ),
         ("<table>stray<td>漢字<td>x<tr><td>abc<td>y", "stray\n漢字  x\nabc   y"),
         ("<table><td><table><td>a<td>b</table><td>c<tr><td>d<td>e", "a  b  c\nd     e"),
+        pytest.param("x" + "<a " * 20_000, "x", id="endless tag"),
+        pytest.param("x" + "<!--" * 20_000, "x", id="endless comment"),
         pytest.param("<table><td>" * 5000 + "deep", "deep", id="deep nesting"),
-        pytest.param("&#" + "9" * 5000 + ";", "�", id="huge reference"),
+        pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="huge reference"),
     ],
 )
 def test_layout(html, text):

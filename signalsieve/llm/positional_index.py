@@ -38,18 +38,23 @@ class PositionalIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str | None = None) -> "PositionalIndex":
+    def build(
+        cls, docs: DataFrame, path: str | None = None, by_term: bool = True
+    ) -> "PositionalIndex":
         """Store the postings at the new ``path``, by default in the shared folder.
 
         Each task inverts its own documents into a segment in which a term's postings lie
         together. So building needs no shuffle, and a frequent term is spread over all segments.
+        Without ``by_term`` postings stay in text order: larger files, but no sort in memory.
         """
         path = path or scratch_folder(docs.sparkSession, "postings")
         closed = F.array_append(_words(F.col("text")), END)
         each_word = F.posexplode_outer(closed).alias("position", "word")
         words = corpus.texts(docs).select("doc_id", each_word)
         postings = words.select(_lower_ascii(F.col("word")).alias("term"), "doc_id", "position")
-        postings.sortWithinPartitions(F.hash("term")).write.parquet(path)
+        if by_term:
+            postings = postings.sortWithinPartitions(F.hash("term"))
+        postings.write.parquet(path)
         return cls.load(docs.sparkSession, path)
 
     @classmethod

@@ -62,7 +62,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     benchmark = read_table(spark, sf_dir, "benchmark")
 
     def leaks() -> DataFrame:
-        report = decontamination.contamination(PositionalIndex.build(docs), benchmark, window=10)
+        index = PositionalIndex.build(docs, by_term=False)
+        report = decontamination.contamination(index, benchmark, window=10)
         return report.where("contaminated")
 
     return corpus.without(docs, leaks)

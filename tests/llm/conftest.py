@@ -16,7 +16,8 @@ def tasks_need_no_installed_package(monkeypatch):
     def checked(context, function, *arguments):
         payload = cloudpickle.dumps(function)
         hidden = {name: None for name in sys.modules if name.startswith("signalsieve")}
-        with mock.patch.dict(sys.modules, hidden):
+        # Broadcast values can only be looked up inside a task.
+        with mock.patch("pyspark.core.broadcast._from_id"), mock.patch.dict(sys.modules, hidden):
             pickle.loads(payload)
         return _wrap_function(context, function, *arguments)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalsieve.functions.text import finite_number, is_blank, is_local_time
 from signalsieve.operators.ordering import exact_medians, running_counts, running_maximum
-from signalsieve.schema import LOG_KEY, LOG_METRICS, LOG_NUMBERS
+from signalsieve.schema import LOG_KEY, LOG_METRICS, LOG_NUMBERS, quoted
 from signalsieve.sources.scratch import materialize
 
 # Weighted recall equals accuracy by definition; rounding in the log may part them this far.
@@ -25,7 +25,7 @@ def has_key() -> Column:
 def further(log: DataFrame) -> list[Column]:
     """The columns that a log has beyond the usual ones, whatever they are called."""
     names = (name for name in log.columns if name not in ("entry_id", *LOG_KEY, *LOG_NUMBERS))
-    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
+    return [F.col(quoted(name)) for name in names]
 
 
 def coerce(log: DataFrame, all_columns: bool = False) -> DataFrame:

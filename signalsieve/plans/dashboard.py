@@ -13,7 +13,7 @@ from signalsieve.concurrency import map_concurrently
 from signalsieve.operators import runs
 from signalsieve.operators.profiling import for_every_feature, with_shares
 from signalsieve.operators.summaries import merge_summaries, summarize
-from signalsieve.schema import LABEL, MEASUREMENT, require_columns
+from signalsieve.schema import LABEL, MEASUREMENT, quoted, require_columns
 from signalsieve.sources import csv, storage
 from signalsieve.sources.run_log import TYPED_SCHEMA, read_any_log
 from signalsieve.sources.scratch import materialize
@@ -43,7 +43,7 @@ class Sheet:
             for name in ROW_KEYS
             if name in columns
         ]
-        csv.write_sheet(content.select(*columns), self.path(folder), order)
+        csv.write_sheet(content.select(*map(quoted, columns)), self.path(folder), order)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The sheet as written."""

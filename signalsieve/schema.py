@@ -36,6 +36,11 @@ class SchemaError(ValueError):
     """A table doesn't have the columns that a job needs."""
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if it holds dots or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
     """Fail with the names of the columns that ``frame`` lacks."""
     present = set(frame.columns)

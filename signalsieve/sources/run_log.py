@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalsieve.operators import runs
-from signalsieve.schema import LOG_KEY, LOG_NUMBERS, TABLE_SCHEMAS, require_columns
+from signalsieve.schema import LOG_KEY, LOG_NUMBERS, TABLE_SCHEMAS, quoted, require_columns
 from signalsieve.sources import csv, storage
 from signalsieve.sources.tables import read_parquet, small_frame, table_path
 
@@ -125,7 +125,8 @@ class RunLog:
         """Columns that the log knows take its types, since Parquet can't merge different ones."""
         known = DETAIL_COLUMNS | dict(self.entries().dtypes)
         differing = (name for name, kind in keyed.dtypes if known.get(name, kind) != kind)
-        keyed = keyed.withColumns({name: keyed[name].try_cast(known[name]) for name in differing})
+        retyped = {name: F.col(quoted(name)).try_cast(known[name]) for name in differing}
+        keyed = keyed.withColumns(retyped)
         self._write(keyed if self._is_empty() else keyed.join(self._keys(), ENTRY_KEY, "left_anti"))
 
     def _write(self, keyed: DataFrame) -> None:

@@ -105,3 +105,12 @@ def test_trainers_add_to_a_log_with_history(spark, tiny_dir):
     assert set(old.index[old.is_best]) == set(defined("model_leaderboard").best_entry_id)
     assert sorted(new.model) == sorted(spec.name for spec in workflow.MODELS)
     assert new.is_best.all() and not new.problem_count.any() and (new.roc_auc > 0.6).all()
+
+
+def test_a_column_of_any_name_keeps_the_type_that_it_first_had(spark, tmp_path):
+    log, name = RunLog(spark, str(tmp_path / "log")), "cost.in `cores`"
+
+    log.adopt(spark.sql("SELECT 1L, 'many'").toDF("entry_id", name))
+    log.adopt(spark.sql("SELECT 2L, 64").toDF("entry_id", name))
+
+    assert {row.entry_id: row[name] for row in log.read().collect()} == {1: "many", 2: "64"}

@@ -50,24 +50,38 @@ def own_columns(batch: pa.RecordBatch | pa.Table) -> dict[str, np.ndarray]:
 
 
 def _choose_cuts(rows: DataFrame, scorer: Scorer) -> dict[str, np.ndarray]:
-    """Quantiles of each score in a sample of at most MAX_DRAWS rows.
+    """Quantiles of each score in a sample of at most MAX_DRAWS rows; none if that is empty.
 
-    There are enough of them to keep the cluster busy and the slices near ROWS_PER_SLICE.
+    There are enough of them to keep the cluster busy and the slices near ROWS_PER_SLICE. Tasks
+    score and sort the sample, so only the quantiles are collected.
     """
-    draws = (
+    busy_slices = SLICES_PER_TASK * shuffle_width(rows)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = scorer(pa.RecordBatch.from_struct_array(batch["row"]))
+            sizes = {"draws": [np.asarray(batch["draws"]).sum()], "curves": [len(scores)]}
+            for name, values in scores.items():
+                yield pa.record_batch({"name": [name], **sizes, "scores": [values.astype(float)]})
+
+    def quantiles(sample: pa.Table) -> pa.Table:
+        values = np.asarray(sample["scores"].combine_chunks().flatten())
+        by_size = np.asarray(sample["draws"]).sum() * ROWS_PER_DRAW / ROWS_PER_SLICE
+        by_tasks = busy_slices / sample["curves"][0].as_py()
+        step = max(MIN_DRAWS_PER_SLICE, math.ceil(len(values) / max(by_size, by_tasks)))
+        cuts = np.unique(np.sort(values[np.isfinite(values)])[step::step])
+        return pa.table({"name": sample["name"][:1], "cuts": [cuts]})
+
+    chosen = (
         rows.sample(1 / ROWS_PER_DRAW, SEED)
-        .groupBy(F.floor(F.rand(SEED) * MAX_DRAWS))
+        .groupBy(F.floor(F.rand(SEED) * MAX_DRAWS).alias("slot"))
         .agg(F.count("*").alias("draws"), F.first(F.struct(*rows.columns)).alias("row"))
+        .mapInArrow(score, "name string, draws bigint, curves bigint, scores array<double>")
+        .groupBy("name")
+        .applyInArrow(quantiles, "name string, cuts array<double>")
         .toArrow()
     )
-    scores = scorer(pa.Table.from_struct_array(draws["row"].combine_chunks()))
-    by_size = np.sum(np.asarray(draws["draws"])) * ROWS_PER_DRAW / ROWS_PER_SLICE
-    by_tasks = SLICES_PER_TASK * shuffle_width(rows) / max(len(scores), 1)
-    step = max(MIN_DRAWS_PER_SLICE, math.ceil(len(draws) / max(by_size, by_tasks)))
-    return {
-        name: np.unique(np.sort(values[np.isfinite(values)])[step::step])
-        for name, values in scores.items()
-    }
+    return {name.as_py(): np.array(cuts.values) for name, cuts in zip(*chosen.columns)}
 
 
 def _tally(name: str, label: int, values: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
@@ -127,7 +141,8 @@ def wide_curves(
             for batch in itertools.islice(batches, BATCHES_PER_TALLY)
         ]:
             labels = np.concatenate([labels for labels, _ in chunk])
-            for score, score_cuts in cuts.value.items():
+            for score in chunk[0][1]:
+                score_cuts = cuts.value.get(score, np.empty(0))
                 values = np.concatenate([scores[score] for _, scores in chunk])
                 for label in CLASSES.values():
                     yield _tally(score, label, values[labels == label], score_cuts)

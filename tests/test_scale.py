@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from signalsieve.models import linear, training, trees
@@ -129,6 +130,22 @@ def test_wide_curves_add_up_over_slices_and_tallies(
     assert largest_share(curve) < 0.3
 
 
+@pytest.mark.parametrize("rows_per_draw", [16, 1 << 40])
+def test_wide_curves_score_only_in_tasks_with_or_without_a_sample(
+    spark, hot_run, monkeypatch, rows_per_draw
+):
+    monkeypatch.setattr(wide_curves, "ROWS_PER_DRAW", rows_per_draw)
+
+    def scorer(batch):
+        if TaskContext.get() is None:
+            raise RuntimeError("Scored outside a task")
+        return wide_curves.own_columns(batch)
+
+    curve = wide_curves.wide_curves(support.frame(spark, hot_run).drop("run"), "name", scorer)
+
+    assert_is_curve_of(curve, hot_run)
+
+
 @pytest.mark.parametrize(
     "name", ["best_single_cuts", "feature_separation", "split_balance", "stored_model_evaluation"]
 )

@@ -25,8 +25,8 @@ from signalsieve.llm.html_tree import (
 
 # What browsers' default styles say: never shown, set off by a blank line, white space kept.
 UNSEEN = set(
-    "audio canvas datalist head iframe noembed noframes noscript rp script style template title "
-    "video".split()
+    "audio canvas datalist desc head iframe metadata noembed noframes noscript rp script style "
+    "template title video".split()
 )
 SET_OFF = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 PREFORMATTED = {"pre", "textarea"}
@@ -41,6 +41,7 @@ MAX_COLUMN_SPAN = 64
 
 SPACES = re.compile(r"[\t\n\f ]{2,}|[\t\n\f]")
 NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
+DISPLAY = re.compile(r"(?<![\w-])display\s*:\s*([\w-]+)(\s*!\s*important)?", re.I)
 VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.I)
 NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
@@ -73,7 +74,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     page = PageTree(html)
-    context = Context(frozenset(_hiding_selectors("".join(page.styles))))
+    context = Context(_hiding_selectors("".join(page.styles)))
     return page.title, "\n".join(_lines(page.root.children, context))
 
 
@@ -149,16 +150,20 @@ class Cell(NamedTuple):
     align: str
 
 
-def _hiding_selectors(sheet: str) -> Iterator[str]:
-    """The selectors of the unconditional style rules that say ``display: none``."""
-    depth, selectors = 0, ""
+def _hiding_selectors(sheet: str) -> frozenset[str]:
+    """The selectors that the unconditional style rules leave at ``display: none``."""
+    depth, selectors = 0, []
+    usual: dict[str, str] = {}
+    important: dict[str, str] = {}
     parts = re.split(r"([{}])", re.sub(r"(?s)/\*.*?(\*/|$)", "", sheet))
     for text, brace in zip(parts[::2], parts[1::2]):
         if brace == "{" and depth == 0:
-            selectors = text.rpartition(";")[2]
-        elif brace == "}" and depth == 1 and NOT_DISPLAYED.search(text):
-            yield from map(str.strip, selectors.split(","))
+            selectors = [selector.strip() for selector in text.rpartition(";")[2].split(",")]
+        elif brace == "}" and depth == 1:
+            for display, insists in DISPLAY.findall(text.lower()):
+                (important if insists else usual).update(dict.fromkeys(selectors, display))
         depth = depth + 1 if brace == "{" else max(depth - 1, 0)
+    return frozenset(name for name, display in (usual | important).items() if display == "none")
 
 
 def _number(element: Element, attribute: str, default: int) -> int:

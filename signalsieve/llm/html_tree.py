@@ -19,6 +19,8 @@ BLOCKS = HEADINGS | LISTS | set(
 )
 SCOPE = CELLS | {"button", "caption", "object", "table", "template"}
 TABLE_SCOPE = {"table", "template"}
+# The media for which a style sheet holds on any screen.
+SCREEN_MEDIA = {"", "all", "screen", "only screen"}
 
 # For a start tag: the open elements that it ends, and those beyond which it doesn't look.
 IMPLIED_ENDS = {
@@ -101,8 +103,10 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         inside = self.open[-1].tag
         if inside == "style":
-            self.styles.append(data)
-        elif inside == "title" and self.title is None:
+            media = map(str.strip, self.open[-1].attrs.get("media", "").lower().split(","))
+            if SCREEN_MEDIA.intersection(media) and not self._within("noscript", "template"):
+                self.styles.append(data)
+        elif inside == "title" and self.title is None and not self._within("svg", "template"):
             self.title = " ".join(data.split())
         elif inside == "head" and not data.isspace():
             self.open.pop()
@@ -112,6 +116,9 @@ class PageTree(HTMLParser):
         """Browsers take ``<![...>`` for a comment, where the base class may raise."""
         return self.parse_bogus_comment(i, report)
 
+    def _within(self, *tags: str) -> bool:
+        return any(element.tag in tags for element in self.open)
+
     def _end_all(self, tags: set[str], scope: set[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:

@@ -90,3 +90,27 @@ def test_the_query_keeps_every_word_of_every_body_in_order(spark, small_dir):
     for page in pq.read_table(f"{small_dir}/pages.parquet").to_pylist():
         body = re.sub(r"<[^>]*>", " ", page["html"].partition("<body>")[2])
         assert re.sub(r"(?m)^\* ", "", found[page["page_id"]]).split() == unescape(body).split()
+
+
+@pytest.mark.parametrize(
+    "styles, shown",
+    [
+        ("<style media='screen'>.menu {display: none}</style>", False),
+        ("<style media='print, ALL'>.menu {display: none}</style>", False),
+        ("<style media='print'>.menu {display: none}</style>", True),
+        ("<style media='screen and (max-width: 9em)'>.menu {display: none}</style>", True),
+        ("<noscript><style>.menu {display: none}</style></noscript>", True),
+        ("<template><style>.menu {display: none}</style></template>", True),
+        ("<style>.menu {display: none} .menu {display: block}</style>", True),
+        ("<style>.menu {display: block} .menu {display: none} .menu {color: red}</style>", False),
+        ("<style>.menu {display: none !important} .menu {display: block}</style>", False),
+    ],
+)
+def test_only_style_rules_in_force_on_a_screen_hide_text(styles, shown):
+    assert render(f"{styles}<p class=menu>Home</p>")[1] == ("Home" if shown else "")
+
+
+def test_a_drawing_shows_its_text_but_gives_no_title():
+    html = "<svg><title>Icon</title><desc>A circle</desc><text>Label</text></svg>"
+
+    assert render(html) == (None, "Label")

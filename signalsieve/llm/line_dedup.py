@@ -22,7 +22,7 @@ from signalsieve.llm import corpus, ragged
 from signalsieve.operators.joins import join_lookup
 
 HASHED = "doc_id bigint, n_lines bigint, lines array<struct<high:bigint, low:bigint, position:int>>"
-JUDGED = "high bigint, low bigint, doc_id bigint, position int, settled boolean"
+JUDGED = "high bigint, low bigint, doc_id bigint, position int, settled boolean, witness boolean"
 BITMAPS = "doc_id bigint, n_lines bigint, n_dropped bigint, keep_bitmap binary"
 KEPT = "doc_id bigint, n_lines bigint, n_dropped bigint, kept_text string"
 
@@ -58,7 +58,8 @@ def keep_bitmaps(
     open_lines = judged.where(~F.col("settled"))
     keeper = F.max("doc_id") if keep_in_largest else F.min("doc_id")
     keepers = (
-        open_lines.groupBy("high", "low")
+        open_lines.where("witness")
+        .groupBy("high", "low")
         .agg(keeper.alias("keeper"), F.count_distinct("doc_id").alias("documents"))
         .where(F.col("documents") >= min_documents)
     )
@@ -116,14 +117,22 @@ def _hash_lines(batch: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
 
 
 def _judge_sorted(batch: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
-    """The lines of a sorted batch that go, and as not ``settled`` those of its outer hashes."""
+    """The lines of a sorted batch that go, and as not ``settled`` those of its outer hashes.
+
+    One line of each of a hash's first ``min_documents`` documents is a ``witness``. The witnesses
+    of all batches show whether the hash is shared and who keeps it, however many lines it has.
+    """
     high, low, doc_id = (batch[name].to_numpy() for name in ("high", "low", "doc_id"))
     bounds = ragged.run_bounds(high, low)
     key, first = ragged.owners(bounds), bounds[:-1]
-    documents = np.add.reduceat(ragged.run_heads(key, doc_id), first, dtype=np.int64)
+    new_document = ragged.run_heads(key, doc_id)
+    documents = np.add.reduceat(new_document, first, dtype=np.int64)
+    seen = np.cumsum(new_document)
+    witness = new_document & (seen - seen[first][key] < max(min_documents, 1))
     goes = (documents >= min_documents)[key] & (doc_id != doc_id[first][key])
     settled = (key != 0) & (key != key[-1])
-    return batch.append_column("settled", pa.array(settled)).filter(goes | ~settled)
+    judged = batch.append_column("settled", pa.array(settled))
+    return judged.append_column("witness", pa.array(witness)).filter(goes | ~settled)
 
 
 def _pack_bitmap(n_lines: int, dropped: list[int]) -> bytes:

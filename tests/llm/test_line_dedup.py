@@ -30,7 +30,7 @@ def brute_force(texts, min_length=20, min_documents=3, keeper=max):
 
 @pytest.mark.parametrize(
     "batch_rows, min_length, min_documents, keeper",
-    [(10_000, 20, 3, max), (7, 20, 3, max), (50, 0, 2, min)],
+    [(10_000, 20, 3, max), (7, 20, 3, max), (50, 0, 2, min), (4, 20, 9, max)],
 )
 def test_kept_lines_equal_brute_force_wherever_the_stream_is_cut(
     spark, configure, batch_rows, min_length, min_documents, keeper

@@ -1,16 +1,22 @@
 """Bringing a corpus into the shape that the operators work on, and storing their steps."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from signalsieve.llm.ragged import PORTION_BYTES
 from signalsieve.operators.joins import BROADCAST_BYTES, measured_bytes, shuffle_width
 from signalsieve.sources.scratch import materialize, materialize_alone
 
 BLOCK_BYTES = 4 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -32,6 +38,20 @@ def texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text.alias("text")))
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts, in batches of about one portion.
+
+    Spark's usual batches of such rows run to 64 MB, and a task keeps several copies outside the
+    heap. The limit is read when a job runs, so it stays on the session; one set there is kept.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_LIMIT, None) is None:
+        settings.set(BATCH_LIMIT, PORTION_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def shard_of(shards: int | Column, *keys: str | Column) -> Column:
     """The shard, from 0, that the keys hash to."""
     return F.pmod(F.xxhash64(*keys), F.lit(shards)).cast("int")

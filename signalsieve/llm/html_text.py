@@ -66,9 +66,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     html = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("html")
     rows = pages.select(F.col("page_id").cast("bigint"), html)
-    return corpus.one_row_per_id(rows, "page_id", "html").mapInArrow(
-        render_pages, "page_id bigint, title string, text string"
-    )
+    rows = corpus.one_row_per_id(rows, "page_id", "html")
+    return corpus.map_batches(rows, render_pages, "page_id bigint, title string, text string")
 
 
 def render(html: str) -> tuple[str | None, str]:

@@ -90,12 +90,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Null ids, repeated ids, other columns and empty tables follow :mod:`signalsieve.llm`.
     """
     # A task holds a few numbers for each word and language of its portion.
-    portion_bytes = 2 * ragged.PORTION_BYTES // max(len(model.languages), 4)
+    portion_bytes = 4 * ragged.PORTION_BYTES // max(len(model.languages), 4)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_label(batch, model) for batch in ragged.portions(batches, "text", portion_bytes))
 
-    return corpus.texts(docs).mapInArrow(label, RESULT)
+    return corpus.map_batches(corpus.texts(docs), label, RESULT)
 
 
 def _excerpts(docs: DataFrame, max_documents: int, excerpt_chars: int, seed: int) -> DataFrame:

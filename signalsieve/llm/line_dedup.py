@@ -49,7 +49,8 @@ def keep_bitmaps(
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_judge_sorted(batch, min_documents) for batch in batches if len(batch))
 
-    hashed = corpus.stored(corpus.texts(docs).mapInArrow(hash_lines, HASHED), "line-hashes")
+    texts = corpus.texts(docs)
+    hashed = corpus.stored(corpus.map_batches(texts, hash_lines, HASHED), "line-hashes")
     order = ["high", "low", F.desc("doc_id") if keep_in_largest else "doc_id", "position"]
     lines = hashed.select("doc_id", F.inline("lines")).select("high", "low", "doc_id", "position")
     stream = lines.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -93,7 +94,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         F.struct("*").dropFields("text").alias("others"),
     )
     schema = StructType.fromDDL(KEPT).add(rows.schema["others"])
-    return rows.join(changes, "doc_id", "left").mapInArrow(_keep_lines, schema)
+    return corpus.map_batches(rows.join(changes, "doc_id", "left"), _keep_lines, schema)
 
 
 def _split_lines(batch: pa.RecordBatch) -> list[list[bytes]]:

@@ -24,6 +24,8 @@ ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 96 << 20
 CACHE_ENTRY_BYTES = 120
 WORDS_PER_CALL = 256
+# Encoding takes some tens of bytes for each byte of text.
+ENCODE_BYTES = 1 << 20
 PROBE = " A Sample,\tisn't\nIT.\v\f\r  Éé 12 x.y,, unbelievably... ".encode()
 TOKENIZED = "doc_id bigint, part int, part_offset bigint, doc_tokens bigint, ids binary"
 PIECES = (
@@ -140,7 +142,7 @@ def pack(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for batch in ragged.portions(batches, "text"):
+        for batch in ragged.portions(batches, "text", ENCODE_BYTES):
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["definition"])
             ids, bounds = shared.value["encoder"].encode(batch["text"])
@@ -164,14 +166,14 @@ def pack(
     if by_id:
         texts = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     parts = texts.withColumn("part", F.spark_partition_id())
-    tokenized = corpus.stored(parts.mapInArrow(tokenize, TOKENIZED), "tokens")
+    tokenized = corpus.stored(corpus.map_batches(parts, tokenize, TOKENIZED), "tokens")
 
     totals = tokenized.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     earlier = F.sum("total").over(Window.orderBy("part")) - F.col("total")
     offsets = corpus.stored(totals.select("part", earlier.alias("part_start")), "token-offsets")
     placed = join_lookup(tokenized, offsets, ["part"], "doc_id")
     position = (F.col("part_start") + F.col("part_offset")).alias("position")
-    return placed.select("doc_id", position, "ids").mapInArrow(cut, PIECES)
+    return corpus.map_batches(placed.select("doc_id", position, "ids"), cut, PIECES)
 
 
 def boundary_records(pieces: DataFrame, *more: str) -> DataFrame:
@@ -209,8 +211,8 @@ def sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -
         )
     )
     boundary = "struct<offset: bigint, length: bigint, doc_id: bigint, start: bigint>"
-    return joined.mapInArrow(
-        decode, f"sequence_id bigint, boundaries array<{boundary}>, input_ids array<int>"
+    return corpus.map_batches(
+        joined, decode, f"sequence_id bigint, boundaries array<{boundary}>, input_ids array<int>"
     )
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 
 Values = pa.Array | pa.ChunkedArray
 
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -88,7 +88,7 @@ def remove_repeated_strings(
     found = F.sort_array(F.collect_list(F.array("start", "end")))
     spans = within.unionByName(across).groupBy("doc_id").agg(F.flatten(found).alias("found"))
     spans = corpus.broadcast_if_small(corpus.stored(spans, "repeated-spans"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(_cut_out, RESULT)
+    return corpus.map_batches(texts.join(spans, "doc_id", "left"), _cut_out, RESULT)
 
 
 def _candidate_pieces(texts: DataFrame, length: int) -> DataFrame:

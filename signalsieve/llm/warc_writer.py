@@ -58,7 +58,7 @@ def write_archives(
             yield pa.record_batch({"name": [name]})
 
     revisits = corpus.broadcast_if_small(_revisits(rows, min_revisit_bytes))
-    names = rows.join(revisits, "page_id", "left").mapInArrow(write, "name string")
+    names = corpus.map_batches(rows.join(revisits, "page_id", "left"), write, "name string")
     names.write.parquet(storage.child(folder, MANIFEST))
     return listed_in_manifest(spark, folder)
 

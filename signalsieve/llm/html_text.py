@@ -1,6 +1,7 @@
 """All the text that a web page shows, laid out as on a plain-text screen."""
 
 import re
+import string
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -31,16 +32,20 @@ UNSEEN = set(
 SET_OFF = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 PREFORMATTED = {"pre", "textarea"}
 OWN_LINE = BLOCKS | TABLE_PARTS | {"option"}
+# The values of ``display`` that put any element on lines of its own.
+BLOCK_DISPLAYS = {"block", "flex", "flow-root", "grid", "list-item", "table", "table-row"}
 
 BULLET = "* "
 INDENT = "  "
+# The Roman numerals for 0 to 9, and the letters that take their place in each higher position.
+ROMAN_DIGITS = ["", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix"]
+ROMAN_LETTERS = ["ivx", "xlc", "cdm", "m"]
 COLUMN_GAP = 2
 # A wider cell is shown whole, but doesn't widen its column for the other rows.
 MAX_COLUMN_WIDTH = 80
 MAX_COLUMN_SPAN = 64
 
 SPACES = re.compile(r"[\t\n\f ]{2,}|[\t\n\f]")
-NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
 DISPLAY = re.compile(r"(?<![\w-])display\s*:\s*([\w-]+)(\s*!\s*important)?", re.I)
 VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.I)
 NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
@@ -88,19 +93,18 @@ class Context(NamedTuple):
     def within(self, element: Element) -> "Context | None":
         """The context of an element's content, or None if it takes no room on the page."""
         tag, attrs, context = element.tag, element.attrs, self
-        if tag in UNSEEN or "hidden" in attrs or (tag == "dialog" and "open" not in attrs):
+        display = _own_display(element)
+        if tag in UNSEEN or display == "none":
             return None
-        style = attrs.get("style", "")
-        if self.hiding_selectors and "display" not in style.lower():
+        if not display and ("hidden" in attrs or (tag == "dialog" and "open" not in attrs)):
+            return None
+        if not display and self.hiding_selectors:
             classes = (f".{name}" for name in attrs.get("class", "").split())
             marks = ["", f"#{attrs.get('id', '')}", *classes]
             if not self.hiding_selectors.isdisjoint([*marks[1:], *(tag + mark for mark in marks)]):
                 return None
-        if style:
-            if NOT_DISPLAYED.search(style):
-                return None
-            if visibility := VISIBILITY.search(style):
-                context = self._replace(visible=visibility[1].lower() == "visible")
+        if "style" in attrs and (stated := VISIBILITY.findall(attrs["style"])):
+            context = self._replace(visible=stated[-1].lower() == "visible")
         if tag in PREFORMATTED:
             return context._replace(preformatted=True)
         return context._replace(in_list=True) if tag in LISTS else context
@@ -165,11 +169,42 @@ def _hiding_selectors(sheet: str) -> frozenset[str]:
     return frozenset(name for name, display in (usual | important).items() if display == "none")
 
 
+def _own_display(element: Element) -> str | None:
+    """The ``display`` of an element's inline style: the last important one, or else the last."""
+    if "style" not in element.attrs:
+        return None
+    stated = DISPLAY.findall(element.attrs["style"].lower())
+    return sorted(stated, key=lambda found: bool(found[1]))[-1][0] if stated else None
+
+
 def _number(element: Element, attribute: str, default: int) -> int:
     found = NUMBER.match(element.attrs.get(attribute, ""))
     return int(found[1]) if found else default
 
 
+def _numeral(number: int, kind: str) -> str:
+    """An item's number in the list ``type`` a, A, i or I, and in digits where these have none."""
+    parts = []
+    if kind in ("a", "A"):
+        rest = number
+        while rest > 0:
+            rest, letter = divmod(rest - 1, 26)
+            parts.append(string.ascii_lowercase[letter])
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for digit, letters in zip(reversed(str(number)), ROMAN_LETTERS):
+            parts.append(ROMAN_DIGITS[int(digit)].translate(dict(zip(b"ivx", letters))))
+    numeral = "".join(reversed(parts)) or str(number)
+    return numeral.upper() if kind.isupper() else numeral
+
+
+def _numbering(ordered: Element, context: Context) -> tuple[int, int]:
+    """The number of an ordered list's first item, and the step from each item to the next."""
+    if "reversed" not in ordered.attrs:
+        return _number(ordered, "start", 1), 1
+    items = (node for node in ordered.children if getattr(node, "tag", None) == "li")
+    return _number(ordered, "start", sum(context.within(item) is not None for item in items)), -1
+
+
 def _width(line: str) -> int:
     """The columns that a line takes on a screen."""
     if line.isascii():
@@ -196,7 +231,7 @@ def _draw(parent: Element, flow: Flow, outer: Context) -> None:
     nodes = parent.children
     if parent.tag == "details" and "open" not in parent.attrs:
         nodes = [node for node in nodes if getattr(node, "tag", None) == "summary"][:1]
-    ordinal = _number(parent, "start", 1) - 1 if parent.tag == "ol" else None
+    ordinal, step = _numbering(parent, outer) if parent.tag == "ol" else (0, 0)
     for node in nodes:
         if isinstance(node, str):
             flow.write(node if outer.visible else " ", outer.preformatted)
@@ -204,7 +239,7 @@ def _draw(parent: Element, flow: Flow, outer: Context) -> None:
             continue
         elif node.tag == "br":
             flow.write("\n", preformatted=True)
-        elif node.tag not in OWN_LINE:
+        elif node.tag not in OWN_LINE and _own_display(node) not in BLOCK_DISPLAYS:
             _draw(node, flow, context)
         else:
             gap = node.tag in SET_OFF and not (node.tag in LISTS and outer.in_list)
@@ -213,9 +248,10 @@ def _draw(parent: Element, flow: Flow, outer: Context) -> None:
                 flow.add(_table(node, context))
             elif node.tag in ("li", "dd", "blockquote"):
                 marker = BULLET if node.tag == "li" else INDENT
-                if node.tag == "li" and ordinal is not None:
-                    ordinal = _number(node, "value", ordinal + 1)
-                    marker = f"{ordinal}. "
+                if node.tag == "li" and step:
+                    ordinal = _number(node, "value", ordinal)
+                    marker = f"{_numeral(ordinal, parent.attrs.get('type', ''))}. "
+                    ordinal += step
                 flow.add(_hanging(marker, _lines(node.children, context)))
             else:
                 _draw(node, flow, context)

@@ -38,6 +38,16 @@ MARKUP = [f"<{slash}{tag}>" for tag in SHOWN_TAGS for slash in ("", "/")]
         ),
         ("<ul><li>a<ul><li>b<br>c</ul><li>d</ul>e", "* a\n  * b\n    c\n* d\n\ne"),
         ("<ol start=9><li>a<li hidden>x<li>b<li value=3>c", "9. a\n10. b\n3. c"),
+        ("<ol reversed><li>a<li hidden>x<li>b</ol>", "2. a\n1. b"),
+        ("<ol reversed start=1 type=a><li>p<li>q<li>r", "a. p\n0. q\n-1. r"),
+        ("<ol type=A start=26><li>p<li>q<li value=703>r", "Z. p\nAA. q\nAAA. r"),
+        ("<ol type=i start=4><li>p<li value=1990>q", "iv. p\nmcmxc. q"),
+        ("<ol type=I start=3999><li>p<li>q", "MMMCMXCIX. p\n4000. q"),
+        ('<a style="display:block">a</a><a style="display: Flex">b</a>c<a style="">d', "a\nb\ncd"),
+        ('<p style="display:none; display:block">a<p hidden style="display:block">b', "a\n\nb"),
+        ('<p style="display:none !important; display:block">a<p>b', "b"),
+        ('<p style="visibility:hidden; visibility:visible">a', "a"),
+        ('<style>.x {display:none}</style><p class=x style="font-display:swap">a<p>b', "b"),
         ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d<p>e", "a\n  b\nc\n\n  d\n\n  e"),
         (
             "<table><caption>c</caption><th>name<th>count<tr><td>a<td align=right>7</table>",

@@ -21,11 +21,9 @@ from signalsieve.llm.words import Words, split_words
 from signalsieve.operators.joins import BROADCAST_BYTES, join_lookup
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 48 << 20
 CACHE_ENTRY_BYTES = 120
 WORDS_PER_CALL = 256
-# Encoding takes some tens of bytes for each byte of text.
-ENCODE_BYTES = 1 << 20
 PROBE = " A Sample,\tisn't\nIT.\v\f\r  Éé 12 x.y,, unbelievably... ".encode()
 TOKENIZED = "doc_id bigint, part int, part_offset bigint, doc_tokens bigint, ids binary"
 PIECES = (
@@ -61,15 +59,22 @@ class Encoder:
         if self.known_bytes > CACHE_BYTES:
             self.known, self.known_bytes = {}, 0
         words = self._words(texts)
-        new = list(filterfalse(self.known.__contains__, words.vocabulary))
+        by_word = self._recall(words.vocabulary)
+        unknown = np.equal(by_word, None)
+        new = words.vocabulary[unknown]
         self._learn_plain(list(filter(bytes.isalpha, new)))
         others = list(filterfalse(bytes.isalpha, new))
         for first in range(0, len(others), WORDS_PER_CALL):
             self._learn(others[first : first + WORDS_PER_CALL])
-        encoded = pa.array(list(map(self.known.get, words.vocabulary)), pa.large_binary())
+        by_word[unknown] = self._recall(new)
+        encoded = pa.array(by_word, pa.large_binary())
         ids, word_bounds = ragged.flatten(encoded.take(words.codes), ID_TYPE)
         return ids, word_bounds[words.bounds]
 
+    def _recall(self, words: np.ndarray) -> np.ndarray:
+        """The remembered ids of each word, or None."""
+        return np.fromiter(map(self.known.get, words), object, len(words))
+
     def _ids(self, text: bytes) -> bytes:
         encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
@@ -142,7 +147,7 @@ def pack(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for batch in ragged.portions(batches, "text", ENCODE_BYTES):
+        for batch in ragged.portions(batches, "text"):
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["definition"])
             ids, bounds = shared.value["encoder"].encode(batch["text"])

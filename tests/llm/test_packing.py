@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from signalsieve.llm import queries
+from signalsieve.llm import packing, queries
 from signalsieve.llm.packing import Encoder, pack, sequences, tokenizer_path
 from tests.llm.corpora import frame, no_documents, numbered, prose, stored_texts
 
@@ -46,6 +46,16 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
     assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_an_encoder_that_forgets_its_words_gives_the_same_ids(encoder, monkeypatch):
+    monkeypatch.setattr(packing, "CACHE_BYTES", 0)
+
+    for text in (prose(seed, 200, vocabulary=400) for seed in range(3)):
+        ids, _ = encoder.encode(pa.array([text]))
+
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert set(encoder.known) == set(text.encode().split())
+
+
 @pytest.mark.parametrize("name", [WORD_ENDS, BYTE_LEVEL])
 def test_sequences_are_the_stream_of_all_ids_in_order(spark, configure, name):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

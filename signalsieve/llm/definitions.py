@@ -19,10 +19,16 @@ WITH corpus AS (
     SELECT item_id::VARCHAR AS item, words[start:start + 9] AS phrase
     FROM items, unnest(generate_series(1, greatest(len(words) - 9, 1))) AS starts(start)
     WHERE len(words) > 0
+), places AS (
+    SELECT doc_id, unnest(words) AS word, unnest(generate_series(1, len(words))) AS start
+    FROM corpus
+), ahead AS (
+    SELECT doc_id, start, list(word) OVER (PARTITION BY doc_id ORDER BY start
+                                           ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM places
 ), runs AS (
-    SELECT doc_id, start, words[start:start + size - 1] AS phrase
-    FROM corpus, (SELECT DISTINCT len(phrase) AS size FROM windows),
-         unnest(generate_series(1, len(words) - size + 1)) AS starts(start)
+    SELECT doc_id, start, run[1:size] AS phrase
+    FROM ahead JOIN (SELECT DISTINCT len(phrase) AS size FROM windows) ON size <= len(run)
 ), hits AS (
     SELECT doc_id, item, unnest(range(start, start + len(phrase))) AS place
     FROM runs JOIN windows USING (phrase)

@@ -56,6 +56,7 @@ def task_peaks(spark, monkeypatch):
     "name",
     [
         "feature_separation",
+        "cross_validated_penalty",
     ],
 )
 def test_a_task_holds_only_a_portion_of_its_rows(

@@ -58,6 +58,7 @@ def task_peaks(spark, monkeypatch):
         "feature_separation",
         "cross_validated_penalty",
         "stored_model_evaluation",
+        "best_single_cuts",
     ],
 )
 def test_a_task_holds_only_a_portion_of_its_rows(

@@ -59,6 +59,7 @@ def task_peaks(spark, monkeypatch):
         "cross_validated_penalty",
         "stored_model_evaluation",
         "best_single_cuts",
+        "split_balance",
     ],
 )
 def test_a_task_holds_only_a_portion_of_its_rows(

@@ -12,7 +12,7 @@ from signalsieve.operators import splitting
 from signalsieve.operators.cleaning import usable
 from signalsieve.plans import suites
 from signalsieve.queries import train
-from signalsieve.schema import ID, LABEL, LOG_METRICS, SchemaError
+from signalsieve.schema import FEATURES, ID, LABEL, LOG_METRICS, SchemaError
 from signalsieve.sources.run_log import RunLog
 from signalsieve.sources.storage import MissingInputError
 from signalsieve.sources.tables import read_table
@@ -217,3 +217,25 @@ def test_costs_are_timed_for_each_model_on_nested_shares(spark, tiny_dir):
     for row in found:
         assert row.train_rows == sum(buckets < row.data_percent)
         assert min(row.fit_seconds, row.eval_seconds, row.core_seconds_per_million) > 0
+
+
+@pytest.mark.parametrize(("percents", "scans"), [((10, 30), 1), ((100, 50, 20), 4)])
+def test_partial_shares_are_drawn_in_one_scan(spark, percents, scans):
+    size, rows_read = 1_000, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    features = (f"double(id % 7) AS {name}" for name in FEATURES)
+    rows = spark.range(size).selectExpr(f"id AS {ID}", f"double(id % 2) AS {LABEL}", *features)
+    buckets, held_out = support.draws(range(size), 8) % 100, support.draws(range(size)) % 100 < 20
+
+    found = suites.profile_costs(rows.mapInArrow(counting, rows.schema), [STUMP], percents)
+
+    assert found.select("data_percent", "train_rows", "test_rows").collect() == [
+        (percent, sum(buckets[~held_out] < percent), sum(buckets[held_out] < percent))
+        for percent in percents
+    ]
+    assert rows_read.value == scans * size

@@ -239,3 +239,20 @@ def test_partial_shares_are_drawn_in_one_scan(spark, percents, scans):
         for percent in percents
     ]
     assert rows_read.value == scans * size
+
+
+def test_trainers_that_share_a_log_lay_out_their_rows_once(spark, awkward_dir, monkeypatch):
+    layouts, training_set = [], training.training_set
+
+    def noting_layout(*arguments):
+        layouts.append(arguments)
+        return training_set(*arguments)
+
+    monkeypatch.setattr(training, "training_set", noting_layout)
+    monkeypatch.setitem(SUITES, "logistic-and-tree", [STUMP])
+    monkeypatch.setitem(SUITES, "light-ensembles", [COPSE])
+
+    added = train.shared_run_log(spark, awkward_dir).where("entry_id IS NULL").collect()
+
+    assert sorted(entry.model for entry in added) == ["copse", "stump"]
+    assert len(layouts) == 1

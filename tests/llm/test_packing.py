@@ -1,7 +1,11 @@
 """Packed sequences, against the tokenizer run on each whole text."""
 
+import string
+import tracemalloc
 import zlib
+from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from signalsieve.llm import packing, queries
+from signalsieve.llm import packing, queries, word_cache
 from signalsieve.llm.packing import Encoder, pack, sequences, tokenizer_path
 from tests.llm.corpora import frame, no_documents, numbered, prose, stored_texts
 
@@ -56,6 +60,77 @@ def test_an_encoder_that_forgets_its_words_gives_the_same_ids(encoder, monkeypat
         assert set(encoder.known) == set(text.encode().split())
 
 
+@pytest.fixture
+def new_encoder():
+    return Encoder(Path(tokenizer_path(WORD_ENDS)).read_text("utf-8"))
+
+
+def assert_same_ids(encoder, text):
+    ids, _ = encoder.encode(pa.array([text]))
+
+    assert encoder.by_word
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@settings(database=None, deadline=None, max_examples=1500)
+@given(st.text(f"adelstT  1{string.punctuation}ßẞöÉİıΣςя漢ǅﬁ가\u1100\u1161\u11a8\u212b\u0301\u0338"))
+def test_letters_of_any_script_and_punctuation_get_the_ids_of_the_whole_text(encoder, text):
+    assert_same_ids(encoder, text)
+
+
+def test_only_punctuation_takes_the_slow_way_through_the_whole_tokenizer(new_encoder):
+    spy = new_encoder.tokenizer = Mock(wraps=new_encoder.tokenizer)
+
+    new_encoder.encode(pa.array(["Über größer;;; déjà слово one;;; two;;; three?!"]))
+
+    assert [word for call in spy.encode.call_args_list for word in call.args[0]] == [";;;", "?!"]
+
+
+def test_a_remembered_word_takes_few_bytes(new_encoder):
+    words = list(map("".join, product("aeinrst", repeat=5)))
+    texts = pa.array([" ".join(words)])
+
+    tracemalloc.start()
+    new_encoder.encode(texts)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert set(new_encoder.known) >= set(map(str.encode, words))
+    assert held < 50 * len(words)
+
+
+def test_a_full_cache_keeps_its_first_words(new_encoder, monkeypatch):
+    monkeypatch.setattr(packing, "CACHE_BYTES", 20_000)
+    assert_same_ids(new_encoder, "frequent")
+
+    for seed in range(20):
+        assert_same_ids(new_encoder, prose(seed, 100, vocabulary=10**6))
+
+    assert b"frequent" in new_encoder.known and len(new_encoder.known) < 600
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(new_encoder, monkeypatch):
+    monkeypatch.setattr(word_cache, "_hashes", lambda words: np.zeros(len(words), np.int64))
+
+    for seed in range(3):
+        assert_same_ids(new_encoder, prose(seed, 200, vocabulary=50))
+
+
+def test_an_added_token_of_letters_is_found_inside_words():
+    tokenizer = Tokenizer.from_file(tokenizer_path(WORD_ENDS))
+    tokenizer.add_tokens(["größ"])
+
+    assert_same_ids(Encoder(tokenizer.to_str()), "vergrößern GRÖßER")
+
+
+def test_an_id_beyond_sixteen_bits_is_stored_whole(spark):
+    expected = ids_by_document({1: "jekyll"}, WORD_ENDS)[1][:-1] + [70_000]
+
+    (piece,) = pack(frame(spark, {1: "jekyll"}), tokenizer_path(WORD_ENDS), 70_000).collect()
+
+    assert np.frombuffer(piece.ids, "<u4").tolist() == expected
+
+
 @pytest.mark.parametrize("name", [WORD_ENDS, BYTE_LEVEL])
 def test_sequences_are_the_stream_of_all_ids_in_order(spark, configure, name):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
